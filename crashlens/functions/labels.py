@@ -89,6 +89,11 @@ def damage_level(scale: Column) -> Column:
     return F.regexp_extract(scale, r"^DAMAGED ([0-9]+)", 1).try_cast("int")
 
 
+def has_damage_level_above(scale_1: Column, scale_2: Column, level: int) -> Column:
+    """Either damage scale parses to a level above ``level`` (NULL: no)."""
+    return is_true(damage_level(scale_1) > level) | is_true(damage_level(scale_2) > level)
+
+
 def squash_upper(text: Column) -> Column:
     """Trim, collapse white-space runs to one space and upper-case."""
     return F.upper(strip_space(F.regexp_replace(text, r"\s+", " ")))

@@ -85,18 +85,20 @@ def weighted_pair_counts(
     left_group: Sequence[str],
     right: DataFrame,
     right_group: Sequence[str],
-    key: str = "CRASH_ID",
+    key: str | Sequence[str] = "CRASH_ID",
     name: str = "pair_count",
 ) -> DataFrame:
     """Pairs per (left_group, right_group) over the ``key`` join, not built.
 
     Counts left rows per (key, left_group) and right rows per
     (key, right_group), joins the two per-key tables and sums products.
+    ``key`` is one column or several.
     """
-    l = per_key_counts(left, [key, *left_group], "_l")
-    r = per_key_counts(right, [key, *right_group], "_r")
+    keys = [key] if isinstance(key, str) else list(key)
+    l = per_key_counts(left, [*keys, *left_group], "_l")
+    r = per_key_counts(right, [*keys, *right_group], "_r")
     return (
-        l.join(r, key)
+        l.join(r, keys)
         .groupBy(*left_group, *right_group)
         .agg(F.sum(F.col("_l") * F.col("_r")).cast("bigint").alias(name))
     )
