@@ -90,3 +90,23 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def list_data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Every data file below ``folder``, recursively, skipping the hidden and
+    bookkeeping names (``_*``, ``.*``) that Spark's readers skip too."""
+    fs, root = _fs_path(spark, folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    pending = [root]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            name = status.getPath().getName()
+            if name.startswith("_") or name.startswith("."):
+                continue
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                found.append(status.getPath().toString())
+    return sorted(found)
