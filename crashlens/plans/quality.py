@@ -45,6 +45,15 @@ def table_schemas(*frames: DataFrame) -> DataFrame:
     )
 
 
+TABLE_SCHEMAS_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DOUBLE' THEN 'double' ELSE 'timestamp' END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('crashes', 'units', 'primary_person', 'charges', 'damages', 'endorsements', 'restrictions')
+"""
+
+
 def column_profile(frame: DataFrame, table: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values for every column.
 
