@@ -19,7 +19,6 @@ running the analyses again.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from crashlens.operators.counting import rows
 from crashlens.operators.ranking import ranked
 from crashlens.plans import analyses as A
 from crashlens.sources import sinks
+from crashlens.sources.sinks import complete_attempt, write_attempt
 from crashlens.sources.tables import CrashTables
 
 REPORT_INPUTS = ("primary_person", "units", "charges", "damages")
@@ -48,20 +48,6 @@ STORED_TABLES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 REPORT_SCHEMA = "analysis string, rank int, label string, value string"
 
 
-def complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The first complete attempt below ``folder``, or None."""
-    for name in sinks.list_children(spark, folder):
-        if name.startswith("attempt-") and sinks.is_complete(spark, f"{folder}/{name}"):
-            return f"{folder}/{name}"
-    return None
-
-
-def write_attempt(frame: DataFrame, folder: str, single_file: bool = False) -> str:
-    """Write ``frame`` as a new attempt below ``folder`` and return its path."""
-    path = f"{folder}/attempt-{uuid.uuid4().hex}"
-    return sinks.write_table(frame, path, single_file=single_file)
-
-
 def stored_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read the complete copy of stored table ``name`` (or of ``report``)."""
     path = complete_attempt(spark, f"{out.rstrip('/')}/{name}")

@@ -1,0 +1,50 @@
+"""Numbered batch outputs, published at most once per number.
+
+A job that writes one output per batch (a merged report batch, a streaming
+micro-batch) may run a batch again after a stop: Spark replays the last
+micro-batch whose commit it had not recorded. Each batch therefore writes
+below ``<folder>/batch-<n>/`` as an attempt with a completion marker, and
+readers take exactly one complete attempt per number, so a replayed batch
+is never counted twice and a half-written one never at all.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crashlens.sources import sinks
+
+
+def batch_folder(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/batch-{batch_id:012d}"
+
+
+def batch_id_of(path: str) -> int:
+    """The batch number of an attempt path ``.../batch-<n>/attempt-<id>``."""
+    return int(path.rstrip("/").split("/")[-2].split("-")[1])
+
+
+def write_batch_once(frame: DataFrame, folder: str, batch_id: int) -> None:
+    """Publish batch ``batch_id`` below ``folder`` unless already published."""
+    target = batch_folder(folder, batch_id)
+    if sinks.complete_attempt(frame.sparkSession, target) is None:
+        sinks.write_attempt(frame, target)
+
+
+def committed_paths(spark: SparkSession, folder: str) -> list[str]:
+    """One complete attempt per batch number, in batch order."""
+    paths = []
+    for name in sinks.list_children(spark, folder):
+        if name.startswith("batch-"):
+            path = sinks.complete_attempt(spark, f"{folder.rstrip('/')}/{name}")
+            if path is not None:
+                paths.append(path)
+    return paths
+
+
+def read_committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The union of all committed batch outputs (empty if there are none)."""
+    paths = committed_paths(spark, folder)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

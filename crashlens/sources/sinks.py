@@ -110,3 +110,21 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
             else:
                 found.append(status.getPath().toString())
     return sorted(found)
+
+
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first complete ``attempt-*`` folder below ``folder``, or None."""
+    for name in list_children(spark, folder):
+        if name.startswith("attempt-") and is_complete(spark, f"{folder}/{name}"):
+            return f"{folder}/{name}"
+    return None
+
+
+def write_attempt(frame: DataFrame, folder: str, single_file: bool = False) -> str:
+    """Write ``frame`` as a new ``attempt-<id>`` below ``folder``; return its path.
+
+    A stopped write leaves an attempt without a marker, which readers of
+    :func:`complete_attempt` never see; nothing is overwritten or deleted.
+    """
+    path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    return write_table(frame, path, single_file=single_file)
