@@ -338,3 +338,32 @@ def approx_age_quantiles_by_state(persons: DataFrame, accuracy: int = 10_000) ->
             F.col("_q")[2].cast("int").alias("age_p75"),
         )
     )
+
+
+@reads("units")
+def vehicle_linkage_components(units: DataFrame) -> DataFrame:
+    """Clusters of crashes linked, directly or through others, by shared VINs.
+
+    One row per crash with a VIN: CRASH_ID and component_id, the smallest
+    CRASH_ID of its cluster. Each VIN links its crashes to its smallest
+    crash (a star), never all pairs, and the clusters are the connected
+    components of those links.
+    """
+    from crashlens.operators.graph import connected_components, star_edges
+
+    with_vin = units.where(F.col("VIN").isNotNull())
+    nodes = with_vin.select(F.col("CRASH_ID").alias("id")).distinct()
+    edges = star_edges(with_vin, "CRASH_ID", "VIN")
+    components = connected_components(nodes, edges)
+    return components.select(F.col("id").alias("CRASH_ID"), F.col("component").alias("component_id"))
+
+
+VEHICLE_LINKAGE_COMPONENTS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT a.CRASH_ID AS s, b.CRASH_ID AS d FROM units a JOIN units b ON a.VIN = b.VIN),
+reach(node, comp) AS (
+  SELECT DISTINCT CRASH_ID, CRASH_ID FROM units WHERE VIN IS NOT NULL
+  UNION
+  SELECT links.d, reach.comp FROM reach JOIN links ON reach.node = links.s)
+SELECT node AS CRASH_ID, min(comp) AS component_id FROM reach GROUP BY node
+"""

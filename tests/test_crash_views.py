@@ -62,3 +62,20 @@ def test_age_quartiles_are_within_rank_tolerance(spark, sf001):
             lo = values.index(got) + 1
             hi = n - values[::-1].index(got)
             assert lo <= q * n + 0.01 * n + 1 and hi >= q * n - 0.01 * n - 1, (state, q, got)
+
+
+def test_vehicle_linkage_components(spark, sf001):
+    assert_same(V.vehicle_linkage_components(spark, sf001), duck(sf001), V.VEHICLE_LINKAGE_COMPONENTS_SQL)
+
+
+def test_components_with_salted_hub(spark):
+    from crashlens.operators.graph import connected_components
+
+    # A hub linked to 50 nodes, a chain 100-101-...-110, and a lone node.
+    edges = [(0, i) for i in range(1, 51)] + [(i, i + 1) for i in range(100, 110)]
+    nodes = spark.createDataFrame([(i,) for i in list(range(0, 51)) + list(range(100, 111)) + [500]], "id bigint")
+    frame = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = dict(connected_components(nodes, frame, rows_per_task=5).collect())
+    assert all(got[i] == 0 for i in range(0, 51))
+    assert all(got[i] == 100 for i in range(100, 111))
+    assert got[500] == 500
