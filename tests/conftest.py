@@ -36,9 +36,14 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return f"{data_root()}/sf0.01"
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf001(request) -> str:
+    """The sf0.01 tables, and the small copy with NULLs, repeats and repeated
+    keys that sits beside them when present."""
+    folder = f"{data_root()}/{request.param}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"{folder} is not present")
+    return folder
 
 
 @pytest.fixture(scope="session")
