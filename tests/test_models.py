@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from crashlens.plans import models as M
+from crashlens.plans.crash_views import CRASH_LATEST_REPORTS_SQL
+from tests.oracle import duck
 
 
 def test_severity_classifier_beats_majority_on_held_out(spark, sf001):
@@ -31,12 +33,10 @@ def test_fatal_scores_are_calibrated_probabilities(spark, sf001):
 def test_hotspots_cover_every_located_crash(spark, sf001):
     clusters = M.crash_hotspot_clusters(spark, sf001, k=6).collect()
     assert len(clusters) == 6
-    crashes = spark.read.parquet(f"{sf001}/crashes.parquet")
-    latest = crashes.groupBy("CRASH_ID").agg(F.max_by(F.struct("LATITUDE", "LONGITUDE"), F.struct("RPT_TS", "CRASH_SEV_ID", "NARRATIVE")).alias("p"))
-    located = latest.where(
-        F.col("p.LATITUDE").isNotNull() & F.col("p.LONGITUDE").isNotNull()
-        & ~((F.col("p.LATITUDE") == 0) & (F.col("p.LONGITUDE") == 0))
-    ).count()
+    located = duck(sf001).execute(
+        f"SELECT count(*) FROM ({CRASH_LATEST_REPORTS_SQL}) "
+        "WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND NOT (LATITUDE = 0 AND LONGITUDE = 0)"
+    ).fetchall()[0][0]
     assert sum(r.crash_count for r in clusters) == located
     for r in clusters:
         assert 20 < r.center_latitude < 40 and -110 < r.center_longitude < -90
