@@ -41,7 +41,16 @@ def is_integer_like(value: Column) -> Column:
     """True when the text is an optional sign and digits, ignoring surrounding
     white space, with a value that fits a 32-bit integer. NULL gives NULL."""
     digits = F.regexp_extract(value, _INTEGER_TEXT, 1)
-    return F.when(value.isNotNull(), digits.try_cast("int").isNotNull())
+    return F.when(value.isNotNull(), _cast_digits(digits, "int").isNotNull())
+
+
+def _cast_digits(digits: Column, kind: str) -> Column:
+    """Cast text the regex already matched; '' (no match) gives NULL.
+
+    A failing cast is far slower than a regex test, and most labels are not
+    numbers, so only matched text reaches the cast.
+    """
+    return F.when(digits != "", digits.try_cast(kind))
 
 
 def is_valid_plate_state(state: Column) -> Column:
@@ -86,7 +95,7 @@ def damage_level(scale: Column) -> Column:
 
     'DAMAGED 7 HIGHEST' is 7 and 'DAMAGED 10' is 10.
     """
-    return F.regexp_extract(scale, r"^DAMAGED ([0-9]+)", 1).try_cast("int")
+    return _cast_digits(F.regexp_extract(scale, r"^DAMAGED ([0-9]+)", 1), "int")
 
 
 def has_damage_level_above(scale_1: Column, scale_2: Column, level: int) -> Column:
