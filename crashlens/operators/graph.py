@@ -31,7 +31,7 @@ def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     pairs = memberships.select(member, group).where(F.col(group).isNotNull()).distinct()
     hubs = pairs.groupBy(group).agg(F.min(member).alias("_hub"))
     return (
-        pairs.join(hubs, group)
+        skew_join(pairs, hubs, group)
         .where(F.col(member) != F.col("_hub"))
         .select(F.col(member).alias("src"), F.col("_hub").alias("dst"))
         .distinct()

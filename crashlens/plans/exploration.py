@@ -19,6 +19,7 @@ from crashlens.operators.counting import (
     weighted_pair_counts,
 )
 from crashlens.operators.ranking import by_count_then_label, top_k
+from crashlens.operators.skew import skew_join
 from crashlens.sources.tables import reads
 
 
@@ -131,7 +132,7 @@ JOIN (SELECT CRASH_ID, count(*) n FROM units GROUP BY 1) u ON u.CRASH_ID = p.CRA
 def damage_unit_pairs(damages: DataFrame, units: DataFrame) -> DataFrame:
     """Each damage note with the number of unit rows of its crash (>= 1)."""
     per_crash = per_key_counts(units, ["CRASH_ID"], "unit_rows")
-    return damages.join(per_crash, "CRASH_ID").select("CRASH_ID", "DAMAGED_PROPERTY", "unit_rows")
+    return skew_join(damages, per_crash, "CRASH_ID").select("CRASH_ID", "DAMAGED_PROPERTY", "unit_rows")
 
 
 DAMAGE_UNIT_PAIRS_SQL = """

@@ -40,7 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
             "no shared working folder: set spark.checkpoint.dir to a folder "
             "every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(folder)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
