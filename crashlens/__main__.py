@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     else:
         typed = {name: typed_and_quarantine(read_raw(session, path), name)[0] for name, path in paths.items()}
         tables = CrashTables(session, frames=typed)
-    result = run_report(session, tables, args.output)
+    result = run_report(session, tables, args.output, cache_inputs=args.input_format == "csv")
     result.orderBy("analysis", "rank").show(args.show, truncate=False)
     return 0
 

@@ -54,36 +54,36 @@ WHERE table_name IN ('crashes', 'units', 'primary_person', 'charges', 'damages',
 """
 
 
-def column_profile(frame: DataFrame, table: str) -> DataFrame:
+def _long_values(frame: DataFrame, table: str) -> DataFrame:
+    """(table_name, column_name, v): every value of every column as text."""
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in frame.columns]
+    )
+    return frame.select(F.explode(cells).alias("cv")).select(
+        F.lit(table).alias("table_name"), F.col("cv.c").alias("column_name"), F.col("cv.v").alias("v")
+    )
+
+
+def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values for every column.
 
-    Values are unpivoted to text (an injective rendering per type), counted
-    per (column, value) with a map-side combine, then summarised per column.
+    Values of all tables are unpivoted to text (an injective rendering per
+    type) into one stream, counted per (table, column, value) with a
+    map-side combine, then summarised per column: two shuffles in all.
     """
-    long = frame.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
-                    for c in frame.columns
-                ]
-            )
-        ).alias("cv")
-    )
-    per_value = long.groupBy(F.col("cv.c").alias("column_name"), F.col("cv.v").alias("v")).agg(
-        rows().alias("n")
-    )
-    return per_value.groupBy("column_name").agg(
+    long = _union_all([_long_values(frame, table) for table, frame in frames.items()])
+    per_value = long.groupBy("table_name", "column_name", "v").agg(rows().alias("n"))
+    return per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("v").alias("distinct_count"),
-    ).select(F.lit(table).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count")
+    )
 
 
 @reads(*CRASH_TABLES)
 def column_null_profile(*frames: DataFrame) -> DataFrame:
     """Per column of every table: rows, NULLs and distinct values."""
-    return _union_all([column_profile(frame, table) for table, frame in _bundle(frames).items()])
+    return column_profile(_bundle(frames))
 
 
 def column_null_profile_sql(tables: Mapping[str, list[str]]) -> str:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,20 +127,31 @@ def run_report(
     tables: CrashTables,
     out: str,
     on_table_written: Callable[[str], None] | None = None,
+    cache_inputs: bool = False,
 ) -> DataFrame:
     """Run the batch report into ``out``, resuming a stopped run; return the report.
 
     ``on_table_written`` is called with each table name after its attempt
-    is published (for progress reporting).
+    is published (for progress reporting). ``cache_inputs`` keeps the four
+    input tables in memory and on local disk for the run, which pays off
+    for slow sources such as CSV; from Parquet each analysis reading only
+    its own columns is usually cheaper than caching every column.
     """
     out = out.rstrip("/")
     inputs = {name: tables[name] for name in REPORT_INPUTS}
-    for name, (plan, reads) in STORED_TABLES.items():
-        folder = f"{out}/{name}"
-        if complete_attempt(spark, folder) is None:
-            write_attempt(plan(*(inputs[r] for r in reads)), folder)
-        if on_table_written is not None:
-            on_table_written(name)
+    if cache_inputs:
+        inputs = {name: frame.persist(StorageLevel.MEMORY_AND_DISK) for name, frame in inputs.items()}
+    try:
+        for name, (plan, reads) in STORED_TABLES.items():
+            folder = f"{out}/{name}"
+            if complete_attempt(spark, folder) is None:
+                write_attempt(plan(*(inputs[r] for r in reads)), folder)
+            if on_table_written is not None:
+                on_table_written(name)
+    finally:
+        if cache_inputs:
+            for frame in inputs.values():
+                frame.unpersist()
     report_folder = f"{out}/report"
     if complete_attempt(spark, report_folder) is None:
         report = answers(lambda name: stored_table(spark, out, name))

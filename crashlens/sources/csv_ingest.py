@@ -35,9 +35,15 @@ CSV_OPTIONS = {
 }
 
 
-def read_raw(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Every field of the extract as text, columns named by the header."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+def read_raw(spark: SparkSession, path: str | list[str], infer_types: bool = False) -> DataFrame:
+    """Every field of the extract as text, columns named by the header.
+
+    ``infer_types`` lets Spark guess column types instead (an extra pass
+    over the data); only for extracts whose columns are not declared, since
+    guessing drops leading zeros and types a column by its first values.
+    """
+    options = dict(CSV_OPTIONS, inferSchema="true" if infer_types else "false")
+    return spark.read.options(**options).csv(path)
 
 
 def typed_and_quarantine(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:

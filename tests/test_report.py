@@ -51,3 +51,12 @@ def test_restart_keeps_finished_tables_and_rewrites_partial_ones(spark, sf0001,
             R.stored_table(spark, f"{scratch}/fresh", name)
         )
     assert sinks.is_complete(spark, R.complete_attempt(spark, f"{out}/report"))
+
+
+def test_report_is_one_file_and_cached_run_agrees(spark, sf0001, scratch):
+    cached = R.run_report(spark, CrashTables(spark, sf0001), f"{scratch}/cached", cache_inputs=True)
+    plain = R.crash_report_batch(spark, sf0001, f"{scratch}/plain")
+    assert rows_of_spark(cached) == rows_of_spark(plain)
+    attempt = R.complete_attempt(spark, f"{scratch}/plain/report")
+    parts = [n for n in os.listdir(attempt) if n.startswith("part-")]
+    assert len(parts) == 1
