@@ -46,9 +46,6 @@ STORED_TABLES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "speeding_make_counts": (A.speeding_make_counts.plan, ("primary_person", "charges", "units")),
 }
 
-REPORT_SCHEMA = "analysis string, rank int, label string, value string"
-
-
 def stored_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Read the complete copy of stored table ``name`` (or of ``report``)."""
     path = complete_attempt(spark, f"{out.rstrip('/')}/{name}")

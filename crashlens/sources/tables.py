@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CRASH_TABLES = (
     "crashes",
@@ -135,9 +134,6 @@ class CrashTables:
             self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
-    def names(self) -> list[str]:
-        return [n for n in CRASH_TABLES if n in self._frames or self.root or n in self.paths]
-
 
 def reads(*tables: str) -> Callable:
     """Turn a plan over DataFrames into a query over a table folder.
@@ -162,21 +158,3 @@ def reads(*tables: str) -> Callable:
         return query
 
     return wrap
-
-
-def lower_table_names(frame_by_table: Mapping[str, DataFrame]) -> list[str]:
-    return [name.lower() for name in frame_by_table]
-
-
-def schema_rows(frames: Mapping[str, DataFrame]) -> list[tuple[str, int, str, str]]:
-    """(table, 1-based position, column, simple type) for each column."""
-    rows = []
-    for table, frame in frames.items():
-        for position, field in enumerate(frame.schema.fields, start=1):
-            rows.append((table, position, field.name, field.dataType.simpleString()))
-    return rows
-
-
-def count_rows(frame: DataFrame) -> DataFrame:
-    """A one-row, lazy row count."""
-    return frame.agg(F.count(F.lit(1)).alias("rows"))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import labels as L
 from crashlens.plans.crash_views import utc_date
-from crashlens.plans.upsert import current_crash_table, merge_delta
+from crashlens.plans.upsert import merge_delta
 from crashlens.sources.batches import committed_paths, read_committed, write_batch_once
 from crashlens.sources.tables import ddl
 
@@ -59,7 +59,8 @@ def start_crash_upsert(
     Each micro-batch is merged under its own batch id with
     :func:`crashlens.plans.upsert.merge_delta`, so a micro-batch replayed
     after a stop is published once, and the latest-wins merge makes any
-    batch order give the same table. Read it with ``current_crash_table``.
+    batch order give the same table. Read it with
+    :func:`crashlens.plans.upsert.current_crash_table`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:

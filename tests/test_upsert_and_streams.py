@@ -54,7 +54,7 @@ def test_streams_resume_after_stop(spark, sf0001, scratch):
                 spark, src, f"{scratch}/main", f"{scratch}/late", f"{scratch}/ck3", files_per_batch=1
             )
         )
-    assert_same(S.current_crash_table(spark, f"{scratch}/target"), con, CRASH_LATEST_REPORTS_SQL)
+    assert_same(current_crash_table(spark, f"{scratch}/target"), con, CRASH_LATEST_REPORTS_SQL)
     assert_same(
         S.daily_crash_counts(spark, f"{scratch}/daily"),
         con,
