@@ -28,8 +28,13 @@ def crash_latest_reports(crashes: DataFrame) -> DataFrame:
     return current_reports(crashes)
 
 
-CRASH_LATEST_REPORTS_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+# Crash columns with both timestamps as plain UTC date-times.
+CRASH_COLUMNS_UTC_SQL = (
+    "CRASH_ID, timezone('UTC', CRASH_TS) AS CRASH_TS, timezone('UTC', RPT_TS) AS RPT_TS, CRASH_SEV_ID, "
+    "CNTY_NAME, CITY_NAME, RPT_STREET_NAME, LATITUDE, LONGITUDE, NARRATIVE"
+)
+CRASH_LATEST_REPORTS_SQL = f"""
+SELECT {CRASH_COLUMNS_UTC_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_TS DESC NULLS LAST,
          CRASH_SEV_ID DESC NULLS LAST, NARRATIVE DESC NULLS LAST, CRASH_TS DESC NULLS LAST,
          CNTY_NAME DESC NULLS LAST, CITY_NAME DESC NULLS LAST, RPT_STREET_NAME DESC NULLS LAST,
@@ -129,7 +134,7 @@ def monthly_crash_severity_trend(crashes: DataFrame) -> DataFrame:
 
 
 MONTHLY_CRASH_SEVERITY_TREND_SQL = f"""
-SELECT CAST(date_trunc('month', CAST(timezone('UTC', CRASH_TS) AS DATE)) AS DATE) AS month,
+SELECT CAST(date_trunc('month', CAST(CRASH_TS AS DATE)) AS DATE) AS month,
        CRASH_SEV_ID, count(*) AS crash_count
 FROM ({CRASH_LATEST_REPORTS_SQL}) WHERE CRASH_TS IS NOT NULL GROUP BY 1, 2
 """
