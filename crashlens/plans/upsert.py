@@ -19,37 +19,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.dedup import current_reports
-from crashlens.sources.batches import batch_folder, batch_id_of, committed_paths, write_batch_once
-from crashlens.sources.sinks import complete_attempt, write_attempt
+from crashlens.sources.batches import batch_id_of, committed_paths, folded, publish_and_compact
 from crashlens.sources.tables import ddl
 
 
 def current_crash_table(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
     """The current crash table, optionally as of batch ``upto``."""
-    target = target.rstrip("/")
-
-    def keep(path: str) -> bool:
-        return upto is None or batch_id_of(path) <= upto
-
-    bases = [p for p in committed_paths(spark, f"{target}/compacted") if keep(p)]
-    start = batch_id_of(bases[-1]) if bases else -1
-    deltas = [p for p in committed_paths(spark, f"{target}/deltas") if start < batch_id_of(p) and keep(p)]
-    paths = bases[-1:] + deltas
-    if not paths:
-        return spark.createDataFrame([], ddl("crashes"))
-    return current_reports(spark.read.schema(ddl("crashes")).parquet(*paths))
+    return folded(spark, target, ddl("crashes"), current_reports, upto)
 
 
 def merge_delta(
     spark: SparkSession, target: str, batch: DataFrame, batch_id: int, compact_every: int = 10
 ) -> None:
     """Merge ``batch`` as batch number ``batch_id`` (idempotent per number)."""
-    target = target.rstrip("/")
-    write_batch_once(current_reports(batch), f"{target}/deltas", batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        folder = batch_folder(f"{target}/compacted", batch_id)
-        if complete_attempt(spark, folder) is None:
-            write_attempt(current_crash_table(spark, target, upto=batch_id), folder)
+    publish_and_compact(current_reports(batch), target, batch_id, ddl("crashes"), current_reports, compact_every)
 
 
 def merge_report_batch(

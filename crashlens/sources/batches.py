@@ -10,6 +10,8 @@ is never counted twice and a half-written one never at all.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.sources import sinks
@@ -42,9 +44,48 @@ def committed_paths(spark: SparkSession, folder: str) -> list[str]:
     return paths
 
 
-def read_committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The union of all committed batch outputs (empty if there are none)."""
-    paths = committed_paths(spark, folder)
+def folded(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    fold: Callable[[DataFrame], DataFrame],
+    upto: int | None = None,
+) -> DataFrame:
+    """The state as of batch ``upto`` (default: the last): the newest
+    compaction below ``folder/compacted`` plus the later deltas below
+    ``folder/deltas``, merged by ``fold``.
+
+    ``fold`` must be associative, commutative and idempotent over repeated
+    application (a latest-wins merge, or a sum over keys whose input holds
+    each delta once), so compacting never changes the result.
+    """
+    folder = folder.rstrip("/")
+
+    def keep(path: str) -> bool:
+        return upto is None or batch_id_of(path) <= upto
+
+    bases = [p for p in committed_paths(spark, f"{folder}/compacted") if keep(p)]
+    start = batch_id_of(bases[-1]) if bases else -1
+    deltas = [p for p in committed_paths(spark, f"{folder}/deltas") if start < batch_id_of(p) and keep(p)]
+    paths = bases[-1:] + deltas
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return fold(spark.read.schema(schema).parquet(*paths))
+
+
+def publish_and_compact(
+    delta: DataFrame,
+    folder: str,
+    batch_id: int,
+    schema: str,
+    fold: Callable[[DataFrame], DataFrame],
+    compact_every: int = 10,
+) -> None:
+    """Publish ``delta`` as batch ``batch_id``; every ``compact_every``
+    batches also publish the folded state, so readers never read more than
+    one compaction and ``compact_every`` deltas."""
+    folder = folder.rstrip("/")
+    spark = delta.sparkSession
+    write_batch_once(delta, f"{folder}/deltas", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        write_batch_once(folded(spark, folder, schema, fold, upto=batch_id), f"{folder}/compacted", batch_id)

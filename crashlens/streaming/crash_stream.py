@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.functions import labels as L
 from crashlens.plans.crash_views import utc_date
 from crashlens.plans.upsert import merge_delta
-from crashlens.sources.batches import committed_paths, read_committed, write_batch_once
+from crashlens.sources.batches import committed_paths, folded, publish_and_compact, write_batch_once
 from crashlens.sources.tables import ddl
 
 LATE_AFTER_SECONDS = 30 * 86_400
@@ -155,6 +155,7 @@ def start_speeding_make_counts(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep per-crash counts of licensed persons, speeding charges and units
     per make while all three tables stream in.
@@ -181,7 +182,7 @@ def start_speeding_make_counts(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("CRASH_ID", "kind", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
-        write_batch_once(delta, out, batch_id)
+        publish_and_compact(delta, out, batch_id, SPEEDING_DELTA_SCHEMA, _sum_counts, compact_every)
 
     return _start(narrow.writeStream.foreachBatch(publish), checkpoint, trigger)
 
@@ -189,13 +190,17 @@ def start_speeding_make_counts(
 SPEEDING_DELTA_SCHEMA = "CRASH_ID bigint, kind string, VEH_MAKE_ID string, n bigint"
 
 
+def _sum_counts(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("CRASH_ID", "kind", "VEH_MAKE_ID").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def speeding_make_running_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Per-make triple counts from all committed deltas so far."""
-    deltas = read_committed(spark, out, SPEEDING_DELTA_SCHEMA)
+    """Per-make triple counts from the per-crash counts committed so far."""
+    state = folded(spark, out, SPEEDING_DELTA_SCHEMA, _sum_counts)
     kind = F.col("kind")
-    persons = deltas.where(kind == "person").groupBy("CRASH_ID").agg(F.sum("n").alias("_p"))
-    charges = deltas.where(kind == "charge").groupBy("CRASH_ID").agg(F.sum("n").alias("_c"))
-    units = deltas.where(kind == "unit").groupBy("CRASH_ID", "VEH_MAKE_ID").agg(F.sum("n").alias("_u"))
+    persons = state.where(kind == "person").groupBy("CRASH_ID").agg(F.sum("n").alias("_p"))
+    charges = state.where(kind == "charge").groupBy("CRASH_ID").agg(F.sum("n").alias("_c"))
+    units = state.where(kind == "unit").groupBy("CRASH_ID", "VEH_MAKE_ID").agg(F.sum("n").alias("_u"))
     return (
         persons.join(charges, "CRASH_ID")
         .join(units, "CRASH_ID")

@@ -65,3 +65,25 @@ def test_streams_resume_after_stop(spark, sf0001, scratch):
     main = spark.read.parquet(f"{scratch}/main")
     assert late.count() + main.count() == crashes.count()
     assert rows_of_spark(late.unionByName(main)) == rows_of_spark(crashes)
+
+
+SPEEDING_TRIPLES_SQL = """
+SELECT u.VEH_MAKE_ID, count(*) AS count
+FROM primary_person p JOIN charges c ON p.CRASH_ID = c.CRASH_ID JOIN units u ON u.CRASH_ID = p.CRASH_ID
+WHERE p.DRVR_LIC_TYPE_ID IN ('DRIVER LICENSE', 'COMMERCIAL DRIVER LIC.') AND contains(c.CHARGE, 'SPEED')
+GROUP BY 1
+"""
+
+
+def test_speeding_counts_stream_with_compaction(spark, sf0001, scratch):
+    names = ["primary_person", "charges", "units"]
+    sources = {t: f"{scratch}/in/{t}" for t in names}
+    for k in (0, 1):
+        for t in names:
+            _deliver(spark, spark.read.parquet(f"{sf0001}/{t}.parquet"), sources[t], k)
+        S.await_all(
+            S.start_speeding_make_counts(
+                spark, sources, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1, compact_every=2
+            )
+        )
+    assert_same(S.speeding_make_running_counts(spark, f"{scratch}/out"), duck(sf0001), SPEEDING_TRIPLES_SQL)
