@@ -237,7 +237,8 @@ def _no_damage_notes(damages: DataFrame) -> DataFrame:
 def insured_severe_damage(damages: DataFrame, units: DataFrame, **skew) -> DataFrame:
     """Damage-unit pairs: heavily damaged, liability-insured units in crashes
     whose property note says no damage. CRASH_ID, the note, then units columns."""
-    pairs = skew_join(_insured_heavy_units(units), _no_damage_notes(damages), "CRASH_ID", **skew)
+    notes = _no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY")
+    pairs = skew_join(_insured_heavy_units(units), notes, "CRASH_ID", **skew)
     unit_cols = [c for c in units.columns if c != "CRASH_ID"]
     return pairs.select("CRASH_ID", "DAMAGED_PROPERTY", *unit_cols)
 

@@ -143,3 +143,14 @@ def test_make_casualties_null_sums_rank_last(spark):
     assert got == [(1, "C", 2), (2, "B", -1), (3, "A", None)]
     stated = [tuple(r) for r in S.make_casualties_stated.plan(units).collect()]
     assert stated == []
+
+
+def test_analysis_7_keeps_unit_columns_when_notes_share_names(spark):
+    units = units_frame(
+        spark,
+        [{"CRASH_ID": 1, "UNIT_NBR": 2, "VEH_DMAG_SCL_1_ID": "DAMAGED 6", "FIN_RESP_TYPE_ID": "LIABILITY INSURANCE POLICY"}],
+    )
+    # A note table with a column name that units also has.
+    damages = spark.createDataFrame([(1, "NONE", 99)], "CRASH_ID bigint, DAMAGED_PROPERTY string, UNIT_NBR int")
+    rows = A.insured_severe_damage.plan(damages, units).collect()
+    assert [(r.CRASH_ID, r.DAMAGED_PROPERTY, r.UNIT_NBR) for r in rows] == [(1, "NONE", 2)]
