@@ -7,13 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the queries are written for. AQE re-plans joins and splits skewed
-# shuffle partitions at run time; timestamps are read and bucketed in UTC.
+# shuffle partitions at run time; timestamps are read and bucketed in UTC;
+# streaming state (the daily counts keep one entry per crash and day) lives
+# in RocksDB on local disk rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
