@@ -192,95 +192,3 @@ UNION ALL SELECT 'speeding_top_makes', rank, VEH_MAKE_ID, CAST(count AS VARCHAR)
 
 
 CRASH_REPORT_SQL = report_sql()
-
-
-def completed_sets(spark: SparkSession, state: str, kind: str) -> list[int]:
-    """Set numbers below ``state/kind`` that have a complete attempt."""
-    numbers = []
-    for name in sinks.list_children(spark, f"{state}/{kind}"):
-        if name.startswith("set-") and complete_attempt(spark, f"{state}/{kind}/{name}"):
-            numbers.append(int(name[4:]))
-    return sorted(numbers)
-
-
-def _set_name(n: int) -> str:
-    return f"set-{n:06d}"
-
-
-def refresh_report(
-    spark: SparkSession,
-    sources: dict[str, str],
-    state: str,
-    file_format: str = "parquet",
-) -> DataFrame | None:
-    """Bring the report up to date with extract files that arrived in ``sources``.
-
-    ``sources`` maps each of the four input tables to the folder its extract
-    files land in. Each call takes the files not yet processed as the next
-    *set*: it first records the set's file list (``state/plans``), copies
-    exactly those files into a columnar copy (``state/inputs``), reruns the
-    report over all sets so far (``state/reports``) and marks the set done.
-    Every step is an attempt with a completion marker, so a stopped refresh
-    resumes its set with the same files; no file is read twice and none is
-    skipped. Returns the latest report, or None before the first set.
-    """
-    state = state.rstrip("/")
-    done = completed_sets(spark, state, "done")
-    planned = completed_sets(spark, state, "plans")
-    pending = [n for n in planned if n not in done]
-    if pending:
-        current = pending[0]
-    else:
-        seen = set()
-        for n in planned:
-            plan = stored_table(spark, f"{state}/plans", _set_name(n))
-            seen.update(r.path for r in plan.select("path").collect())
-        fresh = [
-            (table, path)
-            for table in REPORT_INPUTS
-            for path in sinks.list_data_files(spark, sources[table])
-            if path not in seen
-        ]
-        if not fresh:
-            return stored_table(spark, f"{state}/reports/{_set_name(done[-1])}", "report") if done else None
-        current = (planned[-1] + 1) if planned else 1
-        listing = spark.createDataFrame(fresh, "table_name string, path string")
-        write_attempt(listing, f"{state}/plans/{_set_name(current)}", single_file=True)
-    plan = stored_table(spark, f"{state}/plans", _set_name(current))
-    files = {table: [] for table in REPORT_INPUTS}
-    for row in plan.collect():
-        files[row.table_name].append(row.path)
-    for table, paths in files.items():
-        folder = f"{state}/inputs/{table}/{_set_name(current)}"
-        if complete_attempt(spark, folder) is None:
-            reader = spark.read.format(file_format)
-            frame = reader.load(paths) if paths else _empty_like(spark, table)
-            write_attempt(frame, folder)
-    merged = {}
-    for table in REPORT_INPUTS:
-        copies = [
-            complete_attempt(spark, f"{state}/inputs/{table}/{_set_name(n)}") for n in range(1, current + 1)
-        ]
-        merged[table] = spark.read.parquet(*copies)
-    bundle = CrashTables(spark, frames=merged)
-    report = run_report(spark, bundle, f"{state}/reports/{_set_name(current)}")
-    done_folder = f"{state}/done/{_set_name(current)}"
-    if complete_attempt(spark, done_folder) is None:
-        write_attempt(spark.createDataFrame([(current,)], "set int"), done_folder, single_file=True)
-    return report
-
-
-def _empty_like(spark: SparkSession, table: str) -> DataFrame:
-    """An empty table with the declared columns, for a set without files of it."""
-    from crashlens.sources.tables import ddl
-
-    return spark.createDataFrame([], ddl(table))
-
-
-def incremental_report_refresh(spark: SparkSession, sources: dict[str, str], state: str) -> DataFrame | None:
-    """Process every file set that has arrived, one set at a time; return the report."""
-    while True:
-        finished = completed_sets(spark, state, "done")
-        report = refresh_report(spark, sources, state)
-        if completed_sets(spark, state, "done") == finished:
-            return report

@@ -1,30 +1,41 @@
-"""Incremental refresh: after each file set the report equals a full run."""
+"""Incremental refresh: after each file set, the report and the stored
+tables equal a full run over everything received so far."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from crashlens.plans import incremental as I
 from crashlens.plans import report as R
 from crashlens.sources.tables import CrashTables
 from tests.oracle import rows_of_spark
 
 
-def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch):
+@pytest.mark.parametrize("sets,compact_every", [(3, 16), (4, 2)])
+def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch, monkeypatch, sets, compact_every):
+    monkeypatch.setattr(I, "COMPACT_EVERY", compact_every)
     tables = CrashTables(spark, sf0001)
     sources = {t: f"{scratch}/arrivals/{t}" for t in R.REPORT_INPUTS}
     state = f"{scratch}/state"
-    assert R.incremental_report_refresh(spark, sources, state) is None
+    assert I.incremental_report_refresh(spark, sources, state) is None
     received = {}
-    for k in range(2):
+    for k in range(sets):
         for t in R.REPORT_INPUTS:
             frame = tables[t]
-            part = frame.where(F.pmod(F.xxhash64(*frame.columns), F.lit(2)) == k)
+            part = frame.where(F.pmod(F.xxhash64(*frame.columns), F.lit(sets)) == k)
+            if t == "damages" and k == 1:
+                continue  # a set may bring no rows of a table
             part.write.parquet(f"{sources[t]}/delivery-{k}")
-            received[t] = part if k == 0 else received[t].unionByName(part)
-        got = R.incremental_report_refresh(spark, sources, state)
-        so_far = R.run_report(spark, CrashTables(spark, frames=received), f"{scratch}/batch-{k}")
+            received[t] = part if t not in received else received[t].unionByName(part)
+        got = I.incremental_report_refresh(spark, sources, state)
+        batch_out = f"{scratch}/batch-{k}"
+        so_far = R.run_report(spark, CrashTables(spark, frames=received), batch_out)
         assert rows_of_spark(got) == rows_of_spark(so_far)
-    # Nothing new: the same report, and no new set is planned.
-    again = R.incremental_report_refresh(spark, sources, state)
+        for name in R.STORED_TABLES:
+            assert rows_of_spark(I.refreshed_table(spark, state, name)) == rows_of_spark(
+                R.stored_table(spark, batch_out, name)
+            ), (k, name)
+    again = I.incremental_report_refresh(spark, sources, state)
     assert rows_of_spark(again) == rows_of_spark(got)
-    assert R.completed_sets(spark, state, "plans") == [1, 2]
+    assert I.completed_sets(spark, state, "plans") == list(range(1, sets + 1))
