@@ -372,3 +372,67 @@ reach(node, comp) AS (
   SELECT links.d, reach.comp FROM reach JOIN links ON reach.node = links.s)
 SELECT node AS CRASH_ID, min(comp) AS component_id FROM reach GROUP BY node
 """
+
+
+_FACTOR_COLUMNS = ["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID"]
+
+
+@reads("units")
+def contributing_factor_counts(units: DataFrame) -> DataFrame:
+    """How often each contributing factor is cited, and in how many crashes.
+
+    The three factor columns of every units row are read as slots; one row
+    per exact non-NULL factor text: mention_count (slots holding it, repeats
+    included) and crash_count (distinct CRASH_ID citing it).
+    """
+    slots = units.select(
+        "CRASH_ID", F.explode(F.array(*[F.col(c) for c in _FACTOR_COLUMNS])).alias("factor")
+    ).where(F.col("factor").isNotNull())
+    return slots.groupBy("factor").agg(
+        rows().alias("mention_count"), F.countDistinct("CRASH_ID").alias("crash_count")
+    )
+
+
+CONTRIBUTING_FACTOR_COUNTS_SQL = f"""
+SELECT factor, count(*) AS mention_count, count(DISTINCT CRASH_ID) AS crash_count FROM (
+  {" UNION ALL ".join(f"SELECT CRASH_ID, {c} AS factor FROM units" for c in _FACTOR_COLUMNS)})
+WHERE factor IS NOT NULL GROUP BY factor
+"""
+
+
+@reads("crashes")
+def county_fatality_rates(crashes: DataFrame) -> DataFrame:
+    """Per county (NULL a group): crashes, fatal crashes and the fatal share,
+    from each crash's current report."""
+    current = current_reports(crashes)
+    return (
+        current.groupBy("CNTY_NAME")
+        .agg(rows().alias("crash_count"), count_if(F.col("CRASH_SEV_ID") == "KILLED").alias("fatal_count"))
+        .withColumn("fatal_share", F.col("fatal_count") / F.col("crash_count"))
+    )
+
+
+COUNTY_FATALITY_RATES_SQL = f"""
+SELECT CNTY_NAME, count(*) AS crash_count, count_if(CRASH_SEV_ID = 'KILLED') AS fatal_count,
+       count_if(CRASH_SEV_ID = 'KILLED') / count(*) AS fatal_share
+FROM ({CRASH_LATEST_REPORTS_SQL}) GROUP BY CNTY_NAME
+"""
+
+
+@reads("crashes")
+def crash_time_profile(crashes: DataFrame) -> DataFrame:
+    """Distinct crashes per UTC weekday (1 Monday to 7 Sunday) and hour of
+    day, from each crash's current report; crashes without a time are left out."""
+    current = current_reports(crashes).where(F.col("CRASH_TS").isNotNull())
+    micros_in_day = F.pmod(F.unix_micros("CRASH_TS"), F.lit(86_400_000_000))
+    return current.groupBy(
+        (F.weekday(utc_date(F.col("CRASH_TS"))) + 1).alias("iso_weekday"),
+        F.floor(micros_in_day / F.lit(3_600_000_000)).cast("int").alias("hour"),
+    ).agg(rows().alias("crash_count"))
+
+
+CRASH_TIME_PROFILE_SQL = f"""
+SELECT CAST(isodow(CRASH_TS) AS INTEGER) AS iso_weekday, CAST(hour(CRASH_TS) AS INTEGER) AS hour,
+       count(*) AS crash_count
+FROM ({CRASH_LATEST_REPORTS_SQL}) WHERE CRASH_TS IS NOT NULL GROUP BY 1, 2
+"""

@@ -20,6 +20,9 @@ CASES = [
     (V.repeat_vehicle_crashes, V.REPEAT_VEHICLE_CRASHES_SQL),
     (V.death_count_reconciliation, V.DEATH_COUNT_RECONCILIATION_SQL),
     (V.license_endorsement_restriction_profile, V.LICENSE_ENDORSEMENT_RESTRICTION_PROFILE_SQL),
+    (V.contributing_factor_counts, V.CONTRIBUTING_FACTOR_COUNTS_SQL),
+    (V.county_fatality_rates, V.COUNTY_FATALITY_RATES_SQL),
+    (V.crash_time_profile, V.CRASH_TIME_PROFILE_SQL),
 ]
 
 
