@@ -87,3 +87,21 @@ def test_speeding_counts_stream_with_compaction(spark, sf0001, scratch):
             )
         )
     assert_same(S.speeding_make_running_counts(spark, f"{scratch}/out"), duck(sf0001), SPEEDING_TRIPLES_SQL)
+
+
+def test_replayed_batch_is_published_once(spark, sf0001, scratch):
+    from crashlens.plans.upsert import merge_delta
+    from crashlens.sources.batches import committed_paths
+
+    crashes = spark.read.parquet(f"{sf0001}/crashes.parquet")
+    part = F.pmod(F.xxhash64(*crashes.columns), F.lit(2))
+    target = f"{scratch}/target"
+    merge_delta(spark, target, crashes.where(part == 0), 0, compact_every=2)
+    merge_delta(spark, target, crashes.where(part == 1), 1, compact_every=2)
+    before = rows_of_spark(current_crash_table(spark, target))
+    # A crash after publishing batch 1 but before its commit replays it.
+    merge_delta(spark, target, crashes.where(part == 1), 1, compact_every=2)
+    assert len(committed_paths(spark, f"{target}/deltas")) == 2
+    assert len(committed_paths(spark, f"{target}/compacted")) == 1
+    assert rows_of_spark(current_crash_table(spark, target)) == before
+    assert_same(current_crash_table(spark, target), duck(sf0001), CRASH_LATEST_REPORTS_SQL)
