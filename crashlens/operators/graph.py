@@ -51,8 +51,11 @@ def connected_components(
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    both_ways = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    # Materialised once: every round reads the edges again.
+    both_ways = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .checkpoint()
     )
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import labels as L
 from crashlens.operators.counting import count_if, rows
 from crashlens.operators.dedup import current_reports
+from crashlens.session import shared_dir
 from crashlens.sources.tables import reads
 
 # Injury levels of persons and crashes, least to most severe.
@@ -96,6 +97,15 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) ->
     return joined.fillna(0.0, subset=RISK_FEATURES + OUTCOME_FEATURES)
 
 
+def _materialised(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once to the shared checkpoint folder and read it from
+    there: fitting makes several passes, and scoring one more, over the
+    same features, which would otherwise be rebuilt from the raw tables
+    each time."""
+    shared_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def _is_test(crash_id: str = "CRASH_ID", test_share: int = 20) -> F.Column:
     """A stable held-out share (percent) chosen by a hash of the crash id."""
     return F.pmod(F.xxhash64(F.col(crash_id)), F.lit(100)) < test_share
@@ -111,7 +121,7 @@ def crash_severity_classifier(
     Columns: CRASH_ID, CRASH_SEV_ID, predicted_severity, confidence,
     held_out (true for crashes not used in training).
     """
-    features = crash_features(crashes, units, persons).withColumn("held_out", _is_test())
+    features = _materialised(crash_features(crashes, units, persons).withColumn("held_out", _is_test()))
     labelled = features.where(F.col("CRASH_SEV_ID").isin(*SEVERITY_LEVELS))
     indexer = StringIndexer(inputCol="CRASH_SEV_ID", outputCol="label", stringOrderType="alphabetAsc")
     pipeline = Pipeline(
@@ -147,7 +157,7 @@ def fatal_crash_risk_scores(
     Columns: CRASH_ID, is_fatal (current severity is KILLED; NULL when the
     severity is unknown), fatal_probability, held_out.
     """
-    features = crash_features(crashes, units, persons).select(
+    features = _materialised(crash_features(crashes, units, persons)).select(
         "CRASH_ID",
         F.when(F.col("CRASH_SEV_ID").isin(*SEVERITY_LEVELS), F.col("CRASH_SEV_ID") == "KILLED").alias("is_fatal"),
         *RISK_FEATURES,
@@ -184,7 +194,9 @@ def crash_hotspot_clusters(crashes: DataFrame, k: int = 12, seed: int = 7) -> Da
         & F.col("LONGITUDE").isNotNull()
         & ~((F.col("LATITUDE") == 0) & (F.col("LONGITUDE") == 0))
     )
-    points = VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="features").transform(located)
+    points = _materialised(
+        VectorAssembler(inputCols=["LATITUDE", "LONGITUDE"], outputCol="features").transform(located)
+    )
     model = KMeans(k=k, seed=seed, maxIter=40).fit(points)
     centres = model.clusterCenters()
     spark = crashes.sparkSession
