@@ -20,6 +20,7 @@ running the analyses again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +126,7 @@ def run_report(
     out: str,
     on_table_written: Callable[[str], None] | None = None,
     cache_inputs: bool = False,
+    parallelism: int = 1,
 ) -> DataFrame:
     """Run the batch report into ``out``, resuming a stopped run; return the report.
 
@@ -133,18 +135,33 @@ def run_report(
     input tables in memory and on local disk for the run, which pays off
     for slow sources such as CSV; from Parquet each analysis reading only
     its own columns is usually cheaper than caching every column.
+    ``parallelism`` > 1 writes that many stored tables at once, as
+    concurrent Spark jobs sharing the cluster.
     """
     out = out.rstrip("/")
     inputs = {name: tables[name] for name in REPORT_INPUTS}
     if cache_inputs:
         inputs = {name: frame.persist(StorageLevel.MEMORY_AND_DISK) for name, frame in inputs.items()}
+
+    def store(name: str) -> str:
+        plan, reads = STORED_TABLES[name]
+        folder = f"{out}/{name}"
+        if complete_attempt(spark, folder) is None:
+            write_attempt(plan(*(inputs[r] for r in reads)), folder)
+        return name
+
     try:
-        for name, (plan, reads) in STORED_TABLES.items():
-            folder = f"{out}/{name}"
-            if complete_attempt(spark, folder) is None:
-                write_attempt(plan(*(inputs[r] for r in reads)), folder)
-            if on_table_written is not None:
-                on_table_written(name)
+        if parallelism <= 1:
+            for name in STORED_TABLES:
+                store(name)
+                if on_table_written is not None:
+                    on_table_written(name)
+        else:
+            with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                for done in as_completed([pool.submit(store, name) for name in STORED_TABLES]):
+                    name = done.result()
+                    if on_table_written is not None:
+                        on_table_written(name)
     finally:
         if cache_inputs:
             for frame in inputs.values():

@@ -60,3 +60,15 @@ def test_report_is_one_file_and_cached_run_agrees(spark, sf0001, scratch):
     attempt = R.complete_attempt(spark, f"{scratch}/plain/report")
     parts = [n for n in os.listdir(attempt) if n.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_parallel_writes_store_the_same_tables(spark, sf0001, scratch):
+    seen = []
+    parallel = R.run_report(spark, CrashTables(spark, sf0001), f"{scratch}/par", on_table_written=seen.append, parallelism=4)
+    assert sorted(seen) == sorted(R.STORED_TABLES)
+    serial = R.crash_report_batch(spark, sf0001, f"{scratch}/ser")
+    assert rows_of_spark(parallel) == rows_of_spark(serial)
+    for name in R.STORED_TABLES:
+        assert rows_of_spark(R.stored_table(spark, f"{scratch}/par", name)) == rows_of_spark(
+            R.stored_table(spark, f"{scratch}/ser", name)
+        )
