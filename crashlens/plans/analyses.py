@@ -222,14 +222,16 @@ ORDER BY count DESC, DRVR_ZIP LIMIT 5
 # ---------------------------------------------------------------- analysis 7
 
 
-def _insured_heavy_units(units: DataFrame) -> DataFrame:
+def insured_heavy_units(units: DataFrame) -> DataFrame:
+    """Units heavily damaged by the text rule and liability-insured."""
     return units.where(
         (L.is_heavy_damage_text(F.col("VEH_DMAG_SCL_1_ID")) | L.is_heavy_damage_text(F.col("VEH_DMAG_SCL_2_ID")))
         & L.is_liability_insured(F.col("FIN_RESP_TYPE_ID"))
     )
 
 
-def _no_damage_notes(damages: DataFrame) -> DataFrame:
+def no_damage_notes(damages: DataFrame) -> DataFrame:
+    """Property notes of exactly NONE or starting with NO DAMAGE."""
     return damages.where(L.says_no_damage(F.col("DAMAGED_PROPERTY")))
 
 
@@ -237,8 +239,8 @@ def _no_damage_notes(damages: DataFrame) -> DataFrame:
 def insured_severe_damage(damages: DataFrame, units: DataFrame, **skew) -> DataFrame:
     """Damage-unit pairs: heavily damaged, liability-insured units in crashes
     whose property note says no damage. CRASH_ID, the note, then units columns."""
-    notes = _no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY")
-    pairs = skew_join(_insured_heavy_units(units), notes, "CRASH_ID", **skew)
+    notes = no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY")
+    pairs = skew_join(insured_heavy_units(units), notes, "CRASH_ID", **skew)
     unit_cols = [c for c in units.columns if c != "CRASH_ID"]
     return pairs.select("CRASH_ID", "DAMAGED_PROPERTY", *unit_cols)
 
@@ -246,7 +248,7 @@ def insured_severe_damage(damages: DataFrame, units: DataFrame, **skew) -> DataF
 @reads("damages", "units")
 def insured_severe_damage_count(damages: DataFrame, units: DataFrame) -> DataFrame:
     """One row: the number of analysis-7 pairs, counted without building them."""
-    return pair_count(_no_damage_notes(damages), _insured_heavy_units(units)).select(
+    return pair_count(no_damage_notes(damages), insured_heavy_units(units)).select(
         F.col("pair_count").alias("insured_severe_damage_count")
     )
 

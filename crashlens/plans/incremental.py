@@ -218,8 +218,8 @@ def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFr
     )
 
     # Analysis 7: the pairs themselves.
-    new_heavy = s.add("heavy_insured_units", A._insured_heavy_units(units))
-    new_notes = s.add("no_damage_notes", A._no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY"))
+    new_heavy = s.add("heavy_insured_units", A.insured_heavy_units(units))
+    new_notes = s.add("no_damage_notes", A.no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY"))
     unit_cols = [c for c in new_heavy.columns if c != "CRASH_ID"]
     pairs = None
     for heavy, notes in (

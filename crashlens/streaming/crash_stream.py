@@ -3,7 +3,7 @@
 Every job reads extract files as they land in a folder, keeps its progress
 in a checkpoint folder, and can be stopped and started again at any point:
 the file source records which files each micro-batch took, and outputs are
-written once per batch id (see :mod:`crashlens.streaming.batches`) or by
+written once per batch id (see :mod:`crashlens.sources.batches`) or by
 Spark's exactly-once file sink.
 
 Jobs start with an ``availableNow`` trigger by default (process what has
