@@ -8,10 +8,11 @@ their declared type with ``try_cast``; a value that fails becomes NULL and
 its whole raw row also goes to a quarantine, with the names of the failing
 columns. Unknown columns pass through as text.
 
-Quoted fields may hold commas, doubled quotes and line breaks, so files are
-parsed whole (``multiLine``): parallelism comes from the number of files,
-which is how large extracts are delivered. Spark's CSV reader reads an
-empty field, quoted or not, as NULL.
+Quoted fields may hold commas, doubled quotes and line breaks, so by
+default files are parsed whole (``multiLine``) and parallelism comes from
+the number of files; extracts known to have no line breaks inside fields
+can be split across tasks instead (``multi_line=False``). Spark's CSV
+reader reads an empty field, quoted or not, as NULL.
 """
 
 from __future__ import annotations
@@ -35,14 +36,26 @@ CSV_OPTIONS = {
 }
 
 
-def read_raw(spark: SparkSession, path: str | list[str], infer_types: bool = False) -> DataFrame:
+def read_raw(
+    spark: SparkSession,
+    path: str | list[str],
+    infer_types: bool = False,
+    multi_line: bool = True,
+) -> DataFrame:
     """Every field of the extract as text, columns named by the header.
 
     ``infer_types`` lets Spark guess column types instead (an extra pass
     over the data); only for extracts whose columns are not declared, since
     guessing drops leading zeros and types a column by its first values.
+    ``multi_line=False`` lets Spark split each file across many tasks, which
+    matters when one extract file is very large; use it only for extracts
+    whose quoted fields never hold a line break.
     """
-    options = dict(CSV_OPTIONS, inferSchema="true" if infer_types else "false")
+    options = dict(
+        CSV_OPTIONS,
+        inferSchema="true" if infer_types else "false",
+        multiLine="true" if multi_line else "false",
+    )
     return spark.read.options(**options).csv(path)
 
 
@@ -73,6 +86,7 @@ def ingest(
     spark: SparkSession,
     sources: Mapping[str, str | list[str]],
     out: str,
+    multi_line: bool = True,
 ) -> dict[str, DataFrame]:
     """Read each table's extract, write it typed as Parquet, quarantine failures.
 
@@ -85,7 +99,7 @@ def ingest(
     out = out.rstrip("/")
     result = {}
     for table, path in sources.items():
-        typed, quarantine = typed_and_quarantine(read_raw(spark, path), table)
+        typed, quarantine = typed_and_quarantine(read_raw(spark, path, multi_line=multi_line), table)
         write_table(typed, f"{out}/{table}")
         write_table(quarantine, f"{out}/quarantine/{table}")
         result[table] = spark.read.parquet(f"{out}/{table}")
