@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     report.add_argument("--table", action="append", help="name=path for one table")
     report.add_argument("--output", required=True, help="folder for stored tables and the report")
     report.add_argument("--show", type=int, default=100, help="report rows to print")
-    report.add_argument("--parallel", type=int, default=1, help="stored tables written at once")
+    report.add_argument("--parallel", type=int, default=4, help="stored tables written at once")
     args = parser.parse_args(argv)
 
     session = spark or SparkSession.builder.appName("crashlens-report").getOrCreate()

@@ -173,11 +173,17 @@ def run_report(
     return stored_table(spark, out, "report")
 
 
-def crash_report_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the eight analyses over the tables in ``root``; return the report."""
+def crash_report_batch(
+    spark: SparkSession, root: str, out: str | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Run the eight analyses over the tables in ``root``; return the report.
+
+    Up to ``parallelism`` stored tables are written at once.
+    """
     from crashlens.session import scratch_path
 
-    return run_report(spark, CrashTables(spark, root), out or scratch_path(spark, "crash_report"))
+    out = out or scratch_path(spark, "crash_report")
+    return run_report(spark, CrashTables(spark, root), out, parallelism=parallelism)
 
 
 def crash_report_restart(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
