@@ -265,22 +265,33 @@ WHERE len(reasons) > 0
 """
 
 
-def exact_duplicate_removal(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def exact_duplicate_removal(
+    spark: SparkSession, root: str, out: str | None = None, parallelism: int = 4
+) -> DataFrame:
     """Write a de-duplicated copy of each table; return rows in and out per table.
 
     Each copy is ``distinct()``: one shuffle keyed on the whole row, combined
-    map-side, so repeats collapse before they travel.
+    map-side, so repeats collapse before they travel. Up to ``parallelism``
+    copies are written at once, as concurrent Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from crashlens.session import scratch_path
     from crashlens.sources.sinks import write_table
 
     base = (out or scratch_path(spark, "deduplicated")).rstrip("/")
     tables = CrashTables(spark, root)
+    frames = {table: tables[table] for table in CRASH_TABLES}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        copies = [
+            pool.submit(write_table, distinct_rows(frame), f"{base}/{table}") for table, frame in frames.items()
+        ]
+        for copy in copies:
+            copy.result()
     tallies = []
-    for table in CRASH_TABLES:
-        write_table(distinct_rows(tables[table]), f"{base}/{table}")
+    for table, frame in frames.items():
         name = F.lit(table).alias("table_name")
-        tallies.append(tables[table].select(name, F.lit(1).alias("i"), F.lit(0).alias("o")))
+        tallies.append(frame.select(name, F.lit(1).alias("i"), F.lit(0).alias("o")))
         copy = spark.read.parquet(f"{base}/{table}")
         tallies.append(copy.select(name, F.lit(0).alias("i"), F.lit(1).alias("o")))
     return _union_all(tallies).groupBy("table_name").agg(
