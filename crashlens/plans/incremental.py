@@ -11,8 +11,10 @@ re-running the analyses over everything received:
 
 Pair counts over the crash-id join grow, for a new set, by
 ``new x before + before x new + new x new`` per crash, where *before* is
-the state summed over earlier sets; so a set costs its own rows plus the
-per-crash states, never the raw history. Analysis 8 depends on the ten
+the state summed over earlier sets. The per-crash states are partitioned
+by crash-id range and *before* is read only for the ranges the set's own
+crashes fall in, so a set costs its own rows plus those ranges, never the
+raw history. Analysis 8 depends on the ten
 most frequent colours of *all* units, which a set can change, so it is
 re-derived from its per-crash states on every set.
 
@@ -41,6 +43,10 @@ from crashlens.sources.tables import COLUMN_TYPES, ddl
 
 COMPACT_EVERY = 16
 NEVER = 1 << 62
+# Crash ids per range of the per-crash states' partitions. Ids grow with
+# the data, so a set's crashes fall in few ranges and its lookups of the
+# earlier state read only those ranges' folders.
+CRASH_RANGE = 1 << 20
 
 
 def _summed(keys: list[str], *measures: str) -> Callable[[DataFrame], DataFrame]:
@@ -73,27 +79,30 @@ _UNIT_COLUMNS = ", ".join(f"{n} {k}" for n, k in COLUMN_TYPES["units"][1:])
 STATES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "male_persons": (ddl("primary_person"), _rows),
     "two_wheelers": (ddl("units"), _rows),
-    "heavy_insured_units": (ddl("units"), _rows),
-    "no_damage_notes": ("CRASH_ID bigint, DAMAGED_PROPERTY string", _rows),
+    "heavy_insured_units": (f"{ddl('units')}, crash_range bigint", _rows),
+    "no_damage_notes": ("CRASH_ID bigint, DAMAGED_PROPERTY string, crash_range bigint", _rows),
     "insured_severe_damage": (f"CRASH_ID bigint, DAMAGED_PROPERTY string, {_UNIT_COLUMNS}", _rows),
     "female_states": ("DRVR_LIC_STATE_ID string, n bigint", _summed(["DRVR_LIC_STATE_ID"], "n")),
     "make_casualties": ("VEH_MAKE_ID string, s bigint, n bigint", _summed(["VEH_MAKE_ID"], "s", "n")),
     "ethnicity_per_crash": (
-        "CRASH_ID bigint, PRSN_ETHNICITY_ID string, n bigint",
-        _summed(["CRASH_ID", "PRSN_ETHNICITY_ID"], "n"),
+        "CRASH_ID bigint, PRSN_ETHNICITY_ID string, n bigint, crash_range bigint",
+        _summed(["crash_range", "CRASH_ID", "PRSN_ETHNICITY_ID"], "n"),
     ),
     "style_per_crash": (
-        "CRASH_ID bigint, VEH_BODY_STYL_ID string, n bigint",
-        _summed(["CRASH_ID", "VEH_BODY_STYL_ID"], "n"),
+        "CRASH_ID bigint, VEH_BODY_STYL_ID string, n bigint, crash_range bigint",
+        _summed(["crash_range", "CRASH_ID", "VEH_BODY_STYL_ID"], "n"),
     ),
     "style_ethnicity_pairs": (
         "VEH_BODY_STYL_ID string, PRSN_ETHNICITY_ID string, n bigint",
         _summed(["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], "n"),
     ),
-    "units_per_crash": ("CRASH_ID bigint, u bigint, a bigint", _summed(["CRASH_ID"], "u", "a")),
+    "units_per_crash": (
+        "CRASH_ID bigint, u bigint, a bigint, crash_range bigint",
+        _summed(["crash_range", "CRASH_ID"], "u", "a"),
+    ),
     "zip_persons": (
-        "CRASH_ID bigint, DRVR_ZIP string, pos boolean, n bigint",
-        _summed(["CRASH_ID", "DRVR_ZIP", "pos"], "n"),
+        "CRASH_ID bigint, DRVR_ZIP string, pos boolean, n bigint, crash_range bigint",
+        _summed(["crash_range", "CRASH_ID", "DRVR_ZIP", "pos"], "n"),
     ),
     "zip_pairs": ("DRVR_ZIP string, n bigint", _summed(["DRVR_ZIP"], "n")),
     "colour_counts": ("VEH_COLOR_ID string, n bigint", _summed(["VEH_COLOR_ID"], "n")),
@@ -109,35 +118,59 @@ STATES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 # per-label tables written whole for every set.
 ROW_TABLES = ("male_persons", "two_wheelers", "insured_severe_damage")
 
+# States looked up by crash for each new set: partitioned by crash range.
+RANGED = ("heavy_insured_units", "no_damage_notes", "ethnicity_per_crash", "style_per_crash",
+          "units_per_crash", "zip_persons")
+
+
+def crash_range(crash_id: F.Column) -> F.Column:
+    return F.floor(crash_id / F.lit(CRASH_RANGE)).cast("bigint")
+
 
 class States:
-    """Reads and writes the states of one refresh folder for set ``current``."""
+    """Reads and writes the states of one refresh folder for set ``current``.
+
+    ``ranges`` (the crash ranges of the set's own rows) limits what
+    :meth:`before` reads of the range-partitioned states.
+    """
 
-    def __init__(self, spark: SparkSession, state: str, current: int):
+    def __init__(self, spark: SparkSession, state: str, current: int, ranges: list[int] | None = None):
         self.spark = spark
         self.root = f"{state.rstrip('/')}/states"
         self.current = current
+        self.ranges = ranges
 
-    def before(self, name: str) -> DataFrame:
+    def _read(self, name: str, upto: int, only_touched: bool) -> DataFrame:
         schema, fold = STATES[name]
-        return folded(self.spark, f"{self.root}/{name}", schema, fold, upto=self.current - 1)
+        where = None
+        if name in RANGED and only_touched and self.ranges is not None:
+            where = F.col("crash_range").isin(*self.ranges) if self.ranges else F.lit(False)
+        frame = folded(self.spark, f"{self.root}/{name}", schema, fold, upto=upto, where=where)
+        return frame.drop("crash_range")
+
+    def before(self, name: str) -> DataFrame:
+        """The state summed over earlier sets (only the touched crash ranges)."""
+        return self._read(name, self.current - 1, only_touched=True)
 
     def now(self, name: str) -> DataFrame:
-        schema, fold = STATES[name]
-        return folded(self.spark, f"{self.root}/{name}", schema, fold, upto=self.current)
+        """The whole state, this set included."""
+        return self._read(name, self.current, only_touched=False)
 
     def add(self, name: str, delta: DataFrame) -> DataFrame:
         schema, fold = STATES[name]
         every = NEVER if fold is _rows else COMPACT_EVERY
-        publish_and_compact(delta, f"{self.root}/{name}", self.current, schema, fold, every)
+        partition_by = None
+        if name in RANGED:
+            delta = delta.withColumn("crash_range", crash_range(F.col("CRASH_ID")))
+            partition_by = ["crash_range"]
+        publish_and_compact(delta, f"{self.root}/{name}", self.current, schema, fold, every, partition_by)
         return self.delta(name)
 
     def delta(self, name: str) -> DataFrame:
         """This set's own delta, as published."""
         schema, _ = STATES[name]
-        return self.spark.read.schema(schema).parquet(
-            complete_attempt(self.spark, batch_folder(f"{self.root}/{name}/deltas", self.current))
-        )
+        folder = batch_folder(f"{self.root}/{name}/deltas", self.current)
+        return self.spark.read.schema(schema).parquet(complete_attempt(self.spark, folder)).drop("crash_range")
 
 
 def _pair_delta(
@@ -159,8 +192,11 @@ def _pair_delta(
 
 def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFrame]) -> None:
     """Add the rows of set ``current`` (``new``: the four input tables' new rows)."""
-    s = States(spark, state, current)
     persons, units, charges, damages = (new[t] for t in ("primary_person", "units", "charges", "damages"))
+    ids = persons.select("CRASH_ID").unionByName(units.select("CRASH_ID")).unionByName(damages.select("CRASH_ID"))
+    # At most one row per crash range: a bounded summary, not the rows.
+    touched = [r[0] for r in ids.select(crash_range(F.col("CRASH_ID")).alias("r")).distinct().collect()]
+    s = States(spark, state, current, touched)
 
     s.add("male_persons", A.male_persons.plan(persons))
     s.add("two_wheelers", A.two_wheelers.plan(units))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashlens.sources import sinks
 
@@ -26,11 +26,13 @@ def batch_id_of(path: str) -> int:
     return int(path.rstrip("/").split("/")[-2].split("-")[1])
 
 
-def write_batch_once(frame: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch_once(
+    frame: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None
+) -> None:
     """Publish batch ``batch_id`` below ``folder`` unless already published."""
     target = batch_folder(folder, batch_id)
     if sinks.complete_attempt(frame.sparkSession, target) is None:
-        sinks.write_attempt(frame, target)
+        sinks.write_attempt(frame, target, partition_by=partition_by)
 
 
 def committed_paths(spark: SparkSession, folder: str) -> list[str]:
@@ -50,6 +52,7 @@ def folded(
     schema: str,
     fold: Callable[[DataFrame], DataFrame],
     upto: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """The state as of batch ``upto`` (default: the last): the newest
     compaction below ``folder/compacted`` plus the later deltas below
@@ -57,7 +60,9 @@ def folded(
 
     ``fold`` must be associative, commutative and idempotent over repeated
     application (a latest-wins merge, or a sum over keys whose input holds
-    each delta once), so compacting never changes the result.
+    each delta once), so compacting never changes the result. ``where``
+    filters the stored rows before folding; on a partition column it prunes
+    whole folders from the scan.
     """
     folder = folder.rstrip("/")
 
@@ -68,9 +73,14 @@ def folded(
     start = batch_id_of(bases[-1]) if bases else -1
     deltas = [p for p in committed_paths(spark, f"{folder}/deltas") if start < batch_id_of(p) and keep(p)]
     paths = bases[-1:] + deltas
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return fold(spark.read.schema(schema).parquet(*paths))
+    # Each folder is read on its own (partition folders below several roots
+    # cannot be discovered in one read) and the scans are unioned.
+    frame = spark.createDataFrame([], schema)
+    for path in paths:
+        frame = frame.unionByName(spark.read.schema(schema).parquet(path))
+    if where is not None:
+        frame = frame.where(where)
+    return fold(frame)
 
 
 def publish_and_compact(
@@ -80,12 +90,14 @@ def publish_and_compact(
     schema: str,
     fold: Callable[[DataFrame], DataFrame],
     compact_every: int = 10,
+    partition_by: list[str] | None = None,
 ) -> None:
     """Publish ``delta`` as batch ``batch_id``; every ``compact_every``
     batches also publish the folded state, so readers never read more than
     one compaction and ``compact_every`` deltas."""
     folder = folder.rstrip("/")
     spark = delta.sparkSession
-    write_batch_once(delta, f"{folder}/deltas", batch_id)
+    write_batch_once(delta, f"{folder}/deltas", batch_id, partition_by)
     if (batch_id + 1) % compact_every == 0:
-        write_batch_once(folded(spark, folder, schema, fold, upto=batch_id), f"{folder}/compacted", batch_id)
+        state = folded(spark, folder, schema, fold, upto=batch_id)
+        write_batch_once(state, f"{folder}/compacted", batch_id, partition_by)

@@ -120,11 +120,16 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_attempt(frame: DataFrame, folder: str, single_file: bool = False) -> str:
+def write_attempt(
+    frame: DataFrame,
+    folder: str,
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+) -> str:
     """Write ``frame`` as a new ``attempt-<id>`` below ``folder``; return its path.
 
     A stopped write leaves an attempt without a marker, which readers of
     :func:`complete_attempt` never see; nothing is overwritten or deleted.
     """
     path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
-    return write_table(frame, path, single_file=single_file)
+    return write_table(frame, path, single_file=single_file, partition_by=partition_by)
