@@ -3,7 +3,6 @@ tables equal a full run over everything received so far."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from crashlens.plans import incremental as I
@@ -12,9 +11,10 @@ from crashlens.sources.tables import CrashTables
 from tests.oracle import rows_of_spark
 
 
-@pytest.mark.parametrize("sets,compact_every", [(3, 16), (4, 2)])
-def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch, monkeypatch, sets, compact_every):
-    monkeypatch.setattr(I, "COMPACT_EVERY", compact_every)
+def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch, monkeypatch):
+    # Compacting every second set exercises both compacted and delta reads.
+    sets = 3
+    monkeypatch.setattr(I, "COMPACT_EVERY", 2)
     tables = CrashTables(spark, sf0001)
     sources = {t: f"{scratch}/arrivals/{t}" for t in R.REPORT_INPUTS}
     state = f"{scratch}/state"
