@@ -1,4 +1,4 @@
-"""Command line: run the batch report.
+"""Command line: run the batch report, or refresh it as files arrive.
 
     python -m crashlens report --input /data/feed --output /data/report
     spark-submit --py-files crashlens.zip crashlens/__main__.py report \\
@@ -8,6 +8,10 @@
         --table charges=/raw/Charges.csv --table damages=/raw/Damages.csv \\
         --output /data/report
 
+    python -m crashlens refresh --state /data/report_state \\
+        --source units=/feed/units --source primary_person=/feed/persons \\
+        --source charges=/feed/charges --source damages=/feed/damages
+
 With ``--input`` each table is ``<input>/<name>.parquet`` (or ``<name>.csv``
 for CSV); ``--table name=path`` overrides single tables. CSV extracts are
 read by header name and typed (see :mod:`crashlens.sources.csv_ingest`).
@@ -22,6 +26,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from crashlens.plans.incremental import incremental_report_refresh
 from crashlens.plans.report import REPORT_INPUTS, run_report
 from crashlens.session import configure
 from crashlens.sources.csv_ingest import read_raw, typed_and_quarantine
@@ -54,10 +59,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     report.add_argument("--output", required=True, help="folder for stored tables and the report")
     report.add_argument("--show", type=int, default=100, help="report rows to print")
     report.add_argument("--parallel", type=int, default=4, help="stored tables written at once")
+    refresh = commands.add_parser("refresh", help="bring the report up to date with newly arrived files")
+    refresh.add_argument("--source", action="append", required=True, help="name=folder where that table's files land")
+    refresh.add_argument("--state", required=True, help="folder holding the refresh's states and reports")
+    refresh.add_argument("--show", type=int, default=100, help="report rows to print")
     args = parser.parse_args(argv)
 
     session = spark or SparkSession.builder.appName("crashlens-report").getOrCreate()
     configure(session)
+    if args.command == "refresh":
+        return _refresh(session, args)
     paths = _paths(args)
     if args.input_format == "parquet":
         tables = CrashTables(session, paths=paths)
@@ -71,5 +82,23 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     return 0
 
 
+def _refresh(session: SparkSession, args: argparse.Namespace) -> int:
+    sources = {}
+    for item in args.source:
+        name, _, folder = item.partition("=")
+        if name not in REPORT_INPUTS or not folder:
+            raise SystemExit(f"--source wants name=folder with name in {', '.join(REPORT_INPUTS)}")
+        sources[name] = folder
+    missing = [n for n in REPORT_INPUTS if n not in sources]
+    if missing:
+        raise SystemExit(f"no folder for {', '.join(missing)}")
+    report = incremental_report_refresh(session, sources, args.state)
+    if report is None:
+        print("no files have arrived yet")
+    else:
+        report.orderBy("analysis", "rank").show(args.show, truncate=False)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
