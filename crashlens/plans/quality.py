@@ -80,9 +80,42 @@ def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def approximate_column_profile(frames: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+    """As :func:`column_profile`, with HyperLogLog++ distinct counts.
+
+    One aggregate per table and no shuffle of distinct values, for very
+    large tables where an estimate within a few ``rsd`` is enough.
+    """
+    parts = []
+    for table, frame in frames.items():
+        stats = [F.count(F.lit(1)).alias("_rows")]
+        for c in frame.columns:
+            stats += [F.count(c).alias(f"{c}__filled"), F.approx_count_distinct(c, rsd).alias(f"{c}__distinct")]
+        one_row = frame.agg(*stats)
+        cells = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col("_rows").alias("row_count"),
+                    (F.col("_rows") - F.col(f"{c}__filled")).alias("null_count"),
+                    F.col(f"{c}__distinct").alias("distinct_count"),
+                )
+                for c in frame.columns
+            ]
+        )
+        parts.append(one_row.select(F.explode(cells).alias("s")).select(F.lit(table).alias("table_name"), "s.*"))
+    return _union_all(parts)
+
+
 @reads(*CRASH_TABLES)
-def column_null_profile(*frames: DataFrame) -> DataFrame:
-    """Per column of every table: rows, NULLs and distinct values."""
+def column_null_profile(*frames: DataFrame, exact: bool = True) -> DataFrame:
+    """Per column of every table: rows, NULLs and distinct values.
+
+    ``exact=False`` estimates the distinct counts (see
+    :func:`approximate_column_profile`).
+    """
+    if not exact:
+        return approximate_column_profile(_bundle(frames))
     return column_profile(_bundle(frames))
 
 

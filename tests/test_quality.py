@@ -65,3 +65,12 @@ def test_rules_on_hand_made_rows(spark):
         (1, 1): ["bad_age", "bad_zip", "unknown_gender"],
         (2, 2): ["bad_age", "bad_zip"],
     }
+
+
+def test_approximate_profile_is_close(spark, sf001):
+    exact = {(r.table_name, r.column_name): r for r in Q.column_null_profile(spark, sf001).collect()}
+    rough = {(r.table_name, r.column_name): r for r in Q.column_null_profile(spark, sf001, exact=False).collect()}
+    assert exact.keys() == rough.keys()
+    for key, row in exact.items():
+        assert (rough[key].row_count, rough[key].null_count) == (row.row_count, row.null_count)
+        assert abs(rough[key].distinct_count - row.distinct_count) <= max(2, 0.05 * row.distinct_count), key
