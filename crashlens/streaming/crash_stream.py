@@ -3,8 +3,8 @@
 Every job reads extract files as they land in a folder, keeps its progress
 in a checkpoint folder, and can be stopped and started again at any point:
 the file source records which files each micro-batch took, and outputs are
-written once per batch id (see :mod:`crashlens.sources.batches`) or by
-Spark's exactly-once file sink.
+written once per batch id (see :mod:`crashlens.sources.batches`), so a
+micro-batch replayed after a stop is never published twice.
 
 Jobs start with an ``availableNow`` trigger by default (process what has
 arrived, then stop), which suits scheduled runs; pass ``trigger`` to run
@@ -129,20 +129,35 @@ def start_late_report_routing(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Stream on-time reports to ``main_out`` and late ones to ``quarantine_out``.
 
-    Two file-sink queries over the same source with complementary filters;
-    Spark's file sink commits each batch exactly once, so every input row
-    lands in exactly one of the two outputs.
+    One query reads each report once: its micro-batch is cached, split by
+    :func:`is_late` and written to both outputs, each published once per
+    batch id, so every input row lands in exactly one output even when a
+    batch is replayed. Read the outputs with :func:`routed_rows`.
     """
-    stream = read_stream(spark, source, "crashes", files_per_batch)
     late = is_late()
-    queries = []
-    for name, rows, path in (("quarantine", stream.where(late), quarantine_out), ("main", stream.where(~late), main_out)):
-        writer = rows.writeStream.format("parquet").option("path", path)
-        queries.append(_start(writer, f"{checkpoint.rstrip('/')}/{name}", trigger))
-    return queries
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch_once(batch.where(late), quarantine_out, batch_id)
+            write_batch_once(batch.where(~late), main_out, batch_id)
+        finally:
+            batch.unpersist()
+
+    stream = read_stream(spark, source, "crashes", files_per_batch)
+    return _start(stream.writeStream.foreachBatch(route), checkpoint, trigger)
+
+
+def routed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row routed to ``folder`` so far (one copy of each batch)."""
+    paths = committed_paths(spark, folder)
+    frame = spark.createDataFrame([], ddl("crashes"))
+    for path in paths:
+        frame = frame.unionByName(spark.read.schema(ddl("crashes")).parquet(path))
+    return frame
 
 
 # ------------------------------------------------------------ speeding makes

@@ -61,8 +61,8 @@ def test_streams_resume_after_stop(spark, sf0001, scratch):
         "SELECT CAST(timezone('UTC', CRASH_TS) AS DATE) AS crash_date, count(DISTINCT CRASH_ID) AS crash_count "
         "FROM crashes WHERE CRASH_TS IS NOT NULL GROUP BY 1",
     )
-    late = spark.read.parquet(f"{scratch}/late")
-    main = spark.read.parquet(f"{scratch}/main")
+    late = S.routed_rows(spark, f"{scratch}/late")
+    main = S.routed_rows(spark, f"{scratch}/main")
     assert late.count() + main.count() == crashes.count()
     assert rows_of_spark(late.unionByName(main)) == rows_of_spark(crashes)
 
