@@ -41,37 +41,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a hidden name, then renamed."""
-    fs, final = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    hidden = jvm.org.apache.hadoop.fs.Path(final.getParent(), f"_tmp-{uuid.uuid4().hex}")
-    stream = fs.create(hidden, False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-    if not fs.rename(hidden, final):
-        raise OSError(f"could not publish {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def write_table(
     frame: DataFrame,
     path: str,
