@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crashlens.operators.skew import heavy_keys, skew_join
@@ -38,3 +40,20 @@ def test_salted_buckets_are_deterministic(spark):
     first = skew_join(big, small, "k", rows_per_task=100).repartition(7)
     second = skew_join(big, small, "k", rows_per_task=100).repartition(3)
     assert Counter(first.collect()) == Counter(second.collect())
+
+
+keys = st.one_of(st.none(), st.sampled_from([1, 1, 1, 2, 3]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    big=st.lists(st.tuples(keys, st.integers(0, 3)), max_size=40),
+    small=st.lists(st.tuples(keys, st.sampled_from(["a", "b"])), max_size=8),
+    rows_per_task=st.integers(1, 10),
+)
+def test_skew_join_equals_plain_join_for_any_threshold(spark, big, small, rows_per_task):
+    left = spark.createDataFrame(big, "k bigint, v int")
+    right = spark.createDataFrame(small, "k bigint, w string")
+    for how in ("inner", "left_semi", "left_anti"):
+        got = Counter(skew_join(left, right, "k", how, rows_per_task=rows_per_task).collect())
+        assert got == Counter(left.join(right, "k", how).collect()), how
