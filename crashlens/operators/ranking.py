@@ -49,6 +49,10 @@ def ranked(
     re-cutting the ranges between the two uses of the same exchange.
     """
     spark = frame.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both branches below must read one shared exchange; without reuse,
+        # rank in one ordered pass instead.
+        return _with_rank(frame, order, rank)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = (
         frame.repartitionByRange(n, *order)

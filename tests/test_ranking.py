@@ -55,3 +55,12 @@ def test_first_per_group_breaks_ties_on_smallest_label(spark):
         for r in frame.withColumn("rn", F.row_number().over(window)).where("rn = 1").collect()
     }
     assert got == want
+
+
+def test_ranked_without_exchange_reuse(spark, counts):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ranked(counts, by_count_then_label("n", "label")).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert sorted(tuple(r) for r in got) == expected(counts)
