@@ -360,21 +360,16 @@ def refresh_report(
     if pending:
         current = pending[0]
     else:
-        seen = set()
-        for n in planned:
-            plan = stored_table(spark, f"{state}/plans", _set_name(n))
-            seen.update(r.path for r in plan.select("path").collect())
-        fresh = [
-            (table, path)
-            for table in REPORT_INPUTS
-            for path in sinks.list_data_files(spark, sources[table])
-            if path not in seen
-        ]
-        if not fresh:
+        listed = [(table, path) for table in REPORT_INPUTS for path in sinks.list_data_files(spark, sources[table])]
+        fresh = spark.createDataFrame(listed, "table_name string, path string")
+        earlier = [complete_attempt(spark, f"{state}/plans/{_set_name(n)}") for n in planned]
+        if earlier:
+            processed = spark.read.schema("table_name string, path string").parquet(*earlier).select("path")
+            fresh = fresh.join(processed, "path", "left_anti")
+        if fresh.isEmpty():
             return stored_table(spark, f"{state}/reports/{_set_name(done[-1])}", "report") if done else None
         current = (planned[-1] + 1) if planned else 1
-        listing = spark.createDataFrame(fresh, "table_name string, path string")
-        write_attempt(listing, f"{state}/plans/{_set_name(current)}", single_file=True)
+        write_attempt(fresh.select("table_name", "path"), f"{state}/plans/{_set_name(current)}", single_file=True)
     plan = stored_table(spark, f"{state}/plans", _set_name(current))
     files = {table: [] for table in REPORT_INPUTS}
     for row in plan.collect():
