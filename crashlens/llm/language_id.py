@@ -56,17 +56,19 @@ class Tally:
         return self.keys[0], self.counts[0]
 
 
-def letter_groups(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, word) of every group of ``order`` letters; a space marks each border."""
-    text = np.frombuffer("".join(f" {w} " for w in words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
-    n = len(text) - order + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def spelt(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(code points of all words, the word of each); a space marks each border."""
+    text = np.frombuffer("".join([f" {w} " for w in words]).encode("utf-32-le", "replace"), np.uint32)
+    return text.astype(np.uint64), np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64) + 2)
+
+
+def letter_groups(text: np.ndarray, owner: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, word) of every group of ``order`` letters within a spelt word."""
+    n = max(len(text) - order + 1, 0)
     value = np.full(n, order, np.uint64)
     for k in range(order):
         value = value * np.uint64(0x9E3779B97F4A7C15) + text[k : k + n]
-    inside = owner[:n] == owner[order - 1 :]
+    inside = owner[:n] == owner[order - 1 : order - 1 + n]
     if order == 1:
         inside &= text != 0x20
     return mix(value[inside]), owner[:n][inside]
@@ -87,9 +89,9 @@ def language_counts(docs: DataFrame) -> DataFrame:
                     continue
                 keys, first, counts = np.unique(words.hashes[own], return_index=True, return_counts=True)
                 tallies[lang, 0].add(keys, counts)
-                distinct = [words.word(i) for i in own[first]]
+                spelling = spelt([words.word(i) for i in own[first]])
                 for order in ORDERS:
-                    groups, word = letter_groups(distinct, order)
+                    groups, word = letter_groups(*spelling, order)
                     keys, inverse = np.unique(groups, return_inverse=True)
                     tallies[lang, order].add(keys, np.bincount(inverse, counts[word], len(keys)).astype(np.int64))
         for (lang, order), tally in tallies.items():
@@ -130,7 +132,7 @@ class LanguageModel:
         for order in ORDERS:
             if not len(left):
                 break
-            groups, word = letter_groups([words.word(i) for i in first[left]], order)
+            groups, word = letter_groups(*spelt([words.word(i) for i in first[left]]), order)
             seen, values = self.look_up(order, groups)
             number = np.bincount(word[seen], minlength=len(left))
             for lang in range(len(self.langs)):
