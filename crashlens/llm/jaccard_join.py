@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.components import linked_groups
 from crashlens.llm.tables import stored
 from crashlens.llm.words import SPACED, distinct, mix, shingles, split_words, text_slices
-from crashlens.operators.graph import connected_components
 
 #: Shingle counts are kept in so many hashed counters. They only decide the order of shingles,
 #: which affects speed and not results.
 COUNTERS = 1 << 18
 #: Most shared prefix shingles that a document may demand.
-MOST_MATCHES = 6
+MOST_MATCHES = 8
 #: Cost of comparing two sets in full, in shared prefix shingles read.
 COMPARISON_COST = 20.0
 #: Each node is compared with up to so many leaders.
@@ -85,7 +85,8 @@ def choose_matches(counts: np.ndarray, least: int, n: int) -> int:
     ``counts`` belongs to the shingles in order, ``least`` is the overlap that similar sets have.
     """
     most = min(MOST_MATCHES, least)
-    read = np.cumsum(counts[: n - least + most])[n - least :]
+    # Even a rare shingle is taken to stand in one more text.
+    read = np.cumsum(1 + counts[: n - least + most])[n - least :]
     demand = np.arange(1, most + 1)
     return int(np.argmin(read * (1 + COMPARISON_COST / demand))) + 1
 
@@ -142,16 +143,20 @@ def complete_sets(rows: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def alike(a: Column, b: Column, overlap: Column, percent: int) -> Column:
-    return 100 * overlap >= percent * (a + b - overlap)
+def matched(met: DataFrame, one: str, other: str, demand: Column) -> DataFrame:
+    """Pairs (src, dst) that meet at ``demand`` shingles or more, from a row for each such meeting."""
+    ends = met.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"), demand.alias("demand"))
+    return ends.groupBy("src", "dst").agg(F.count("*").alias("found"), F.min("demand").alias("demand")).where("found >= demand").select("src", "dst")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (src, dst) whose complete sets are similar enough."""
+    pairs = stored(pairs, "candidate-pairs")
+    sets = stored(complete_sets(rows, size, nodes_of(pairs).toDF("node")), "candidate-sets")
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
     right = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
-    overlap = F.size(F.array_intersect("a", "b"))
-    return pairs.join(left, "src").join(right, "dst").where(alike(F.size("a"), F.size("b"), overlap, percent)).select("src", "dst")
+    alike = F.size(F.array_intersect("a", "b")) * (100 + percent) >= percent * (F.size("a") + F.size("b"))
+    return stored(pairs.join(left, "src").join(right, "dst").where(alike).select("src", "dst"), "links")
 
 
 def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
@@ -161,11 +166,11 @@ def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int
     leaders = postings.groupBy("shingle").agg(F.min(F.col("node").bitwiseXOR(salts)).alias("first"), F.count("*").alias("uses")).where("uses > 1")
     leading = leaders.select("shingle", F.col("first").bitwiseXOR(salts).alias("leader"))
     shared = stored(postings.join(leading, "shingle"), "shared-shingles")
-    sets = stored(complete_sets(rows, size, shared.select("node").distinct()), "candidate-sets")
 
-    ends = [F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")]
-    near = stored(verified(shared.where("node != leader").select(*ends).distinct(), sets, percent), "leader-links")
-    first = connected_components(nodes_of(near), near)
+    # Counted for one leader at a time, so too low at worst; the second step is exact.
+    leads = shared.where("node = leader").select("shingle", F.col("matches").alias("demand"))
+    near = verified(matched(shared.where("node != leader").join(leads, "shingle"), "node", "leader", F.least("matches", "demand")), rows, size, percent)
+    first = linked_groups(near)
 
     # Shingles that still meet in several groups: compare across groups only.
     groups = shared.join(first.withColumnRenamed("id", "node"), "node", "left").select(
@@ -181,13 +186,9 @@ def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
     sized = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & sized)
-    pairs = (
-        met.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst"), F.least("a.matches", "b.matches").alias("matches"))
-        .groupBy("src", "dst").agg(F.count("*").alias("found"), F.first("matches").alias("matches"))
-        .where("found >= matches").select("src", "dst")
-    )
-    links = stored(near.union(verified(pairs, sets, percent)), "links")
-    return connected_components(nodes_of(links), links)
+    pairs = matched(met, "a.node", "b.node", F.least("a.matches", "b.matches"))
+    links = near.union(verified(pairs, rows, size, percent))
+    return linked_groups(links)
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
