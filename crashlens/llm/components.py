@@ -11,18 +11,20 @@ from crashlens.llm.tables import stored
 def linked_groups(links: DataFrame) -> DataFrame:
     """(id, component) for every node of ``links`` (src, dst): the smallest node it leads to.
 
-    Each round gives every node the smallest label among its neighbours and then that
-    label's own label, so the rounds needed grow with the logarithm of a chain's length.
+    Each round renames every node to its smallest neighbour or itself, in the links as well as in the
+    result, and drops links within a name. Groups shrink several-fold a round until no link is left.
     Every round is written to the shared folder.
     """
-    both = stored(links.select("src", "dst").union(links.select("dst", "src")), "links-both-ways")
-    label = F.least("id", F.min("dst")).alias("component")
-    labels = stored(both.groupBy(F.col("src").alias("id")).agg(label), "labels")
-    while True:
-        near = both.join(labels, both["dst"] == labels["id"]).groupBy("src").agg(F.min("component").alias("near"))
-        offered = labels.join(near, F.col("id") == F.col("src")).select("id", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        further = labels.select(F.col("id").alias("via"), "component")
-        labels = stored(offered.join(further, "via").select("id", "component", (F.col("component") != F.col("old")).alias("moved")), "labels")
-        if labels.where("moved").isEmpty():
-            return labels.select("id", "component")
-        labels = labels.select("id", "component")
+    names, links = None, stored(links.where("src != dst").select("src", "dst").distinct(), "links")
+    while names is None or not links.isEmpty():
+        both = links.union(links.select("dst", "src"))
+        smallest = stored(both.groupBy(F.col("src").alias("id")).agg(F.least("id", F.min("dst")).alias("name")), "names")
+        source, target = smallest.toDF("src", "a"), smallest.toDF("dst", "b")
+        renamed = links.join(source, "src").join(target, "dst").where("a != b")
+        links = stored(renamed.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "links")
+        if names is None:
+            names = smallest.toDF("id", "component")
+        else:
+            step = smallest.toDF("component", "name")
+            names = stored(names.join(step, "component", "left").select("id", F.coalesce("name", "component").alias("component")), "names")
+    return names

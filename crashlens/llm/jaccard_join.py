@@ -5,14 +5,15 @@ sets are put in one order with rare shingles first. Longer prefixes must share m
 k - 1 shingles longer shares at least k. Each document picks k by the estimated cost of its
 candidates, so texts with many half-alike neighbours demand more evidence before any pair is compared in full.
 
-Documents with equal sets are treated as one node throughout. Every node is first compared with a few
-leaders among those it shares prefix shingles with, which joins large groups of near copies in a number
-of comparisons that grows with the group, not with its square. Only pairs that are still in different
+Documents with equal sets are treated as one node throughout. Every node is first compared with the
+likely originals among those it shares prefix shingles with, which joins large groups of near copies in a
+number of comparisons that grows with the group, not with its square. Only pairs that are still in different
 groups are then enumerated. All links are verified on the complete sets, so no group is missed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,12 +28,12 @@ from crashlens.llm.words import SPACED, distinct, mix, shingles, split_words, te
 #: Shingle counts are kept in so many hashed counters. They only decide the order of shingles,
 #: which affects speed and not results.
 COUNTERS = 1 << 18
-#: Most shared prefix shingles that a document may demand.
-MOST_MATCHES = 8
+#: Shared prefix shingles that a document demands, unless it is shorter: at least and at most.
+LEAST_MATCHES, MOST_MATCHES = 8, 16
+#: Ratio between neighbouring size classes.
+SIZE_STEP = 1.05
 #: Cost of comparing two sets in full, in shared prefix shingles read.
 COMPARISON_COST = 20.0
-#: Each node is compared with up to so many leaders.
-LEADERS = 4
 #: Bits of the filter by which nodes with candidates are found again.
 FILTER_BITS = 1 << 22
 
@@ -84,11 +85,11 @@ def choose_matches(counts: np.ndarray, least: int, n: int) -> int:
 
     ``counts`` belongs to the shingles in order, ``least`` is the overlap that similar sets have.
     """
-    most = min(MOST_MATCHES, least)
+    fewest, most = min(LEAST_MATCHES, least), min(MOST_MATCHES, least)
     # Even a rare shingle is taken to stand in one more text.
-    read = np.cumsum(1 + counts[: n - least + most])[n - least :]
-    demand = np.arange(1, most + 1)
-    return int(np.argmin(read * (1 + COMPARISON_COST / demand))) + 1
+    read = np.cumsum(1 + counts[: n - least + most])[n - least + fewest - 1 :]
+    demand = np.arange(fewest, most + 1)
+    return int(demand[np.argmin(read * (1 + COMPARISON_COST / demand))])
 
 
 def prefixes(rows: DataFrame, size: int, percent: int, seen: np.ndarray) -> DataFrame:
@@ -161,15 +162,22 @@ def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> Data
 
 def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, component) for nodes that are linked with another one."""
-    # XOR with another constant gives the nodes another order, and with it another leader.
-    salts = F.element_at(F.array(*(F.lit(0x5DEECE66D1234567 * k % 2**63) for k in range(1, LEADERS + 1))), F.pmod("shingle", F.lit(LEADERS)).cast("int") + 1)
-    leaders = postings.groupBy("shingle").agg(F.min(F.col("node").bitwiseXOR(salts)).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    leading = leaders.select("shingle", F.col("first").bitwiseXOR(salts).alias("leader"))
-    shared = stored(postings.join(leading, "shingle"), "shared-shingles")
+    used = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = stored(postings.join(used.select("shingle"), "shingle"), "shared-shingles")
+
+    # The original of a group of near copies has no edits of its own, so all of its prefix is shared.
+    # It leads wherever it occurs; between equals a hash decides.
+    rank = F.col("n") - F.ceil(F.col("n") * percent / 100) + F.first("matches") - F.count("*")
+    ranks = shared.groupBy("node", "n").agg(F.least(rank, F.lit(0x7FFF)).alias("own")).select(
+        "node", (F.shiftleft("own", 48) + F.shiftrightunsigned("node", 16)).alias("rank")
+    )
+    ranked = stored(shared.join(ranks, "node"), "ranked-shingles")
+    first = ranked.groupBy("shingle").agg(F.min("rank").alias("rank"))
+    leads = ranked.join(first, ["shingle", "rank"]).select("shingle", F.col("node").alias("leader"), F.col("matches").alias("demand"))
 
     # Counted for one leader at a time, so too low at worst; the second step is exact.
-    leads = shared.where("node = leader").select("shingle", F.col("matches").alias("demand"))
-    near = verified(matched(shared.where("node != leader").join(leads, "shingle"), "node", "leader", F.least("matches", "demand")), rows, size, percent)
+    led = ranked.join(leads, "shingle").where("node != leader")
+    near = verified(matched(led, "node", "leader", F.least("matches", "demand")), rows, size, percent)
     first = linked_groups(near)
 
     # Shingles that still meet in several groups: compare across groups only.
@@ -178,17 +186,55 @@ def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int
     )
     largest = (
         groups.groupBy("shingle", "component").agg(F.count("*").alias("members"))
-        .groupBy("shingle").agg(F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("groups"))
-        .where("groups > 1").select("shingle", F.col("most.component").alias("largest"))
+        .groupBy("shingle").agg(F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("groups"), F.sum("members").alias("uses"))
+        .where("groups > 1").select("shingle", "uses", F.col("most.component").alias("largest"))
     )
-    open_ones = stored(groups.join(largest, "shingle"), "open-shingles")
-    a, b = open_ones.where("component != largest").alias("a"), open_ones.alias("b")
+    entry = F.struct("uses", "shingle", "largest")
+    lists = groups.join(largest, "shingle").groupBy("node", "n", "matches", "component")
+    lists = stored(lists.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries")), "open-shingles")
+    more = verified(pairs_across(lists, percent), rows, size, percent)
+    return linked_groups(first.toDF("src", "dst").union(more))
+
+
+def overlap_due(n: Column, other: Column, rest: Column, other_rest: Column, percent: int) -> Column:
+    """Prefix shingles that similar sets of n and ``other`` shingles share at least.
+
+    The rests are what lies beyond the prefixes, apart from what similarity lets differ: no more
+    than the larger rest of the common shingles can hide there.
+    """
+    return F.ceil(percent * (n + other) / (100 + percent)) - F.greatest(rest, other_rest)
+
+
+def pairs_across(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different groups that share enough prefix shingles.
+
+    ``lists`` has a row for each node with its open shingles, those in most use first. Where a pair must share
+    k shingles, it still shares one after each side has dropped its k - 1 most used ones. k is largest for
+    sets of equal size, so nodes are matched by size class, each with its own cut.
+    """
+    n = F.col("n")
+    rest = F.ceil(n * percent / 100) - F.col("matches")
+    size_class = F.floor(F.log(n) / math.log(SIZE_STEP))
+    reach = math.ceil(math.log(100 / percent) / math.log(SIZE_STEP))
+    classed = lists.select("*", rest.alias("rest"), size_class.alias("class"), F.explode(F.sequence(size_class - reach, size_class + reach)).alias("partner"))
+    smallest = F.greatest(F.floor(F.pow(F.lit(SIZE_STEP), F.col("partner")) - 1e-6), F.ceil(n * percent / 100))
+    largest_rest = F.greatest(F.ceil((F.pow(F.lit(SIZE_STEP), F.col("partner") + 1) + 1) * percent / 100) - LEAST_MATCHES, F.lit(0))
+    due = F.greatest(overlap_due(n, smallest, F.col("rest"), largest_rest, percent), F.lit(1))
+    left = F.when(F.size("entries") >= due, F.slice("entries", due.cast("int"), F.size("entries"))).otherwise(F.array())
+    keyed = classed.select("node", "n", "component", "class", "partner", F.explode(left).alias("entry"))
+    keyed = stored(keyed.select("node", "n", "component", "class", "partner", "entry.shingle", "entry.largest"), "open-keys")
+
+    a, b = keyed.where("component != largest").alias("a"), keyed.alias("b")
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") == F.col("b.partner")) & (F.col("a.partner") == F.col("b.class"))
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
     sized = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & once & sized)
-    pairs = matched(met, "a.node", "b.node", F.least("a.matches", "b.matches"))
-    links = near.union(verified(pairs, rows, size, percent))
-    return linked_groups(links)
+    met = a.join(b, same & (F.col("a.component") != F.col("b.component")) & once & sized)
+    pairs = met.select(F.least("a.node", "b.node").alias("src"), F.greatest("a.node", "b.node").alias("dst")).distinct()
+
+    sides = lists.select("node", "n", rest.alias("rest"), F.col("entries.shingle").alias("own"))
+    both = pairs.join(sides.toDF("src", "n", "rest", "own"), "src").join(sides.toDF("dst", "other", "other_rest", "others"), "dst")
+    enough = F.size(F.array_intersect("own", "others")) >= overlap_due(n, F.col("other"), F.col("rest"), F.col("other_rest"), percent)
+    return both.where(enough).select("src", "dst")
 
 
 def nodes_of(links: DataFrame) -> DataFrame:
