@@ -91,8 +91,8 @@ def resample(
     even = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = rows.mapInArrow(weigh, f"key {kind}, log_weight double").withColumn("score", F.col("log_weight") - F.log(-F.log(even)))
     scores = stored(weighed, "importance-weights")
-    cut = scores.agg(F.percentile_approx("score", 1.0 - share, RANK_ACCURACY)).first()[0]
-    return scores.select(F.col("key").alias(key), "log_weight", "score", (F.col("score") >= F.lit(cut)).alias("kept"))
+    cut = scores.agg(F.percentile_approx(-F.col("score"), share, RANK_ACCURACY)).first()[0]
+    return scores.select(F.col("key").alias(key), "log_weight", "score", (-F.col("score") <= F.lit(cut)).alias("kept"))
 
 
 def choose_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def count_tokens(
     ``tokenizer_path``, without added begin and end tokens. A NULL text counts
     as an empty one: 0 bytes, 0 tokens. Repeated rows stay, keys may be NULL or
     repeat with other texts, further columns are ignored, and an empty table
-    gives no rows. ``cache_path`` is a Parquet folder, made on first use.
+    gives no rows. Only a row repeated with key and text is encoded again. ``cache_path`` is a Parquet folder, made on first use.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as file:
