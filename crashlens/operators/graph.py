@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.skew import DEFAULT_ROWS_PER_TASK, skew_join
+from crashlens.operators.skew import skew_join
 from crashlens.session import shared_dir
 
 
@@ -42,7 +42,7 @@ def connected_components(
     nodes: DataFrame,
     edges: DataFrame,
     max_rounds: int = 64,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """(id, component) for every node: the smallest id in its component.
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.session import scratch_path
+
 
 def by_count_then_label(measure: str, *labels: str) -> list[Column]:
     """Measure descending (NULL last), then each label ascending (NULL last)."""
@@ -42,27 +44,21 @@ def ranked(
 
     Rows are range-partitioned on ``order`` into ``partitions`` ranges
     (default: ``spark.sql.shuffle.partitions``), sorted and numbered within
-    each range, and shifted by the number of rows in all earlier ranges,
-    taken from a table with one row per range. No task ever holds more than
-    its range. ``order`` must be a total order (end with a unique label) for
-    ranks to be deterministic; an explicit partition count keeps AQE from
-    re-cutting the ranges between the two uses of the same exchange.
+    each range, and written once to the shared folder. Ranks are those numbers
+    plus the number of rows in all earlier ranges, both taken from that copy,
+    so they agree whatever other columns the rows have. No task ever holds
+    more than its range. ``order`` must be a total order (end with a unique
+    label) for ranks to be deterministic.
     """
     spark = frame.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must read one shared exchange; without reuse,
-        # rank in one ordered pass instead.
-        return _with_rank(frame, order, rank)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = (
-        frame.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    ranges = frame.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
     # The id's low 33 bits count rows within the partition, in sorted order.
     position = F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("bigint"), 33)
-    numbered = ranges.withColumn("_local", position + 1)
-    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    path = scratch_path(spark, "ranked")
+    ranges.withColumn("_local", position + 1).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return numbered.join(F.broadcast(offsets), "_range").select(

@@ -1,13 +1,12 @@
 """Equi-joins that stay balanced when one key holds a large share of rows.
 
 The feed files unmatched records under one catch-all crash id, so a plain
-hash join sends all of that crash's rows to one task. ``skew_join`` finds the
-heaviest keys of the large side with one aggregate, spreads each of their
-rows over ``ceil(rows / rows_per_task)`` salt buckets by a hash of the row
-(deterministic, so a retried task rebuilds exactly the same buckets), and
-copies the small side's rows of those keys into every bucket. Other keys
-keep salt 0 and join as usual; AQE's skew handling still covers any key
-beyond the ``max_heavy_keys`` salted ones, so no row is ever dropped.
+hash join sends all of that crash's rows to one task. ``skew_join`` splits
+every key that has more rows than an even share of the shuffle partitions:
+its rows are spread over as many salt buckets as it has shares, and the small
+side's rows of those keys are copied into every bucket. Fewer keys than there
+are partitions can have more than an even share, so the list of heavy keys is
+always small enough to broadcast, whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -15,37 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_HEAVY_KEYS = 1024
 
-
-def heavy_keys(
-    frame: DataFrame,
-    key: str,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_heavy_keys: int = DEFAULT_MAX_HEAVY_KEYS,
-) -> DataFrame:
+def heavy_keys(frame: DataFrame, key: str, rows_per_task: int | None = None) -> DataFrame:
     """Keys with more than ``rows_per_task`` rows and their salt-bucket count.
 
-    At most ``max_heavy_keys`` rows, the heaviest first, so the table can be
-    broadcast with a size bound that does not grow with the data.
+    By default that is an even share: all rows over ``spark.sql.shuffle.partitions``.
     """
     counts = frame.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") > rows_per_task)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_heavy_keys)
-        .select(key, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_buckets"))
-    )
+    if rows_per_task is None:
+        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = frame.agg(F.ceil(F.count(F.lit(1)) / F.lit(partitions))).scalar()
+    else:
+        share = F.lit(rows_per_task)
+    heavy = counts.withColumn("_share", share).where(F.col("_rows") > F.col("_share"))
+    return heavy.select(key, F.ceil(F.col("_rows") / F.col("_share")).cast("int").alias("_buckets"))
+
+
+def salted(frame: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
+    """``frame`` with a ``_salt`` column that spreads the rows of heavy keys.
+
+    A salt follows from the row and its number among equal rows alone, so a
+    retried task rebuilds the same buckets and equal rows are spread as well.
+    """
+    light = frame.join(heavy, key, "left_anti").withColumn("_salt", F.lit(0))
+    repeated = frame.join(heavy, key).groupBy(*frame.columns, "_buckets").agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    salt = F.pmod(F.xxhash64(*frame.columns, "_copy"), F.col("_buckets")).cast("int")
+    return light.unionByName(numbered.select(*frame.columns, salt.alias("_salt")))
 
 
 def skew_join(
-    large: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_heavy_keys: int = DEFAULT_MAX_HEAVY_KEYS,
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
     """``large.join(small, key, how)`` with the heaviest keys of ``large`` salted.
 
@@ -54,25 +53,7 @@ def skew_join(
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    heavy = F.broadcast(heavy_keys(large, key, rows_per_task, max_heavy_keys))
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    salted_large = (
-        large.join(heavy, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_buckets").isNull(), F.lit(0)).otherwise(
-                F.pmod(row_hash, F.col("_buckets")).cast("int")
-            ),
-        )
-        .drop("_buckets")
-    )
-    copied_small = (
-        small.join(heavy, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)),
-        )
-        .drop("_buckets")
-    )
-    joined = salted_large.join(copied_small, [key, "_salt"], how)
-    return joined.drop("_salt")
+    heavy = F.broadcast(heavy_keys(large, key, rows_per_task))
+    last = F.coalesce(F.col("_buckets"), F.lit(1)) - 1
+    copied = small.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), last))).drop("_buckets")
+    return salted(large, key, heavy).join(copied, [key, "_salt"], how).drop("_salt")

@@ -152,6 +152,22 @@ def _style_ethnicity_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+@reads("primary_person", "units")
+def known_style_ethnicity_pairs(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Person-unit pairs per body style and ethnicity, without unknown or
+    unreported values of either."""
+    return _style_ethnicity_pairs(persons, units).select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID", "pair_count")
+
+
+KNOWN_STYLE_ETHNICITY_PAIRS_SQL = """
+SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, count(*) AS pair_count
+FROM primary_person p JOIN units u ON p.CRASH_ID = u.CRASH_ID
+WHERE u.VEH_BODY_STYL_ID NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'OTHER  (EXPLAIN IN NARRATIVE)')
+  AND p.PRSN_ETHNICITY_ID NOT IN ('NA', 'UNKNOWN')
+GROUP BY 1, 2
+"""
+
+
 @reads("primary_person", "units")
 def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Per body style, the ethnicity with most person-unit pairs in its crashes."""
@@ -160,16 +176,10 @@ def top_ethnicity_by_body_style(persons: DataFrame, units: DataFrame) -> DataFra
     return best.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
 
 
-TOP_ETHNICITY_BY_BODY_STYLE_SQL = """
-WITH pairs AS (
-  SELECT u.VEH_BODY_STYL_ID, p.PRSN_ETHNICITY_ID, count(*) AS n
-  FROM primary_person p JOIN units u ON p.CRASH_ID = u.CRASH_ID
-  WHERE u.VEH_BODY_STYL_ID NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'OTHER  (EXPLAIN IN NARRATIVE)')
-    AND p.PRSN_ETHNICITY_ID NOT IN ('NA', 'UNKNOWN')
-  GROUP BY 1, 2)
+TOP_ETHNICITY_BY_BODY_STYLE_SQL = f"""
 SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID FROM (
-  SELECT *, row_number() OVER (PARTITION BY VEH_BODY_STYL_ID ORDER BY n DESC, PRSN_ETHNICITY_ID) AS rn
-  FROM pairs) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY VEH_BODY_STYL_ID ORDER BY pair_count DESC, PRSN_ETHNICITY_ID) AS rn
+  FROM ({KNOWN_STYLE_ETHNICITY_PAIRS_SQL})) WHERE rn = 1
 """
 
 # ---------------------------------------------------------------- analysis 6
@@ -256,9 +266,8 @@ def insured_severe_damage_count(damages: DataFrame, units: DataFrame) -> DataFra
 @reads("damages", "units")
 def insured_severe_damage_evidence(damages: DataFrame, units: DataFrame) -> DataFrame:
     """The damage, insurance and property values behind each analysis-7 row."""
-    return insured_severe_damage.plan(damages, units).select(
-        "CRASH_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "FIN_RESP_TYPE_ID", "DAMAGED_PROPERTY"
-    )
+    evidence = ["CRASH_ID", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID", "FIN_RESP_TYPE_ID"]
+    return insured_severe_damage.plan(damages, units.select(*evidence)).select(*evidence, "DAMAGED_PROPERTY")
 
 
 _A7_WHERE = """

@@ -2,8 +2,8 @@
 
 A crash can be reported several times; the current report is the latest
 (see :func:`crashlens.operators.dedup.current_reports`). Views that need
-both the report and child-table counts build them in one aggregate over a
-narrow union, so each crash is shuffled once, whatever its fan-out.
+both the report and child-table counts join the two per crash, after the
+child rows have been counted.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import labels as L
 from crashlens.operators.counting import count_if, rows
-from crashlens.operators.dedup import CRASH_REPORT_ORDER, current_reports
+from crashlens.operators.dedup import current_reports
 from crashlens.sources.tables import reads
 
 
@@ -44,49 +44,28 @@ SELECT {CRASH_COLUMNS_UTC_SQL} FROM (
 
 
 def _summary(crashes, units, persons, charges, damages) -> DataFrame:
-    """Report fields and child counts per crash, from one shuffle."""
-    other = [c for c in crashes.columns if c != "CRASH_ID" and c not in CRASH_REPORT_ORDER]
-    report = F.struct(*[F.col(c) for c in [*CRASH_REPORT_ORDER, *other]])
-    none_int = F.lit(None).cast("int")
-
-    def narrow(frame: DataFrame, kind: str, rep: Column, injuries: Column, deaths: Column):
-        return frame.select(
-            "CRASH_ID",
-            F.lit(kind).alias("_kind"),
-            rep.alias("_report"),
-            injuries.alias("_inj"),
-            deaths.alias("_dead"),
-        )
+    """Report fields and child counts per crash; 0 where a crash has no child rows.
+
+    The child tables are counted together in one hash aggregate over a narrow
+    union, and only its one row per crash meets the current reports.
+    """
+    none = F.lit(None).cast("int")
+
+    def narrow(frame: DataFrame, kind: str, injuries: Column = none, deaths: Column = none) -> DataFrame:
+        return frame.select("CRASH_ID", F.lit(kind).alias("_kind"), injuries.alias("_inj"), deaths.alias("_dead"))
 
-    none_report = F.lit(None).cast(crashes.select(report.alias("r")).schema["r"].dataType)
     stacked = (
-        narrow(crashes, "crash", report, none_int, none_int)
-        .unionByName(narrow(units, "unit", none_report, F.col("TOT_INJRY_CNT"), F.col("DEATH_CNT")))
-        .unionByName(narrow(persons.select("CRASH_ID"), "person", none_report, none_int, none_int))
-        .unionByName(narrow(charges.select("CRASH_ID"), "charge", none_report, none_int, none_int))
-        .unionByName(narrow(damages.select("CRASH_ID"), "damage", none_report, none_int, none_int))
-    )
-    kind = F.col("_kind")
-    agg = stacked.groupBy("CRASH_ID").agg(
-        F.max("_report").alias("_report"),
-        count_if(kind == "unit").alias("unit_rows"),
-        count_if(kind == "person").alias("person_rows"),
-        count_if(kind == "charge").alias("charge_rows"),
-        count_if(kind == "damage").alias("damage_rows"),
-        F.coalesce(F.sum("_inj"), F.lit(0)).cast("bigint").alias("injuries"),
-        F.coalesce(F.sum("_dead"), F.lit(0)).cast("bigint").alias("deaths"),
+        narrow(units, "unit", F.col("TOT_INJRY_CNT"), F.col("DEATH_CNT"))
+        .unionByName(narrow(persons, "person"))
+        .unionByName(narrow(charges, "charge"))
+        .unionByName(narrow(damages, "damage"))
     )
-    return agg.where(F.col("_report").isNotNull()).select(
-        "CRASH_ID",
-        F.col("_report.CRASH_TS").alias("CRASH_TS"),
-        F.col("_report.CRASH_SEV_ID").alias("CRASH_SEV_ID"),
-        F.col("_report.CNTY_NAME").alias("CNTY_NAME"),
-        "unit_rows",
-        "person_rows",
-        "charge_rows",
-        "damage_rows",
-        "injuries",
-        "deaths",
+    counts = [count_if(F.col("_kind") == kind).alias(f"{kind}_rows") for kind in ("unit", "person", "charge", "damage")]
+    children = stacked.groupBy("CRASH_ID").agg(*counts, F.sum("_inj").alias("injuries"), F.sum("_dead").alias("deaths"))
+    measures = [c for c in children.columns if c != "CRASH_ID"]
+    current = current_reports(crashes).select("CRASH_ID", "CRASH_TS", "CRASH_SEV_ID", "CNTY_NAME")
+    return current.join(children, "CRASH_ID", "left").select(
+        *current.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in measures]
     )
 
 
@@ -147,12 +126,14 @@ def county_severity_rollup(crashes: DataFrame) -> DataFrame:
     grouped = current.rollup("CNTY_NAME", "CRASH_SEV_ID").agg(
         rows().alias("crash_count"), F.grouping_id().alias("_gid")
     )
-    level = (
-        F.when(F.col("_gid") == 0, "county_severity")
-        .when(F.col("_gid") == 1, "county")
-        .otherwise("all")
+    level = F.when(F.col("_gid") == 0, "county_severity").otherwise("county")
+    finer = grouped.where(F.col("_gid") < 3).select(level.alias("level"), "CNTY_NAME", "CRASH_SEV_ID", "crash_count")
+    # A rollup of no rows has no total; a global aggregate always has one.
+    none = F.lit(None).cast("string")
+    total = current.agg(rows().alias("crash_count"))
+    return finer.unionByName(
+        total.select(F.lit("all").alias("level"), none.alias("CNTY_NAME"), none.alias("CRASH_SEV_ID"), "crash_count")
     )
-    return grouped.select(level.alias("level"), "CNTY_NAME", "CRASH_SEV_ID", "crash_count")
 
 
 COUNTY_SEVERITY_ROLLUP_SQL = f"""

@@ -55,10 +55,12 @@ WHERE table_name IN ('crashes', 'units', 'primary_person', 'charges', 'damages',
 
 
 def _long_values(frame: DataFrame, table: str) -> DataFrame:
-    """(table_name, column_name, v): every value of every column as text."""
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in frame.columns]
-    )
+    """(table_name, column_name, v): every value of every column as text.
+
+    Timestamps are written as microseconds: local times repeat when clocks go back.
+    """
+    exact = {c: F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in frame.dtypes}
+    cells = F.array(*[F.struct(F.lit(c).alias("c"), v.cast("string").alias("v")) for c, v in exact.items()])
     return frame.select(F.explode(cells).alias("cv")).select(
         F.lit(table).alias("table_name"), F.col("cv.c").alias("column_name"), F.col("cv.v").alias("v")
     )
@@ -215,7 +217,7 @@ def unit_rules() -> list[tuple[str, Column]]:
 def person_rules() -> list[tuple[str, Column]]:
     return [
         ("bad_age", (F.col("PRSN_AGE") < 1) | (F.col("PRSN_AGE") > 110)),
-        ("bad_zip", ~F.col("DRVR_ZIP").rlike(r"^[0-9]{5}(-[0-9]{4})?$")),
+        ("bad_zip", ~F.col("DRVR_ZIP").rlike(r"^[0-9]{5}(-[0-9]{4})?\z")),
         ("unknown_gender", ~F.col("PRSN_GNDR_ID").isin("MALE", "FEMALE", "UNKNOWN", "NA")),
     ]
 

@@ -6,12 +6,13 @@ Output layout below ``out``::
     report/attempt-<id>/...       the answer report, written last
 
 An attempt is complete when Spark's committer has published its
-``_SUCCESS`` marker. A run keeps every table that already has a complete
-attempt and writes a fresh attempt for every other one, so a job stopped at
-any point and started again with the same inputs and ``out`` ends with
-exactly one complete copy of each table: nothing missing, partial, doubled
-or mixed from two runs. Incomplete attempts are never read and never
-deleted by the job (only an operator removes what a stopped run left).
+``_SUCCESS`` marker, and its name holds a digest of the input files' paths,
+sizes and times. A run keeps every table whose latest complete attempt was
+made from the same files and writes a fresh attempt for every other one. So a
+job stopped at any point and started again resumes, and one started again
+after its input has changed replaces the old results. Readers take the latest
+complete attempt; earlier and incomplete ones are never read and never
+deleted by the job.
 
 The answers are derived from the stored tables as read back, not by
 running the analyses again.
@@ -29,8 +30,7 @@ from pyspark.sql import functions as F
 from crashlens.operators.counting import rows
 from crashlens.operators.ranking import ranked
 from crashlens.plans import analyses as A
-from crashlens.sources import sinks
-from crashlens.sources.sinks import complete_attempt, write_attempt
+from crashlens.sources.sinks import complete_attempt, input_version, latest_attempt, write_current
 from crashlens.sources.tables import CrashTables
 
 REPORT_INPUTS = ("primary_person", "units", "charges", "damages")
@@ -48,8 +48,8 @@ STORED_TABLES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 }
 
 def stored_table(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """Read the complete copy of stored table ``name`` (or of ``report``)."""
-    path = complete_attempt(spark, f"{out.rstrip('/')}/{name}")
+    """Read the latest complete copy of stored table ``name`` (or of ``report``)."""
+    path = latest_attempt(spark, f"{out.rstrip('/')}/{name}")
     if path is None:
         raise FileNotFoundError(f"no complete copy of {name} below {out}")
     return spark.read.parquet(path)
@@ -140,14 +140,14 @@ def run_report(
     """
     out = out.rstrip("/")
     inputs = {name: tables[name] for name in REPORT_INPUTS}
+    versions = {name: input_version(frame) for name, frame in inputs.items()}
     if cache_inputs:
         inputs = {name: frame.persist(StorageLevel.MEMORY_AND_DISK) for name, frame in inputs.items()}
 
     def store(name: str) -> str:
         plan, reads = STORED_TABLES[name]
-        folder = f"{out}/{name}"
-        if complete_attempt(spark, folder) is None:
-            write_attempt(plan(*(inputs[r] for r in reads)), folder)
+        version = "-".join(versions[r] for r in reads)
+        write_current(spark, lambda: plan(*(inputs[r] for r in reads)), f"{out}/{name}", version)
         return name
 
     try:
@@ -166,10 +166,10 @@ def run_report(
         if cache_inputs:
             for frame in inputs.values():
                 frame.unpersist()
-    report_folder = f"{out}/report"
-    if complete_attempt(spark, report_folder) is None:
-        report = answers(lambda name: stored_table(spark, out, name))
-        write_attempt(report, report_folder, single_file=True)
+    version = "-".join(versions[r] for r in REPORT_INPUTS)
+    write_current(
+        spark, lambda: answers(lambda name: stored_table(spark, out, name)), f"{out}/report", version, single_file=True
+    )
     return stored_table(spark, out, "report")
 
 

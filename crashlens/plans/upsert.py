@@ -12,6 +12,10 @@ the newest compaction plus the later deltas and applies the same
 latest-wins aggregate. That aggregate is associative, commutative and
 idempotent, so the result is the same for any split of the reports into
 batches, in any order, and re-applying a batch changes nothing.
+
+Batches are numbered by writer. A named writer, such as a stream, keeps its
+own deltas and compactions below ``target/writers/<name>``, so equal batch
+numbers of two writers are never taken for the same batch.
 """
 
 from __future__ import annotations
@@ -19,30 +23,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.dedup import current_reports
+from crashlens.sources import sinks
 from crashlens.sources.batches import batch_id_of, committed_paths, folded, publish_and_compact
 from crashlens.sources.tables import ddl
 
 
-def current_crash_table(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
-    """The current crash table, optionally as of batch ``upto``."""
-    return folded(spark, target, ddl("crashes"), current_reports, upto)
+def writer_folder(target: str, writer: str | None) -> str:
+    target = target.rstrip("/")
+    return f"{target}/writers/{writer}" if writer else target
+
+
+def current_crash_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current crash table, from the batches of all writers."""
+    reports = folded(spark, target, ddl("crashes"), lambda rows: rows)
+    for writer in sinks.list_children(spark, writer_folder(target, None) + "/writers"):
+        reports = reports.unionByName(folded(spark, writer_folder(target, writer), ddl("crashes"), lambda rows: rows))
+    return current_reports(reports)
 
 
 def merge_delta(
-    spark: SparkSession, target: str, batch: DataFrame, batch_id: int, compact_every: int = 10
+    spark: SparkSession, target: str, batch: DataFrame, batch_id: int, compact_every: int = 10, writer: str | None = None
 ) -> None:
-    """Merge ``batch`` as batch number ``batch_id`` (idempotent per number)."""
-    publish_and_compact(current_reports(batch), target, batch_id, ddl("crashes"), current_reports, compact_every)
+    """Merge ``batch`` as number ``batch_id`` of ``writer`` (idempotent per writer and number)."""
+    publish_and_compact(current_reports(batch), writer_folder(target, writer), batch_id, ddl("crashes"), current_reports, compact_every)
 
 
 def merge_report_batch(
-    spark: SparkSession, target: str, batch: DataFrame, compact_every: int = 10
+    spark: SparkSession, target: str, batch: DataFrame, compact_every: int = 10, writer: str | None = None
 ) -> int:
     """Merge a batch of crash reports into the table at ``target``.
 
-    The batch gets the next free batch number, which is returned.
+    The batch gets the writer's next free batch number, which is returned.
+    Jobs that may merge at the same time need different ``writer`` names.
     """
-    done = committed_paths(spark, f"{target.rstrip('/')}/deltas")
+    done = committed_paths(spark, f"{writer_folder(target, writer)}/deltas")
     batch_id = batch_id_of(done[-1]) + 1 if done else 0
-    merge_delta(spark, target, batch, batch_id, compact_every)
+    merge_delta(spark, target, batch, batch_id, compact_every, writer)
     return batch_id

@@ -10,8 +10,12 @@ through Hadoop's FileSystem, so they may live on any cluster file system.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -89,6 +93,46 @@ def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def latest_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The complete ``attempt-*`` folder finished last, or None."""
+    finished = []
+    for name in list_children(spark, folder):
+        fs, marker = _fs_path(spark, f"{folder}/{name}/{SUCCESS_MARKER}")
+        if name.startswith("attempt-") and fs.exists(marker):
+            finished.append((fs.getFileStatus(marker).getModificationTime(), name))
+    return f"{folder}/{max(finished)[1]}" if finished else None
+
+
+def input_version(*frames: DataFrame) -> str:
+    """A digest of the files behind ``frames``: their paths, sizes and times.
+
+    Spark lists the files and adds up their hashes; contents aren't read. Frames
+    that come from no files count as unchanged.
+    """
+    files = sorted({unquote(file) for frame in frames for file in frame.inputFiles()})
+    if not files:
+        return "0"
+    listed = frames[0].sparkSession.read.format("binaryFile").option("recursiveFileLookup", "true").load(files)
+    code = F.xxhash64("path", "length", "modificationTime")
+    found = listed.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(code).alias("code")).first()
+    return f"{found.n:x}x{found.code % 2**64:x}"
+
+
+def write_current(
+    spark: SparkSession, build: Callable[[], DataFrame], folder: str, version: str, single_file: bool = False
+) -> str:
+    """The table made from ``version`` of its inputs below ``folder``, written unless it is the latest one.
+
+    A changed input gives a new attempt that replaces the earlier one for readers of
+    :func:`latest_attempt`; nothing is deleted. ``build`` is called only if there is something to write.
+    """
+    folder = folder.rstrip("/")
+    latest = latest_attempt(spark, folder)
+    if latest is not None and latest.rsplit("/", 1)[1].startswith(f"attempt-{version}-"):
+        return latest
+    return write_table(build(), f"{folder}/attempt-{version}-{uuid.uuid4().hex}", single_file=single_file)
+
+
 def write_attempt(
     frame: DataFrame,
     folder: str,

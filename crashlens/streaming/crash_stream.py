@@ -56,15 +56,18 @@ def start_crash_upsert(
 ) -> StreamingQuery:
     """Merge streaming crash reports into the current crash table at ``target``.
 
-    Each micro-batch is merged under its own batch id with
+    Each micro-batch is merged under the query's id and its own batch id with
     :func:`crashlens.plans.upsert.merge_delta`, so a micro-batch replayed
-    after a stop is published once, and the latest-wins merge makes any
+    after a stop is published once, a query with a new checkpoint never
+    collides with an earlier one, and the latest-wins merge makes any
     batch order give the same table. Read it with
     :func:`crashlens.plans.upsert.current_crash_table`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_delta(spark, target, batch, batch_id, compact_every)
+        # Spark keeps this id in the checkpoint, so it outlives restarts.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_delta(spark, target, batch, batch_id, compact_every, writer=query)
 
     stream = read_stream(spark, source, "crashes", files_per_batch)
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)

@@ -16,6 +16,7 @@ CASES = [
     (A.female_top_state, A.FEMALE_TOP_STATE_SQL),
     (A.make_casualties_top15, A.MAKE_CASUALTIES_TOP15_SQL),
     (A.make_casualties_5_to_15, A.MAKE_CASUALTIES_5_TO_15_SQL),
+    (A.known_style_ethnicity_pairs, A.KNOWN_STYLE_ETHNICITY_PAIRS_SQL),
     (A.top_ethnicity_by_body_style, A.TOP_ETHNICITY_BY_BODY_STYLE_SQL),
     (A.alcohol_top_zips, A.ALCOHOL_TOP_ZIPS_SQL),
     (A.insured_severe_damage, A.INSURED_SEVERE_DAMAGE_SQL),
@@ -35,3 +36,10 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+def test_known_style_ethnicity_pairs_on_hand_made_rows(spark):
+    persons = spark.createDataFrame([(1, "WHITE"), (1, "WHITE"), (1, "UNKNOWN"), (2, "BLACK"), (3, None)], "CRASH_ID bigint, PRSN_ETHNICITY_ID string")
+    units = spark.createDataFrame([(1, "VAN"), (1, "NA"), (2, "VAN"), (2, "VAN"), (3, "VAN")], "CRASH_ID bigint, VEH_BODY_STYL_ID string")
+    got = sorted(tuple(r) for r in A.known_style_ethnicity_pairs.plan(persons, units).collect())
+    assert got == [("VAN", "BLACK", 2), ("VAN", "WHITE", 2)]

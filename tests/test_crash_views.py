@@ -82,3 +82,8 @@ def test_components_with_salted_hub(spark):
     assert all(got[i] == 0 for i in range(0, 51))
     assert all(got[i] == 100 for i in range(100, 111))
     assert got[500] == 500
+
+
+def test_rollup_of_no_crashes_has_a_total(spark, sf0001):
+    none = spark.read.parquet(f"{sf0001}/crashes.parquet").limit(0)
+    assert [tuple(r) for r in V.county_severity_rollup.plan(none).collect()] == [("all", None, None, 0)]

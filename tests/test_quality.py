@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from crashlens.plans import quality as Q
 from tests.oracle import assert_same, duck
 
@@ -74,3 +76,19 @@ def test_approximate_profile_is_close(spark, sf001):
     for key, row in exact.items():
         assert (rough[key].row_count, rough[key].null_count) == (row.row_count, row.null_count)
         assert abs(rough[key].distinct_count - row.distinct_count) <= max(2, 0.05 * row.distinct_count), key
+
+
+def test_zip_with_a_line_break_is_broken(spark):
+    people = spark.createDataFrame([("77001",), ("77001\n",), ("77001-1234",)], "DRVR_ZIP string")
+    rule = dict(Q.person_rules())["bad_zip"]
+    assert [r.DRVR_ZIP for r in people.where(rule).collect()] == ["77001\n"]
+
+
+def test_distinct_times_are_exact_where_clocks_go_back(spark):
+    # Six half hours around the end of daylight saving time.
+    times = spark.range(6).select(F.timestamp_micros(F.lit(1604206800000000) + F.col("id") * 1800000000).alias("CRASH_TS"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert Q.column_profile({"crashes": times}).first().distinct_count == 6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -72,3 +72,23 @@ def test_parallel_writes_store_the_same_tables(spark, sf0001, scratch):
         assert rows_of_spark(R.stored_table(spark, f"{scratch}/par", name)) == rows_of_spark(
             R.stored_table(spark, f"{scratch}/ser", name)
         )
+
+
+def test_changed_input_replaces_the_report_and_unchanged_input_keeps_it(spark, sf0001, scratch):
+    folder = f"{scratch}/persons"
+    persons = spark.read.parquet(f"{sf0001}/primary_person.parquet")
+    persons.write.parquet(folder)
+
+    def run():
+        tables = CrashTables(spark, sf0001, paths={"primary_person": folder})
+        report = R.run_report(spark, tables, f"{scratch}/out", parallelism=4)
+        count = report.where("analysis = 'male_person_count'").first().value
+        return int(count), {n: sorted(os.listdir(f"{scratch}/out/{n}")) for n in [*R.STORED_TABLES, "report"]}
+
+    first, attempts = run()
+    assert run() == (first, attempts)
+    persons.write.mode("append").parquet(folder)
+    doubled, later = run()
+    assert doubled == 2 * first
+    assert later["two_wheelers"] == attempts["two_wheelers"]
+    assert len(later["report"]) == 2

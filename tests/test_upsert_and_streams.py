@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from crashlens.operators.dedup import current_reports
@@ -105,3 +107,16 @@ def test_replayed_batch_is_published_once(spark, sf0001, scratch):
     assert len(committed_paths(spark, f"{target}/compacted")) == 1
     assert rows_of_spark(current_crash_table(spark, target)) == before
     assert_same(current_crash_table(spark, target), duck(sf0001), CRASH_LATEST_REPORTS_SQL)
+
+
+def test_batches_of_several_writers_are_all_kept(spark, sf0001, scratch):
+    crashes = spark.read.parquet(f"{sf0001}/crashes.parquet")
+    part = F.pmod(F.xxhash64(*crashes.columns), F.lit(3))
+    target = f"{scratch}/target"
+    merge_report_batch(spark, target, crashes.where(part == 0))
+    for k in (1, 2):
+        # Each delivery has a folder and a stream with a new checkpoint of its own.
+        crashes.where(part == k).write.parquet(f"{scratch}/in-{k}")
+        S.await_all(S.start_crash_upsert(spark, f"{scratch}/in-{k}", target, f"{scratch}/ck-{k}"))
+    assert len(os.listdir(f"{target}/writers")) == 2
+    assert_same(current_crash_table(spark, target), duck(sf0001), CRASH_LATEST_REPORTS_SQL)
