@@ -14,7 +14,8 @@
 
 With ``--input`` each table is ``<input>/<name>.parquet`` (or ``<name>.csv``
 for CSV); ``--table name=path`` overrides single tables. CSV extracts are
-read by header name and typed (see :mod:`crashlens.sources.csv_ingest`).
+read by header name and typed (see :mod:`crashlens.sources.csv_ingest`); rows
+with values that fail are also kept below ``<output>/quarantine``.
 The stored tables and the report are written below ``--output``; running
 the same command again after a stop resumes the run.
 """
@@ -30,6 +31,7 @@ from crashlens.plans.incremental import incremental_report_refresh
 from crashlens.plans.report import REPORT_INPUTS, run_report
 from crashlens.session import configure
 from crashlens.sources.csv_ingest import read_raw, typed_and_quarantine
+from crashlens.sources.sinks import input_version, write_current
 from crashlens.sources.tables import CrashTables
 
 
@@ -61,6 +63,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     report.add_argument("--parallel", type=int, default=4, help="stored tables written at once")
     refresh = commands.add_parser("refresh", help="bring the report up to date with newly arrived files")
     refresh.add_argument("--source", action="append", required=True, help="name=folder where that table's files land")
+    refresh.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
     refresh.add_argument("--state", required=True, help="folder holding the refresh's states and reports")
     refresh.add_argument("--show", type=int, default=100, help="report rows to print")
     args = parser.parse_args(argv)
@@ -73,7 +76,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.input_format == "parquet":
         tables = CrashTables(session, paths=paths)
     else:
-        typed = {name: typed_and_quarantine(read_raw(session, path), name)[0] for name, path in paths.items()}
+        typed = {}
+        for name, path in paths.items():
+            raw = read_raw(session, path)
+            typed[name], rejected = typed_and_quarantine(raw, name)
+            folder = f"{args.output.rstrip('/')}/quarantine/{name}"
+            write_current(session, lambda rows=rejected: rows, folder, input_version(raw))
         tables = CrashTables(session, frames=typed)
     result = run_report(
         session, tables, args.output, cache_inputs=args.input_format == "csv", parallelism=args.parallel
@@ -92,7 +100,7 @@ def _refresh(session: SparkSession, args: argparse.Namespace) -> int:
     missing = [n for n in REPORT_INPUTS if n not in sources]
     if missing:
         raise SystemExit(f"no folder for {', '.join(missing)}")
-    report = incremental_report_refresh(session, sources, args.state)
+    report = incremental_report_refresh(session, sources, args.state, args.input_format)
     if report is None:
         print("no files have arrived yet")
     else:

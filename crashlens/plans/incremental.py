@@ -38,6 +38,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans.report import REPORT_INPUTS, answers, stored_table
 from crashlens.sources import sinks
 from crashlens.sources.batches import batch_folder, folded, publish_and_compact
+from crashlens.sources.csv_ingest import read_raw, typed_and_quarantine
 from crashlens.sources.sinks import complete_attempt, write_attempt
 from crashlens.sources.tables import COLUMN_TYPES, ddl
 
@@ -377,8 +378,13 @@ def refresh_report(
     for table, paths in files.items():
         folder = f"{state}/inputs/{table}/{_set_name(current)}"
         if complete_attempt(spark, folder) is None:
-            reader = spark.read.format(file_format)
-            frame = reader.load(paths) if paths else _empty_like(spark, table)
+            if not paths:
+                frame = _empty_like(spark, table)
+            elif file_format == "csv":
+                frame, rejected = typed_and_quarantine(read_raw(spark, paths), table)
+                write_attempt(rejected, f"{state}/quarantine/{table}/{_set_name(current)}")
+            else:
+                frame = spark.read.format(file_format).load(paths)
             write_attempt(frame, folder)
     new_rows = {
         table: spark.read.schema(ddl(table)).parquet(
@@ -422,10 +428,12 @@ def _empty_like(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], ddl(table))
 
 
-def incremental_report_refresh(spark: SparkSession, sources: dict[str, str], state: str) -> DataFrame | None:
+def incremental_report_refresh(
+    spark: SparkSession, sources: dict[str, str], state: str, file_format: str = "parquet"
+) -> DataFrame | None:
     """Process every file set that has arrived, one set at a time; return the report."""
     while True:
         finished = completed_sets(spark, state, "done")
-        report = refresh_report(spark, sources, state)
+        report = refresh_report(spark, sources, state, file_format)
         if completed_sets(spark, state, "done") == finished:
             return report

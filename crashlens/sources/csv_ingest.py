@@ -11,19 +11,31 @@ columns. Unknown columns pass through as text.
 Quoted fields may hold commas, doubled quotes and line breaks, so by
 default files are parsed whole (``multiLine``) and parallelism comes from
 the number of files; extracts known to have no line breaks inside fields
-can be split across tasks instead (``multi_line=False``). Spark's CSV
-reader reads an empty field, quoted or not, as NULL.
+can be split across tasks instead (``multi_line=False``). An empty field is
+NULL, a quoted empty one an empty text; in columns of other types both are NULL.
+Records with too many or too few fields keep what fits and are quarantined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crashlens.sources.tables import COLUMN_TYPES
 
+#: Column with the text of records that have too many or too few fields.
+MALFORMED = "_malformed_record"
+#: Stands for a quoted empty field while Spark reads, which would make it NULL otherwise.
+QUOTED_EMPTY = "\x00"
+#: Files whose header lines are read at the same time.
+HEADERS_AT_ONCE = 8
+
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -36,31 +48,60 @@ CSV_OPTIONS = {
 }
 
 
+def files_by_header(spark: SparkSession, path: str | list[str], options: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """The extract's files, grouped by the columns that their header lines name.
+
+    Spark reads the first record of each file. Files without a header line are empty and left out.
+    """
+    files = [unquote(file) for file in spark.read.format("text").load(path).inputFiles()]
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: tuple(spark.read.options(**options).csv(file).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return groups
+
+
 def read_raw(
     spark: SparkSession,
     path: str | list[str],
     infer_types: bool = False,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Every field of the extract as text, columns named by the header.
+    """Every field of the extract as text, columns named by each file's own header.
 
+    A column that some files lack is NULL in their rows. ``MALFORMED`` holds the
+    whole record where its number of fields differs from the header's.
     ``infer_types`` lets Spark guess column types instead (an extra pass
-    over the data); only for extracts whose columns are not declared, since
-    guessing drops leading zeros and types a column by its first values.
+    over the data, without ``MALFORMED``); only for extracts whose columns are not
+    declared, since guessing drops leading zeros and types a column by its first values.
     ``multi_line=False`` lets Spark split each file across many tasks, which
     matters when one extract file is very large; use it only for extracts
     whose quoted fields never hold a line break.
     """
-    options = dict(
-        CSV_OPTIONS,
-        inferSchema="true" if infer_types else "false",
-        multiLine="true" if multi_line else "false",
-    )
-    return spark.read.options(**options).csv(path)
+    options = dict(CSV_OPTIONS, multiLine="true" if multi_line else "false")
+    groups = files_by_header(spark, path, options)
+    if infer_types:
+        parts = [spark.read.options(**options | {"inferSchema": "true"}).csv(files) for files in groups.values()]
+    else:
+        options |= {"emptyValue": QUOTED_EMPTY, "columnNameOfCorruptRecord": MALFORMED}
+        parts = []
+        for header, files in groups.items():
+            schema = StructType([StructField(name, StringType()) for name in [*header, MALFORMED]])
+            rows = spark.read.options(**options).schema(schema).csv(files)
+            texts = [F.when(rows[f"`{c}`"] == QUOTED_EMPTY, "").otherwise(rows[f"`{c}`"]).alias(c) for c in header]
+            parts.append(rows.select(*texts, MALFORMED))
+    if not parts:
+        return spark.createDataFrame([], StructType([StructField(MALFORMED, StringType())]))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
 def typed_and_quarantine(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(typed table, quarantined raw rows with a ``failed_columns`` array)."""
+    """(typed table, quarantined raw rows with a ``failed_columns`` array).
+
+    Records with a wrong number of fields are quarantined too, whole in ``MALFORMED``.
+    """
     declared = COLUMN_TYPES[table]
     known = {name for name, _ in declared}
     typed_cols = []
@@ -73,12 +114,15 @@ def typed_and_quarantine(raw: DataFrame, table: str) -> tuple[DataFrame, DataFra
         value = text if kind == "string" else text.try_cast(kind)
         typed_cols.append(value.alias(name))
         if kind != "string":
-            failures.append(F.when(text.isNotNull() & value.isNull(), F.lit(name)))
-    extras = [F.col(c) for c in raw.columns if c not in known]
+            failures.append(F.when((text != "") & value.isNull(), F.lit(name)))
+    extras = [F.col(c) for c in raw.columns if c not in known and c != MALFORMED]
     failed = F.array_compact(F.array(*failures)) if failures else F.array().cast("array<string>")
     tagged = raw.withColumn("failed_columns", failed)
     typed = tagged.select(*typed_cols, *extras)
-    quarantine = tagged.where(F.size("failed_columns") > 0)
+    broken = F.size("failed_columns") > 0
+    if MALFORMED in raw.columns:
+        broken |= F.col(MALFORMED).isNotNull()
+    quarantine = tagged.where(broken)
     return typed, quarantine
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from crashlens.sources.csv_ingest import read_raw, typed_and_quarantine
+from crashlens.sources.csv_ingest import MALFORMED, read_raw, typed_and_quarantine
 
 
 def test_split_and_whole_file_reads_agree(spark, sf0001, scratch):
@@ -25,3 +25,24 @@ def test_line_breaks_inside_quotes_need_whole_files(spark, scratch):
     typed, bad = typed_and_quarantine(read_raw(spark, path), "charges")
     assert sorted((r.CRASH_ID, r.CHARGE) for r in typed.collect()) == [(1, "FAIL TO\nCONTROL SPEED"), (2, "SPEEDING")]
     assert bad.count() == 0
+
+
+def test_each_file_is_read_by_its_own_header(spark, scratch):
+    # Made-up extract rows for the test: the same columns in two orders, and one more in the second file.
+    for name, text in {"a": "CRASH_ID,UNIT_NBR\n6,12\n", "b": "UNIT_NBR,CRASH_ID,NOTE\n12,6,x\n"}.items():
+        with open(f"{scratch}/{name}.csv", "w") as handle:
+            handle.write(text)
+    typed, bad = typed_and_quarantine(read_raw(spark, scratch), "charges")
+    rows = sorted((r.CRASH_ID, r.UNIT_NBR, r.NOTE or "") for r in typed.collect())
+    assert rows == [(6, 12, ""), (6, 12, "x")] and bad.count() == 0
+
+
+def test_quoted_empty_fields_and_wrong_field_counts(spark, scratch):
+    # Made-up extract rows for the test, one deliberately with a field too many.
+    with open(f"{scratch}/charges.csv", "w") as handle:
+        handle.write('CRASH_ID,UNIT_NBR,CHARGE\n1,"",""\n2,,\n3,1,SPEEDING,EXTRA\n')
+    for multi_line in (True, False):
+        typed, bad = typed_and_quarantine(read_raw(spark, f"{scratch}/charges.csv", multi_line=multi_line), "charges")
+        rows = sorted((r.CRASH_ID, r.UNIT_NBR, r.CHARGE) for r in typed.collect())
+        assert rows == [(1, None, ""), (2, None, None), (3, 1, "SPEEDING")]
+        assert [r[MALFORMED].strip() for r in bad.collect()] == ["3,1,SPEEDING,EXTRA"]

@@ -39,3 +39,13 @@ def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch, monkeypatch
     again = I.incremental_report_refresh(spark, sources, state)
     assert rows_of_spark(again) == rows_of_spark(got)
     assert I.completed_sets(spark, state, "plans") == list(range(1, sets + 1))
+
+
+def test_refresh_from_csv_equals_the_batch_report(spark, sf0001, scratch):
+    tables = CrashTables(spark, sf0001)
+    sources = {t: f"{scratch}/arrivals/{t}" for t in R.REPORT_INPUTS}
+    for t, folder in sources.items():
+        options = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        tables[t].write.options(**options).csv(folder)
+    got = I.incremental_report_refresh(spark, sources, f"{scratch}/state", "csv")
+    assert rows_of_spark(got) == rows_of_spark(R.run_report(spark, tables, f"{scratch}/batch", parallelism=4))
