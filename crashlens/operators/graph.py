@@ -71,7 +71,7 @@ def connected_components(
         )
         hooked = labels.join(offers, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
+        ).checkpoint()
         jumped = skew_join(
             hooked.select("id", F.col("label").alias("via")),
             hooked.select(F.col("id").alias("via"), F.col("label").alias("via_label")),

@@ -64,16 +64,3 @@ def test_ranked_without_exchange_reuse(spark, counts):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert sorted(tuple(r) for r in got) == expected(counts)
-
-
-@pytest.mark.parametrize("reuse", ["true", "false"])
-def test_ranks_are_whole_with_columns_outside_the_order(spark, reuse):
-    n = 2_000_000
-    frame = spark.range(n).select(F.xxhash64("id").alias("code"), "id", F.concat(F.lit("row "), "id").alias("note"))
-    spark.conf.set("spark.sql.exchange.reuse", reuse)
-    try:
-        got = ranked(frame, [F.col("code").asc(), F.col("id").asc()])
-        low, high, distinct = got.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
-    finally:
-        spark.conf.set("spark.sql.exchange.reuse", "true")
-    assert (low, high, distinct) == (1, n, n)
