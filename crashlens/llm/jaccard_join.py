@@ -7,8 +7,9 @@ candidates, so texts with many half-alike neighbours demand more evidence before
 
 Documents with equal sets are treated as one node throughout. Every node is first compared with the
 likely originals among those it shares prefix shingles with, which joins large groups of near copies in a
-number of comparisons that grows with the group, not with its square. Only pairs that are still in different
-groups are then enumerated. All links are verified on the complete sets, so no group is missed.
+number of comparisons that grows with the group, not with its square. Near copies that are too far from their
+original to link with it may still link with each other, and then share edits, which few texts do. Only pairs
+that have different originals are then enumerated. All links are verified on the complete sets, so no group is missed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ COUNTERS = 1 << 18
 LEAST_MATCHES, MOST_MATCHES = 8, 16
 #: Ratio between neighbouring size classes.
 SIZE_STEP = 1.05
+#: Ratio between neighbouring classes of the number of edits.
+EDITS_STEP = 1.3
 #: Cost of comparing two sets in full, in shared prefix shingles read.
 COMPARISON_COST = 20.0
 #: Bits of the filter by which nodes with candidates are found again.
@@ -144,46 +147,73 @@ def complete_sets(rows: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def matched(met: DataFrame, one: str, other: str, demand: Column) -> DataFrame:
-    """Pairs (src, dst) that meet at ``demand`` shingles or more, from a row for each such meeting."""
-    ends = met.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"), demand.alias("demand"))
-    return ends.groupBy("src", "dst").agg(F.count("*").alias("found"), F.min("demand").alias("demand")).where("found >= demand").select("src", "dst")
-
-
-def verified(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose complete sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    sets = stored(complete_sets(rows, size, nodes_of(pairs).toDF("node")), "candidate-sets")
-    left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
-    right = sets.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
+    left, right = sets.toDF("src", "a"), sets.toDF("dst", "b")
     alike = F.size(F.array_intersect("a", "b")) * (100 + percent) >= percent * (F.size("a") + F.size("b"))
     return stored(pairs.join(left, "src").join(right, "dst").where(alike).select("src", "dst"), "links")
 
 
-def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, component) for nodes that are linked with another one."""
+def linkable(postings: DataFrame, percent: int) -> DataFrame:
+    """Prefix shingles that several nodes have, of nodes that have enough of them to be linked with any other."""
     used = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     shared = stored(postings.join(used.select("shingle"), "shingle"), "shared-shingles")
+    # A partner may be smaller, and then demands fewer matches.
+    fewest = F.least(F.lit(LEAST_MATCHES), F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100))
+    nodes = shared.groupBy("node", "n").agg(F.count("*").alias("found")).where(F.col("found") >= fewest)
+    return stored(shared.join(nodes.select("node"), "node"), "linkable-shingles")
 
-    # The original of a group of near copies has no edits of its own, so all of its prefix is shared.
-    # It leads wherever it occurs; between equals a hash decides.
+
+def leaders_met(shared: DataFrame, percent: int) -> DataFrame:
+    """(node, leader, found, demand): how often each node meets the likely originals among its prefix shingles.
+
+    The original of a group of near copies has no edits of its own, so all of its prefix is shared.
+    It leads wherever it occurs; between equals a hash decides.
+    """
     rank = F.col("n") - F.ceil(F.col("n") * percent / 100) + F.first("matches") - F.count("*")
     ranks = shared.groupBy("node", "n").agg(F.least(rank, F.lit(0x7FFF)).alias("own")).select(
         "node", (F.shiftleft("own", 48) + F.shiftrightunsigned("node", 16)).alias("rank")
     )
     ranked = stored(shared.join(ranks, "node"), "ranked-shingles")
     first = ranked.groupBy("shingle").agg(F.min("rank").alias("rank"))
-    leads = ranked.join(first, ["shingle", "rank"]).select("shingle", F.col("node").alias("leader"), F.col("matches").alias("demand"))
+    leads = ranked.join(first, ["shingle", "rank"]).select("shingle", F.col("node").alias("leader"), F.col("matches").alias("other"))
+    met = ranked.join(leads, "shingle").groupBy("node", "leader")
+    return stored(met.agg(F.count("*").alias("found"), F.min(F.least("matches", "other")).alias("demand")), "leaders-met")
 
-    # Counted for one leader at a time, so too low at worst; the second step is exact.
-    led = ranked.join(leads, "shingle").where("node != leader")
-    near = verified(matched(led, "node", "leader", F.least("matches", "demand")), rows, size, percent)
-    first = linked_groups(near)
 
-    # Shingles that still meet in several groups: compare across groups only.
-    groups = shared.join(first.withColumnRenamed("id", "node"), "node", "left").select(
-        "shingle", "node", "n", "matches", F.coalesce("component", "node").alias("component")
+def placed(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, component, home, centre) for every node.
+
+    A node is at home in its own group, or without one in that of the leader it meets most. The centre
+    is the leader that most nodes at home meet.
+    """
+    leaders = met.groupBy("node").agg(F.max(F.struct("found", "leader"))["leader"].alias("leader"))
+    of_leader = groups.toDF("leader", "led")
+    uses = leaders.groupBy("leader").agg(F.count("*").alias("uses")).join(of_leader, "leader", "left")
+    centres = uses.groupBy(F.coalesce("led", "leader").alias("home")).agg(F.max(F.struct("uses", "leader"))["leader"].alias("centre"))
+    homes = leaders.join(groups.toDF("node", "component"), "node", "left").join(of_leader, "leader", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("component", "led", "leader").alias("home")
     )
+    return stored(homes.join(centres, "home", "left").select("node", "component", "home", F.coalesce("centre", "home").alias("centre")), "homes")
+
+
+def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component) for nodes that are linked with another one."""
+    shared = linkable(postings, percent)
+    sets = stored(complete_sets(rows, size, shared.select("node").distinct()), "complete-sets")
+    met = leaders_met(shared, percent)
+    # Counted for one leader at a time, so too low at worst; the later steps are exact.
+    pairs = met.where("node != leader AND found >= demand").select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst"))
+    first = linked_groups(verified(pairs.distinct(), sets, percent))
+
+    homes = placed(met, first)
+    edits = edits_at_home(homes, sets)
+    around = pairs_at_home(edits, percent)
+
+    # Shingles that still meet in several homes: compare across homes only.
+    settled = homes.join(edits.select("node", F.lit(True).alias("near")), "node", "left")
+    settled = settled.select("node", F.when(F.col("near") | (F.col("component") == F.col("home")), F.col("home")).otherwise(F.col("node")).alias("component"))
+    groups = shared.join(settled, "node")
     largest = (
         groups.groupBy("shingle", "component").agg(F.count("*").alias("members"))
         .groupBy("shingle").agg(F.max(F.struct("members", "component")).alias("most"), F.count("*").alias("groups"), F.sum("members").alias("uses"))
@@ -192,8 +222,61 @@ def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int
     entry = F.struct("uses", "shingle", "largest")
     lists = groups.join(largest, "shingle").groupBy("node", "n", "matches", "component")
     lists = stored(lists.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries")), "open-shingles")
-    more = verified(pairs_across(lists, percent), rows, size, percent)
-    return linked_groups(first.toDF("src", "dst").union(more))
+    more = verified(pairs_across(lists, percent), sets, percent)
+    return linked_groups(first.toDF("src", "dst").union(around).union(more))
+
+
+def edits_at_home(homes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, outside, centre, n, centre_n, edits): how nodes differ from the centre of their home.
+
+    Only homes with nodes outside their group matter, and outside it only nodes that have more in common with the
+    centre than not. ``edits`` has the shingles that just one of the node and the centre has.
+    """
+    outside = F.col("component") != F.col("home")
+    open_homes = homes.where(outside).select("centre").distinct()
+    own, base = sets.toDF("node", "own"), sets.toDF("centre", "base")
+    both = homes.join(open_homes, "centre", "left_semi").join(own, "node").join(base, "centre")
+    edits = F.concat(F.array_except("own", "base"), F.array_except("base", "own"))
+    found = both.select("node", outside.alias("outside"), "centre", F.size("own").alias("n"), F.size("base").alias("centre_n"), edits.alias("edits"))
+    return stored(found.where(~F.col("outside") | (F.size("edits") <= F.col("n"))), "edits")
+
+
+def pairs_at_home(edits: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between nodes of one home, unless both are in its group already.
+
+    Two sets differ by the edits that just one of them has. If they are similar and not both linked with the centre,
+    they share edits: half of what both have beyond the allowed difference. As with prefixes, they still share one after
+    each has dropped all but one of that many, the most used first. Nodes are matched by classes of their number of edits.
+    """
+    def alike(differ: Column, total: Column) -> Column:
+        return differ * (100 + percent) <= total * (100 - percent)
+
+    count, allowed = F.size("edits"), F.floor(F.col("n") * (100 - percent) / percent)
+    direct = edits.where("outside").where(alike(count, F.col("n") + F.col("centre_n"))).select(F.col("node").alias("src"), F.col("centre").alias("dst"))
+
+    single = edits.where("node != centre").select("node", "centre", "outside", count.alias("count"), allowed.alias("allowed"), F.explode("edits").alias("edit"))
+    uses = single.groupBy("centre", "edit").agg(F.count("*").alias("uses"), F.max("outside").alias("open")).where("uses > 1 AND open")
+    entries = F.sort_array(F.collect_list(F.struct("uses", "edit")), asc=False)
+    lists = single.join(uses, ["centre", "edit"]).groupBy("node", "centre", "outside", "count", "allowed").agg(entries.alias("entries"))
+
+    def class_of(number: Column) -> Column:
+        return F.floor(F.log(F.greatest(number, F.lit(1))) / math.log(EDITS_STEP))
+
+    partners = F.sequence(class_of(F.col("count") - F.col("allowed")), class_of(F.col("count") + F.col("allowed")))
+    classed = lists.select("*", class_of(F.col("count")).alias("class"), F.explode(partners).alias("partner"))
+    fewest = F.ceil(F.pow(F.lit(EDITS_STEP), F.col("partner")) - 1e-6)
+    due = F.greatest(F.ceil((F.col("count") + fewest - F.col("allowed")) / 2), F.lit(1)).cast("int")
+    left = F.when(F.size("entries") >= due, F.slice("entries", due, F.size("entries"))).otherwise(F.array())
+    keyed = classed.select("node", "centre", "outside", "class", "partner", F.explode(left).alias("entry"))
+    keyed = stored(keyed.select("node", "centre", "outside", "class", "partner", "entry.edit"), "edit-keys")
+
+    a, b = keyed.where("outside").alias("a"), keyed.alias("b")
+    same = [F.col(f"a.{x}") == F.col(f"b.{y}") for x, y in (("centre", "centre"), ("edit", "edit"), ("class", "partner"), ("partner", "class"))]
+    once = ~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))
+    pairs = a.join(b, [*same, once]).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+    both = pairs.join(edits.select("node", "n", "edits").toDF("src", "n", "own"), "src").join(edits.select("node", "n", "edits").toDF("dst", "other", "others"), "dst")
+    differ = F.size("own") + F.size("others") - 2 * F.size(F.array_intersect("own", "others"))
+    return stored(both.where(alike(differ, F.col("n") + F.col("other"))).select("src", "dst").union(direct), "links-at-home")
 
 
 def overlap_due(n: Column, other: Column, rest: Column, other_rest: Column, percent: int) -> Column:
@@ -237,10 +320,6 @@ def pairs_across(lists: DataFrame, percent: int) -> DataFrame:
     return both.where(enough).select("src", "dst")
 
 
-def nodes_of(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-
-
 def link_similar(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) for every row of ``docs``.
 

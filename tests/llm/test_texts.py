@@ -71,15 +71,37 @@ def test_similar_texts_are_linked(docs, size, percent):
     for i, text in enumerate(TEXTS):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[i] = {tuple(words[k : k + size]) for k in range(max(len(words) - size, 0) + 1)} if words else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    group = components(sets, percent)
     assert {i: (len(sets[i]), group[i]) for i in sets} == {i: (found[i].n_shingles, found[i].component_id) for i in sets}
 
 
+def components(sets: dict, percent: int) -> dict:
+    """The smallest key that each set is linked with, by comparing all pairs."""
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
+def test_copies_too_far_from_their_original_link_with_each_other(spark, size, percent):
+    made, texts = random.Random(5), [prose(30, 150), prose(31, 90)]
+    for _ in range(240):
+        words = made.choice(texts).split()
+        for _ in range(made.choice((0, 1, 1, 2, 5, 6))):
+            at = made.randrange(len(words))
+            words[at : at + made.choice((0, 1, 1))] = made.choice(([], [made.choice(WORDS)]))
+        texts.append(" ".join(words))
+    made.shuffle(texts)
+    sets = {i: {tuple(t.split()[k : k + size]) for k in range(len(t.split()) - size + 1)} for i, t in enumerate(texts)}
+    expected = components(sets, percent)
+    assert 20 < len(set(expected.values())) < 200
+    copies = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in jaccard_join.link_similar(copies, size, percent).collect()} == expected
+
+
 def test_unlike_members_of_a_group_are_reached_through_others(spark):
     texts = [prose(9, 200)]
     for step in range(12):
