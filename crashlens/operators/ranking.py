@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.pandas import option_context
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,39 +36,16 @@ def rank_slice(
     return top_k(frame, last, order, rank).where(F.col(rank) >= first)
 
 
-def ranked(
-    frame: DataFrame, order: Sequence[Column], rank: str = "rank", partitions: int | None = None
-) -> DataFrame:
+def ranked(frame: DataFrame, order: Sequence[Column], rank: str = "rank") -> DataFrame:
     """Every row with a 1-based rank under ``order``, computed in parallel.
 
-    Rows are range-partitioned on ``order`` into ``partitions`` ranges
-    (default: ``spark.sql.shuffle.partitions``), sorted and numbered within
-    each range, and shifted by the number of rows in all earlier ranges,
-    taken from a table with one row per range. No task ever holds more than
-    its range. ``order`` must be a total order (end with a unique label) for
-    ranks to be deterministic; an explicit partition count keeps AQE from
-    re-cutting the ranges between the two uses of the same exchange.
+    Spark sorts the rows into ranges and counts each range once to number them
+    all, so no task ever holds more than its range. ``order`` must be a total
+    order (end with a unique label) for ranks to be deterministic.
     """
-    spark = frame.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both branches below must read one shared exchange; without reuse,
-        # rank in one ordered pass instead.
-        return _with_rank(frame, order, rank)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = (
-        frame.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-    )
-    # The id's low 33 bits count rows within the partition, in sorted order.
-    position = F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("bigint"), 33)
-    numbered = ranges.withColumn("_local", position + 1)
-    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return numbered.join(F.broadcast(offsets), "_range").select(
-        (F.col("_offset") + F.col("_local")).cast("int").alias(rank), *frame.columns
-    )
+    with option_context("compute.default_index_type", "distributed-sequence"):
+        numbered = frame.orderBy(*order).pandas_api().to_spark(index_col="_position")
+    return numbered.select((F.col("_position") + 1).cast("int").alias(rank), *frame.columns)
 
 
 def _with_rank(frame: DataFrame, order: Sequence[Column], rank: str) -> DataFrame:

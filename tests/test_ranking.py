@@ -27,7 +27,11 @@ def expected(frame):
 
 @pytest.mark.parametrize("partitions", [1, 3, 8, 50])
 def test_ranked_equals_sort(spark, counts, partitions):
-    got = ranked(counts, by_count_then_label("n", "label"), partitions=partitions).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = ranked(counts, by_count_then_label("n", "label")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(tuple(r) for r in got) == expected(counts)
 
 
@@ -64,3 +68,18 @@ def test_ranked_without_exchange_reuse(spark, counts):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert sorted(tuple(r) for r in got) == expected(counts)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_of_many_rows_with_further_columns_do_not_repeat(spark, reuse):
+    n = 2_000_000
+    frame = spark.range(n).select("id", F.hash("id").alias("n"), F.sha1(F.col("id").cast("string")).alias("other"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        found = ranked(frame, by_count_then_label("n", "id"))
+        ranks = found.agg(F.countDistinct("rank"), F.min("rank"), F.max("rank")).first()
+        first = found.where("rank <= 5").orderBy("rank").select("id", "other").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert tuple(ranks) == (n, 1, n)
+    assert first == frame.orderBy(*by_count_then_label("n", "id")).limit(5).select("id", "other").collect()
