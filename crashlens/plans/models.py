@@ -46,7 +46,12 @@ RISK_FEATURES = [
     "n_licensed",
     "mean_age",
     "crash_hour",
+    "mean_model_year_missing",
+    "mean_age_missing",
+    "crash_hour_missing",
 ]
+# Measurements for which 0 would be a wrong value rather than a count of nothing.
+MEASURED = ["mean_model_year", "mean_age", "crash_hour"]
 # Outcome-side counts, usable to classify a reported crash's severity.
 OUTCOME_FEATURES = ["unit_injuries", "unit_deaths"] + [
     f"n_person_{level.lower().replace(' ', '_')}" for level in SEVERITY_LEVELS
@@ -60,11 +65,15 @@ def _factor_mentions(word: str):
 
 
 def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per crash report id: current severity and numeric features."""
+    """One row per crash report id: current severity and numeric features.
+
+    The hour is in UTC. Counts are 0 for crashes without units or persons; what
+    ``MEASURED`` names stays NULL where unknown, with a flag beside it.
+    """
     current = current_reports(crashes).select(
         "CRASH_ID",
         "CRASH_SEV_ID",
-        F.hour("CRASH_TS").cast("double").alias("crash_hour"),
+        F.pmod(F.floor(F.unix_seconds("CRASH_TS") / 3600), F.lit(24)).cast("double").alias("crash_hour"),
     )
     year = F.col("VEH_MOD_YEAR")
     unit_side = units.groupBy("CRASH_ID").agg(
@@ -94,7 +103,15 @@ def crash_features(crashes: DataFrame, units: DataFrame, persons: DataFrame) ->
         ],
     )
     joined = current.join(unit_side, "CRASH_ID", "left").join(person_side, "CRASH_ID", "left")
-    return joined.fillna(0.0, subset=RISK_FEATURES + OUTCOME_FEATURES)
+    flagged = joined.withColumns({f"{c}_missing": F.isnull(c).cast("double") for c in MEASURED})
+    return flagged.fillna(0.0, subset=[c for c in RISK_FEATURES + OUTCOME_FEATURES if c not in MEASURED])
+
+
+def _with_means(features: DataFrame) -> DataFrame:
+    """Fill unknown measurements with their mean over the crashes used in
+    training, or 0 where none is known."""
+    means = features.where(~_is_test()).agg(*[F.avg(c).alias(c) for c in MEASURED]).first()
+    return features.fillna({c: means[c] or 0.0 for c in MEASURED})
 
 
 def _materialised(frame: DataFrame) -> DataFrame:
@@ -121,7 +138,7 @@ def crash_severity_classifier(
     Columns: CRASH_ID, CRASH_SEV_ID, predicted_severity, confidence,
     held_out (true for crashes not used in training).
     """
-    features = _materialised(crash_features(crashes, units, persons).withColumn("held_out", _is_test()))
+    features = _with_means(_materialised(crash_features(crashes, units, persons).withColumn("held_out", _is_test())))
     labelled = features.where(F.col("CRASH_SEV_ID").isin(*SEVERITY_LEVELS))
     indexer = StringIndexer(inputCol="CRASH_SEV_ID", outputCol="label", stringOrderType="alphabetAsc")
     pipeline = Pipeline(
@@ -157,7 +174,7 @@ def fatal_crash_risk_scores(
     Columns: CRASH_ID, is_fatal (current severity is KILLED; NULL when the
     severity is unknown), fatal_probability, held_out.
     """
-    features = _materialised(crash_features(crashes, units, persons)).select(
+    features = _with_means(_materialised(crash_features(crashes, units, persons))).select(
         "CRASH_ID",
         F.when(F.col("CRASH_SEV_ID").isin(*SEVERITY_LEVELS), F.col("CRASH_SEV_ID") == "KILLED").alias("is_fatal"),
         *RISK_FEATURES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from crashlens.plans import models as M
@@ -30,6 +31,28 @@ def test_fatal_scores_are_calibrated_probabilities(spark, sf001):
     assert abs(base_rate - mean_score) < 0.01
 
 
+def test_fatal_scores_find_a_known_cause(spark, sf0001):
+    """Severities made up for the test: crashes with an old mean age are fatal, but for one in ten."""
+    crashes, units, persons = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("crashes", "units", "primary_person"))
+    ages = persons.where("PRSN_AGE BETWEEN 1 AND 110").groupBy("CRASH_ID").agg(F.avg("PRSN_AGE").alias("age"))
+    fatal = (F.coalesce("age", F.lit(0)) > 50) != (F.pmod(F.hash("CRASH_ID"), F.lit(10)) == 0)
+    severity = F.when(fatal, "KILLED").otherwise("NOT INJURED")
+    caused = crashes.join(ages, "CRASH_ID", "left").withColumn("CRASH_SEV_ID", severity).select(crashes.columns)
+    held = M.fatal_crash_risk_scores.plan(caused, units, persons).where("held_out").select(
+        F.col("is_fatal").cast("double").alias("label"), "fatal_probability"
+    )
+    # A constant score has an area of 0.5.
+    assert BinaryClassificationEvaluator(rawPredictionCol="fatal_probability").evaluate(held) > 0.75
+
+
+def test_unknown_measurements_take_the_mean(spark):
+    rows = [(i, float(i % 2), None, None) for i in range(40)] + [(100, None, None, None)]
+    features = spark.createDataFrame(rows, "CRASH_ID long, mean_age double, mean_model_year double, crash_hour double")
+    filled = M._with_means(features).where("CRASH_ID = 100").first()
+    assert 0.2 < filled.mean_age < 0.8
+    assert (filled.mean_model_year, filled.crash_hour) == (0.0, 0.0)
+
+
 def test_hotspots_cover_every_located_crash(spark, sf001):
     clusters = M.crash_hotspot_clusters(spark, sf001, k=6).collect()
     assert len(clusters) == 6
