@@ -110,6 +110,10 @@ def test_unlike_members_of_a_group_are_reached_through_others(spark):
     assert {r.component_id for r in jaccard_join.link_similar(chain, 3, 90).collect()} == {0}
 
 
+def test_no_texts_make_no_groups(docs):
+    assert jaccard_join.link_similar(docs.limit(0)).count() == 0
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, docs):
     item = prose(20, 40)
     planted = spark.createDataFrame(
