@@ -161,6 +161,14 @@ def shingles(words: Words, size: int, whole: bool = False) -> tuple[np.ndarray,
     return found, first
 
 
+def run_hashes(words: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run of words from ``begin`` to before ``end``, whatever its length."""
+    n = len(words.hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words.hashes * _powers("up", n), out=sums[1:])
+    return mix((sums[end] - sums[begin]) * _powers("down", n + 1)[begin] + (end - begin).astype(np.uint64))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about SLICE_BYTES of text."""
     for batch in batches:

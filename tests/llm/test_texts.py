@@ -200,6 +200,37 @@ def test_later_passages_are_cut(spark, docs):
     assert by_id(odd)[0].text is None
 
 
+def test_passages_inside_lines_are_cut(spark):
+    passage, other = prose(40, 130), prose(41, 70)
+    texts = [f"{prose(42, 20)} {passage} {prose(43, 20)}", other, f"begins {edited(passage, 60)} ends\nnext {other} line"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(line_dedup.drop_repeated_passages(frame))
+    assert [found[i].text for i in range(3)] == [*texts[:2], "begins edited ends\nnext line"]
+
+
+@pytest.mark.parametrize("min_words", [1, 4, 7])
+def test_every_repeated_run_is_cut(spark, min_words):
+    made = random.Random(min_words)
+    texts = ["".join(made.choice("abÉé") + made.choice("   \n") for _ in range(made.randrange(40))) for _ in range(60)]
+    texts += ["a " * 30, "x y z " * 9, "\n".join(texts[5:9])]
+    firsts, expected = {}, []
+    for i, text in enumerate(texts):
+        words, lines, at = text.lower().split(), [], 0
+        for line in text.split("\n"):
+            lines.append((at, at + len(line.split()), "line"))
+            at = lines[-1][1]
+        gone = set()
+        for begin, end, kind in [*lines, *((k, k + min_words, "run") for k in range(len(words) - min_words + 1))]:
+            first = firsts.setdefault((kind, *words[begin:end]), (i, begin))
+            gone |= set(range(max(begin, first[1] + end - begin) if first[0] == i else begin, end))
+        passages = "".join("x" if k in gone else " " for k in range(len(words)))
+        long = {k for p in re.finditer("x+", passages) if len(p[0]) >= min_words for k in range(*p.span())}
+        expected.append([w for k, w in enumerate(words) if k not in long])
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = by_id(line_dedup.drop_repeated_passages(frame, min_words=min_words))
+    assert [found[i].text.lower().split() for i in range(len(texts))] == expected
+
+
 def test_rules_and_reputation(spark):
     urls = ["http://a.Example.com/en/1?x", "https://www.example.com/en/2", "http://b.net/es/", "http://b.net", None, "nothing", "ftp://bad.org/x#y"]
     good = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, good int")
