@@ -242,7 +242,7 @@ def edits_at_home(homes: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def pairs_at_home(edits: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between nodes of one home, unless both are in its group already.
+    """Links (src, dst) between nodes of one home, unless both are in its group already. A node may have several homes.
 
     Two sets differ by the edits that just one of them has. If they are similar and not both linked with the centre,
     they share edits: half of what both have beyond the allowed difference. As with prefixes, they still share one after
@@ -273,8 +273,9 @@ def pairs_at_home(edits: DataFrame, percent: int) -> DataFrame:
     a, b = keyed.where("outside").alias("a"), keyed.alias("b")
     same = [F.col(f"a.{x}") == F.col(f"b.{y}") for x, y in (("centre", "centre"), ("edit", "edit"), ("class", "partner"), ("partner", "class"))]
     once = ~F.col("b.outside") | (F.col("a.node") < F.col("b.node"))
-    pairs = a.join(b, [*same, once]).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
-    both = pairs.join(edits.select("node", "n", "edits").toDF("src", "n", "own"), "src").join(edits.select("node", "n", "edits").toDF("dst", "other", "others"), "dst")
+    pairs = a.join(b, [*same, once]).select("a.centre", F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+    sides = edits.select("centre", "node", "n", "edits")
+    both = pairs.join(sides.toDF("centre", "src", "n", "own"), ["centre", "src"]).join(sides.toDF("centre", "dst", "other", "others"), ["centre", "dst"])
     differ = F.size("own") + F.size("others") - 2 * F.size(F.array_intersect("own", "others"))
     return stored(both.where(alike(differ, F.col("n") + F.col("other"))).select("src", "dst").union(direct), "links-at-home")
 
