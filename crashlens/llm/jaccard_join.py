@@ -37,8 +37,6 @@ SIZE_STEP = 1.05
 EDITS_STEP = 1.3
 #: Cost of comparing two sets in full, in shared prefix shingles read.
 COMPARISON_COST = 20.0
-#: Bits of the filter by which nodes with candidates are found again.
-FILTER_BITS = 1 << 22
 
 
 def text_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -123,28 +121,27 @@ def prefixes(rows: DataFrame, size: int, percent: int, seen: np.ndarray) -> Data
     return rows.select("text").mapInArrow(read, "shingle bigint, node bigint, n bigint, matches bigint")
 
 
-def complete_sets(rows: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) for all ``nodes``, and for a few others, once a task.
+def sets_of(nodes: DataFrame, known: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) for ``nodes`` (node), read from one text of each.
 
-    The nodes are told apart by a bit filter of fixed size, so texts need no shuffle.
+    ``known`` has the key and node of every row. Only the chosen texts leave the join, so the
+    complete sets of other texts are never built or moved.
     """
-    bits = np.zeros(FILTER_BITS, bool)
-    bits[nodes.select(F.pmod("node", F.lit(FILTER_BITS)).alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
-    shared = rows.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    holders = known.join(nodes, "node").groupBy("node").agg(F.min("key").alias("holder")).select("holder").distinct()
+    texts = rows.join(holders, F.col("key").eqNullSafe(F.col("holder")), "left_semi").select("text")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, done = np.unpackbits(shared.value), set()
         for part in text_slices(batches):
-            made = {}
-            for _, own, node in text_sets(part.column("text"), size):
-                if wanted[node % FILTER_BITS] and node not in done:
-                    made[node] = own.view(np.int64)
-                    done.add(node)
-            if made:
-                yield pa.RecordBatch.from_arrays([pa.array(made, pa.int64()), pa.array(made.values(), pa.list_(pa.int64()))], ["node", "shingles"])
+            made = {node: own.view(np.int64) for _, own, node in text_sets(part.column("text"), size)}
+            yield pa.RecordBatch.from_arrays([pa.array(made, pa.int64()), pa.array(made.values(), pa.list_(pa.int64()))], ["node", "shingles"])
+
+    found = texts.mapInArrow(read, "node bigint, shingles array<bigint>").join(nodes, "node", "left_semi")
+    return stored(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "candidate-sets")
 
-    found = rows.select("text").mapInArrow(read, "node bigint, shingles array<bigint>")
-    return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
+
+def nodes_in(pairs: DataFrame, *columns: str) -> DataFrame:
+    """The distinct nodes in any of the columns."""
+    return pairs.select(F.explode(F.array(*columns)).alias("node")).distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -197,17 +194,18 @@ def placed(met: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(homes.join(centres, "home", "left").select("node", "component", "home", F.coalesce("centre", "home").alias("centre")), "homes")
 
 
-def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+def similar_groups(postings: DataFrame, known: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, component) for nodes that are linked with another one."""
     shared = linkable(postings, percent)
-    sets = stored(complete_sets(rows, size, shared.select("node").distinct()), "complete-sets")
     met = leaders_met(shared, percent)
     # Counted for one leader at a time, so too low at worst; the later steps are exact.
     pairs = met.where("node != leader AND found >= demand").select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst"))
-    first = linked_groups(verified(pairs.distinct(), sets, percent))
+    pairs = stored(pairs.distinct(), "leader-pairs")
+    first = linked_groups(verified(pairs, sets_of(nodes_in(pairs, "src", "dst"), known, rows, size), percent))
 
     homes = placed(met, first)
-    edits = edits_at_home(homes, sets)
+    members = in_open_homes(homes)
+    edits = edits_at_home(members, sets_of(nodes_in(members, "node", "centre"), known, rows, size))
     around = pairs_at_home(edits, percent)
 
     # Shingles that still meet in several homes: compare across homes only.
@@ -222,25 +220,35 @@ def similar_groups(postings: DataFrame, rows: DataFrame, size: int, percent: int
     entry = F.struct("uses", "shingle", "largest")
     lists = groups.join(largest, "shingle").groupBy("node", "n", "matches", "component")
     lists = stored(lists.agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries")), "open-shingles")
-    more = verified(pairs_across(lists, percent), sets, percent)
+    across = stored(pairs_across(lists, percent), "pairs-across")
+    more = verified(across, sets_of(nodes_in(across, "src", "dst"), known, rows, size), percent)
     return linked_groups(first.toDF("src", "dst").union(around).union(more))
 
 
-def edits_at_home(homes: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, outside, centre, n, centre_n, edits): how nodes differ from the centre of their home.
-
-    Only homes with nodes outside their group matter, and outside it only nodes that have more in common with the
-    centre than not. ``edits`` has the shingles that just one of the node and the centre has.
-    """
+def in_open_homes(homes: DataFrame) -> DataFrame:
+    """(node, outside, centre) for the nodes of homes that have nodes outside their group."""
     outside = F.col("component") != F.col("home")
     open_homes = homes.where(outside).select("centre").distinct()
-    own, base = sets.toDF("node", "own"), sets.toDF("centre", "base")
-    both = homes.join(open_homes, "centre", "left_semi").join(own, "node").join(base, "centre")
-    edits = F.concat(F.array_except("own", "base"), F.array_except("base", "own"))
-    found = both.select("node", outside.alias("outside"), "centre", F.size("own").alias("n"), F.size("base").alias("centre_n"), edits.alias("edits"))
+    return stored(homes.join(open_homes, "centre", "left_semi").select("node", outside.alias("outside"), "centre"), "open-homes")
+
+
+def edits_at_home(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` (node, outside, centre) with how they differ from their centre: n, centre_n and edits.
+
+    Outside the group only nodes that have more in common with the centre than not matter. ``edits`` has the
+    shingles that just one of the node and the centre has.
+    """
+    found = edits_from(members, sets)
     return stored(found.where(~F.col("outside") | (F.size("edits") <= F.col("n"))), "edits")
 
 
+def edits_from(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with the sizes of the node's and the centre's set and the shingles that just one of them has."""
+    both = members.join(sets.toDF("node", "own"), "node").join(sets.toDF("centre", "base"), "centre")
+    edits = F.concat(F.array_except("own", "base"), F.array_except("base", "own"))
+    return both.select("node", "outside", "centre", F.size("own").alias("n"), F.size("base").alias("centre_n"), edits.alias("edits"))
+
+
 def pairs_at_home(edits: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) between nodes of one home, unless both are in its group already. A node may have several homes.
 
@@ -337,8 +345,8 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "
     seen = np.zeros(COUNTERS, np.int64)
     seen[counted["counter"].to_numpy()] = counted["seen"].to_numpy()
     postings = stored(prefixes(rows, size, percent, seen), "prefix-shingles")
-    groups = similar_groups(postings, rows, size, percent).withColumnRenamed("id", "node")
     texts = known.where("counter IS NULL").select("key", "n_shingles", "node")
+    groups = similar_groups(postings, texts, rows, size, percent).withColumnRenamed("id", "node")
     nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"))
     nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = nodes.groupBy("component").agg(F.min("key").alias("smallest"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import linked_groups
-from crashlens.llm.jaccard_join import pairs_at_home, text_sets, verified
+from crashlens.llm.jaccard_join import edits_from, nodes_in, pairs_at_home, sets_of, text_sets, verified
 from crashlens.llm.tables import stored
 from crashlens.llm.words import mix, text_slices
 
@@ -104,29 +104,19 @@ def signatures(rows: DataFrame, size: int) -> DataFrame:
 
 
 def met_leaders(nodes: DataFrame) -> DataFrame:
-    """(bucket, node, leader) for every other node of each bucket. The leader is the node that meets most others."""
+    """(bucket, node, leader) for every other node of each bucket. The leader is the node that meets most others.
+
+    What is known of each bucket is stored before it joins the nodes, so that Spark can split a bucket with many of them.
+    """
     placed = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    used = placed.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1")
+    used = stored(placed.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1"), "used-buckets")
     placed = stored(placed.join(used, "bucket"), "shared-buckets")
     weights = placed.groupBy("node").agg(F.sum("uses").alias("weight"))
     leaders = placed.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("leader"))
+    leaders = stored(leaders, "bucket-leaders")
     return stored(placed.join(leaders, "bucket").where("node != leader").select("bucket", "node", "leader"), "met-leaders")
 
 
-def sets_of(nodes: DataFrame, known: DataFrame, rows: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) for ``nodes``, read from one row of each."""
-    holders = known.join(nodes, "node").groupBy("node").agg(F.min("key").alias("holder")).select("holder").distinct()
-    texts = rows.join(holders, F.col("key").eqNullSafe(F.col("holder")), "left_semi").select("text")
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            made = {node: own.view(np.int64) for _, own, node in text_sets(part.column("text"), size)}
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.int64()), pa.array(made.values(), pa.list_(pa.int64()))], ["node", "shingles"])
-
-    found = texts.mapInArrow(read, "node bigint, shingles array<bigint>").join(nodes, "node", "left_semi")
-    return stored(found.groupBy("node").agg(F.first("shingles").alias("shingles")), "candidate-sets")
-
-
 def differing_groups(met: DataFrame, groups: DataFrame) -> DataFrame:
     """(node, centre, outside) where a bucket's nodes, apart from its leader, are of several groups.
 
@@ -134,19 +124,13 @@ def differing_groups(met: DataFrame, groups: DataFrame) -> DataFrame:
     """
     named = met.join(groups.toDF("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    homes = stored(named.join(mixed, "bucket", "left_semi").select("node", F.col("leader").alias("centre"), "component").distinct(), "mixed-buckets")
+    mixed = stored(mixed.select("bucket"), "mixed-buckets")
+    homes = stored(named.join(mixed, "bucket", "left_semi").select("node", F.col("leader").alias("centre"), "component").distinct(), "mixed-homes")
     sizes = homes.groupBy("centre", "component").agg(F.count("*").alias("members"))
     largest = sizes.groupBy("centre").agg(F.max(F.struct("members", "component"))["component"].alias("largest"))
     return homes.join(largest, "centre").select("node", "centre", (F.col("component") != F.col("largest")).alias("outside"))
 
 
-def edits_from(homes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``homes`` with the shingles that just one of node and centre has, and the sizes of both sets."""
-    both = homes.join(sets.toDF("node", "own"), "node").join(sets.toDF("centre", "base"), "centre")
-    edits = F.concat(F.array_except("own", "base"), F.array_except("base", "own"))
-    return stored(both.select("node", "outside", "centre", F.size("own").alias("n"), F.size("base").alias("centre_n"), edits.alias("edits")), "edits")
-
-
 def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id, kept) for every row of ``docs``.
 
@@ -168,14 +152,14 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 85, key: str
     pairs = met.groupBy("node", "leader").agg(F.count("*").alias("buckets"))
     pairs = pairs.join(sketches.toDF("node", "own"), "node").join(sketches.toDF("leader", "other"), "leader")
     likely = stored(pairs.where(bits_apart(F.col("own"), F.col("other")) <= most_bits_apart(percent)).select("node", "leader"), "likely-pairs")
-    crowded = met.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1")
+    crowded = stored(met.groupBy("bucket").agg(F.count("*").alias("others")).where("others > 1"), "crowded-buckets")
     crowded = met.join(crowded, "bucket", "left_semi")
-    needed = likely.union(crowded.select("node", "leader"))
-    sets = sets_of(needed.select(F.explode(F.array("node", "leader")).alias("node")).distinct(), known, rows, size)
+    needed = nodes_in(likely.union(crowded.select("node", "leader")), "node", "leader")
+    sets = sets_of(needed, known, rows, size)
 
     links = verified(likely.toDF("src", "dst"), sets, percent)
     homes = differing_groups(crowded, linked_groups(links))
-    groups = linked_groups(links.union(pairs_at_home(edits_from(homes, sets), percent)))
+    groups = linked_groups(links.union(pairs_at_home(stored(edits_from(homes, sets), "edits"), percent)))
 
     texts = known.select("key", "n_shingles", "node")
     named = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key")).join(groups.toDF("node", "component"), "node", "left")
