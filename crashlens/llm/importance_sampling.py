@@ -63,39 +63,48 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
     return logs[0] - logs[1]
 
 
-def resample(
-    docs: DataFrame, target_keys: DataFrame, share: float, key: str = "doc_id", text: str = "text", seed: int = 0
-) -> DataFrame:
-    """(key, log_weight, score, kept) for every row of ``docs``.
+class Resampling:
+    """A draw of documents towards a target, for the rows of ``docs``.
 
     ``target_keys`` holds, in its one column, the keys of documents that show what is
     wanted; at most TARGET_DOCUMENTS of them are used, chosen by hash. ``share`` of all rows
     is kept; rows that tie with the last one stay too. The noise comes from a hash of
     the key and ``seed``, so a repeated task draws the same. Without target documents every
     weight is 0 up to smoothing and the draw is uniform. A NULL or empty text has
-    weight 0. Repeated rows and NULL keys stay, further columns are ignored and an empty
-    table gives no rows.
+    weight 0. Repeated rows and NULL keys stay and an empty table gives no rows.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    wanted = target_keys.toDF("key").dropna().distinct().orderBy(F.xxhash64("key"), "key").limit(TARGET_DOCUMENTS)
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    flagged = rows.join(F.broadcast(wanted.withColumn("wanted", F.lit(True))), "key", "left")
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(flagged.select("text", F.col("wanted").isNotNull().alias("is_target"))))
 
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            bucket, text = buckets_of(part.column("text"))
-            weights = np.bincount(text, ratios.value[bucket], part.num_rows)
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(weights, pa.float64())], ["key", "log_weight"])
-
-    even = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weighed = rows.mapInArrow(weigh, f"key {kind}, log_weight double").withColumn("score", F.col("log_weight") - F.log(-F.log(even)))
-    scores = stored(weighed, "importance-weights")
-    cut = scores.agg(F.percentile_approx(-F.col("score"), share, RANK_ACCURACY)).first()[0]
-    return scores.select(F.col("key").alias(key), "log_weight", "score", (-F.col("score") <= F.lit(cut)).alias("kept"))
-
-
-def choose_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    def __init__(self, docs: DataFrame, target_keys: DataFrame, share: float, key: str = "doc_id", text: str = "text", seed: int = 0):
+        self.docs, self.key = docs, key
+        wanted = target_keys.toDF("key").dropna().distinct().orderBy(F.xxhash64("key"), "key").limit(TARGET_DOCUMENTS)
+        rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+        flagged = rows.join(F.broadcast(wanted.withColumn("wanted", F.lit(True))), "key", "left")
+        ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(flagged.select("text", F.col("wanted").isNotNull().alias("is_target"))))
+
+        def weigh(texts: pa.Array) -> pa.Array:
+            weights = [np.zeros(0)]
+            for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+                bucket, owner = buckets_of(part.column("text"))
+                weights.append(np.bincount(owner, ratios.value[bucket], part.num_rows))
+            return pa.array(np.concatenate(weights))
+
+        self.weight = F.arrow_udf(weigh, "double")(docs[text])
+        even = (F.pmod(F.xxhash64(docs[key], F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+        self.noise = F.log(-F.log(even))
+        scores = docs.select(docs[key].alias("key"), self.weight.alias("log_weight"), self.noise.alias("noise"))
+        self.scores = stored(scores.select("key", "log_weight", (F.col("log_weight") - F.col("noise")).alias("score")), "importance-weights")
+        self.cut = F.lit(self.scores.agg(F.percentile_approx(-F.col("score"), share, RANK_ACCURACY)).first()[0])
+
+    def verdicts(self) -> DataFrame:
+        """(key, log_weight, score, kept) for every row."""
+        return self.scores.select(F.col("key").alias(self.key), "log_weight", "score", (-F.col("score") <= self.cut).alias("kept"))
+
+    def kept(self) -> DataFrame:
+        """The rows that are kept, with all columns. They are weighed again where they lie, so no text is moved."""
+        return self.docs.where(-(self.weight - self.noise) <= self.cut)
+
+
+def choose_good_documents(docs: DataFrame, labels: DataFrame) -> Resampling:
     """Resample documents towards those labelled good.
 
     The target are documents with quality 1 that aren't toxic. As many documents stay
@@ -104,9 +113,9 @@ def choose_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("quality").isNotNull())
     share = known.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     good = known.where((F.col("quality") == 1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False)))
-    return resample(docs, good.select("doc_id"), 1.0 if share is None else share)
+    return Resampling(docs, good.select("doc_id"), 1.0 if share is None else share)
 
 
 def document_importance(spark: SparkSession, root: str) -> DataFrame:
     """Importance weight and verdict of every document."""
-    return choose_good_documents(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet"))
+    return choose_good_documents(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")).verdicts()

@@ -31,7 +31,7 @@ MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 #: Distinct words remembered by a worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: A word with the spaces before it, once spaces are written as markers.
 WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 #: Texts on which the rebuilt tokenizer must agree with the SentencePiece library.

@@ -179,9 +179,12 @@ def test_junk_is_sampled_out(spark, docs):
     rows = [(i, prose(i, 80) if i % 4 else " ".join(f"{w}$$$ !!" for w in prose(i, 40).split())) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(100)], "doc_id long, quality int, toxic int")
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = {r.doc_id for r in importance_sampling.choose_good_documents(frame, labels).where("kept").collect()}
-    assert kept == {i for i in range(200) if i % 4}
-    assert importance_sampling.choose_good_documents(docs, labels.limit(0)).where("kept").count() == docs.count()
+    drawn = importance_sampling.choose_good_documents(frame, labels)
+    assert {r.doc_id for r in drawn.verdicts().where("kept").collect()} == {i for i in range(200) if i % 4}
+    assert {tuple(r) for r in drawn.kept().collect()} == {r for r in rows if r[0] % 4}
+    unlabelled = importance_sampling.choose_good_documents(docs, labels.limit(0))
+    assert unlabelled.verdicts().where("kept").count() == unlabelled.kept().count() == docs.count()
+    assert importance_sampling.choose_good_documents(docs.limit(0), labels).kept().count() == 0
 
 
 def test_later_passages_are_cut(spark, docs):
