@@ -28,8 +28,7 @@ def only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble those labelled good."""
-    judged = choose_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return only(docs, judged.where("kept"))
+    return choose_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).kept()
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
