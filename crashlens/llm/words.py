@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time; one longer text is still handled whole.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
