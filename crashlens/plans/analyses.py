@@ -12,7 +12,7 @@ is the pairs themselves, builds a row-level join, and it salts heavy keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import labels as L
@@ -182,6 +182,20 @@ SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID FROM (
   FROM ({KNOWN_STYLE_ETHNICITY_PAIRS_SQL})) WHERE rn = 1
 """
 
+
+@reads("primary_person", "units")
+def ethnicity_ranks_by_body_style(persons: DataFrame, units: DataFrame) -> DataFrame:
+    """Every ethnicity ranked within each body style by person-unit pairs, without unknown values."""
+    # A body style has one row for each ethnicity, so its window is small.
+    order = Window.partitionBy("VEH_BODY_STYL_ID").orderBy(*by_count_then_label("pair_count", "PRSN_ETHNICITY_ID"))
+    return known_style_ethnicity_pairs.plan(persons, units).withColumn("rank", F.row_number().over(order))
+
+
+ETHNICITY_RANKS_BY_BODY_STYLE_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY VEH_BODY_STYL_ID ORDER BY pair_count DESC, PRSN_ETHNICITY_ID) AS INTEGER) AS rank
+FROM ({KNOWN_STYLE_ETHNICITY_PAIRS_SQL})
+"""
+
 # ---------------------------------------------------------------- analysis 6
 
 

@@ -33,16 +33,21 @@ CRASH_COLUMNS_UTC_SQL = (
     "CRASH_ID, timezone('UTC', CRASH_TS) AS CRASH_TS, timezone('UTC', RPT_TS) AS RPT_TS, CRASH_SEV_ID, "
     "CNTY_NAME, CITY_NAME, RPT_STREET_NAME, LATITUDE, LONGITUDE, NARRATIVE"
 )
-CRASH_LATEST_REPORTS_SQL = f"""
+
+def current_reports_sql(*ties: str) -> str:
+    """SQL for the current report of every crash; ``ties`` decide between rows of one time, severity and narrative."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ("RPT_TS", "CRASH_SEV_ID", "NARRATIVE", *ties))
+    return f"""
 SELECT {CRASH_COLUMNS_UTC_SQL} FROM (
-  SELECT *, row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_TS DESC NULLS LAST,
-         CRASH_SEV_ID DESC NULLS LAST, NARRATIVE DESC NULLS LAST, CRASH_TS DESC NULLS LAST,
-         CNTY_NAME DESC NULLS LAST, CITY_NAME DESC NULLS LAST, RPT_STREET_NAME DESC NULLS LAST,
-         LATITUDE DESC NULLS LAST, LONGITUDE DESC NULLS LAST) AS rn
-  FROM crashes) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY CRASH_ID ORDER BY {order}) AS rn FROM crashes) WHERE rn = 1
 """
 
 
+CRASH_LATEST_REPORTS_SQL = current_reports_sql(
+    "CRASH_TS", "CNTY_NAME", "CITY_NAME", "RPT_STREET_NAME", "LATITUDE", "LONGITUDE"
+)
+
+
 def _summary(crashes, units, persons, charges, damages) -> DataFrame:
     """Report fields and child counts per crash; 0 where a crash has no child rows.
 
@@ -355,7 +360,7 @@ SELECT node AS CRASH_ID, min(comp) AS component_id FROM reach GROUP BY node
 """
 
 
-_FACTOR_COLUMNS = ["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID"]
+FACTOR_COLUMNS = ["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "CONTRIB_FACTR_P1_ID"]
 
 
 @reads("units")
@@ -367,7 +372,7 @@ def contributing_factor_counts(units: DataFrame) -> DataFrame:
     included) and crash_count (distinct CRASH_ID citing it).
     """
     slots = units.select(
-        "CRASH_ID", F.explode(F.array(*[F.col(c) for c in _FACTOR_COLUMNS])).alias("factor")
+        "CRASH_ID", F.explode(F.array(*[F.col(c) for c in FACTOR_COLUMNS])).alias("factor")
     ).where(F.col("factor").isNotNull())
     return slots.groupBy("factor").agg(
         rows().alias("mention_count"), F.countDistinct("CRASH_ID").alias("crash_count")
@@ -376,7 +381,7 @@ def contributing_factor_counts(units: DataFrame) -> DataFrame:
 
 CONTRIBUTING_FACTOR_COUNTS_SQL = f"""
 SELECT factor, count(*) AS mention_count, count(DISTINCT CRASH_ID) AS crash_count FROM (
-  {" UNION ALL ".join(f"SELECT CRASH_ID, {c} AS factor FROM units" for c in _FACTOR_COLUMNS)})
+  {" UNION ALL ".join(f"SELECT CRASH_ID, {c} AS factor FROM units" for c in FACTOR_COLUMNS)})
 WHERE factor IS NOT NULL GROUP BY factor
 """
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-
+from functools import wraps
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.session import scratch_path
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -65,6 +67,25 @@ def write_table(
     return path
 
 
+def saved(frame: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Write ``frame`` as a new table at ``out`` and return it, read back.
+
+    ``out`` defaults to a fresh folder below the shared working folder.
+    """
+    spark = frame.sparkSession
+    return spark.read.parquet(write_table(frame, out or scratch_path(spark, name)))
+
+
+def written_as_table(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``query(spark, root)`` write its result as a table, at ``out`` if given; see :func:`saved`."""
+
+    @wraps(query)
+    def job(spark: SparkSession, root: str, out: str | None = None, **params) -> DataFrame:
+        return saved(query(spark, root, **params), query.__name__, out)
+
+    return job
+
+
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Every data file below ``folder``, recursively, skipping the hidden and
     bookkeeping names (``_*``, ``.*``) that Spark's readers skip too."""
