@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import linked_groups
-from crashlens.llm.tables import stored
+from crashlens.llm.tables import dropped, stored
 from crashlens.llm.words import SPACED, distinct, mix, shingles, split_words, text_slices
 
 #: Shingle counts are kept in so many hashed counters. They only decide the order of shingles,
@@ -35,6 +35,8 @@ LEAST_MATCHES, MOST_MATCHES = 8, 16
 SIZE_STEP = 1.05
 #: Ratio between neighbouring classes of the number of edits.
 EDITS_STEP = 1.3
+#: Homes with fewer nodes are compared pair by pair.
+LARGE_HOME = 16
 #: Cost of comparing two sets in full, in shared prefix shingles read.
 COMPARISON_COST = 20.0
 
@@ -154,11 +156,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def linkable(postings: DataFrame, percent: int) -> DataFrame:
     """Prefix shingles that several nodes have, of nodes that have enough of them to be linked with any other."""
     used = postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = stored(postings.join(used.select("shingle"), "shingle"), "shared-shingles")
+    common = stored(postings.join(used.select("shingle"), "shingle"), "shared-shingles")
     # A partner may be smaller, and then demands fewer matches.
     fewest = F.least(F.lit(LEAST_MATCHES), F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100))
-    nodes = shared.groupBy("node", "n").agg(F.count("*").alias("found")).where(F.col("found") >= fewest)
-    return stored(shared.join(nodes.select("node"), "node"), "linkable-shingles")
+    nodes = common.groupBy("node", "n").agg(F.count("*").alias("found")).where(F.col("found") >= fewest)
+    shared = stored(common.join(nodes.select("node"), "node"), "linkable-shingles")
+    dropped(common)
+    return shared
 
 
 def leaders_met(shared: DataFrame, percent: int) -> DataFrame:
@@ -197,15 +201,20 @@ def placed(met: DataFrame, groups: DataFrame) -> DataFrame:
 def similar_groups(postings: DataFrame, known: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, component) for nodes that are linked with another one."""
     shared = linkable(postings, percent)
+    dropped(postings)
     met = leaders_met(shared, percent)
     # Counted for one leader at a time, so too low at worst; the later steps are exact.
     pairs = met.where("node != leader AND found >= demand").select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst"))
     pairs = stored(pairs.distinct(), "leader-pairs")
-    first = linked_groups(verified(pairs, sets_of(nodes_in(pairs, "src", "dst"), known, rows, size), percent))
+    sets = sets_of(nodes_in(pairs, "src", "dst"), known, rows, size)
+    first = linked_groups(verified(pairs, sets, percent))
+    dropped(sets)
 
     homes = placed(met, first)
     members = in_open_homes(homes)
-    edits = edits_at_home(members, sets_of(nodes_in(members, "node", "centre"), known, rows, size))
+    sets = sets_of(nodes_in(members, "node", "centre"), known, rows, size)
+    edits = edits_at_home(members, sets)
+    dropped(sets)
     around = pairs_at_home(edits, percent)
 
     # Shingles that still meet in several homes: compare across homes only.
@@ -226,9 +235,10 @@ def similar_groups(postings: DataFrame, known: DataFrame, rows: DataFrame, size:
 
 
 def in_open_homes(homes: DataFrame) -> DataFrame:
-    """(node, outside, centre) for the nodes of homes that have nodes outside their group."""
+    """(node, outside, centre) for the nodes of large homes that have nodes outside their group."""
     outside = F.col("component") != F.col("home")
-    open_homes = homes.where(outside).select("centre").distinct()
+    sizes = homes.groupBy("centre").agg(F.count("*").alias("nodes"), F.max(outside).alias("open"))
+    open_homes = stored(sizes.where((F.col("nodes") >= LARGE_HOME) & F.col("open")).select("centre"), "large-homes")
     return stored(homes.join(open_homes, "centre", "left_semi").select("node", outside.alias("outside"), "centre"), "open-homes")
 
 
