@@ -5,6 +5,7 @@ whole. Items are therefore partitioned by size. For each partition, documents ar
 through overlapping windows about as long as its items: any passage of that length lies
 within one window. The windows' MinHash values are compared with those of the items, and
 each match is verified by the exact share of the item's shingles found around the window.
+Items of a few shingles need all of them, so these are looked up directly.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.tables import stored
 from crashlens.llm.words import ALPHANUMERIC, shingles, split_words, text_slices
 
 SHINGLE = 5
@@ -25,6 +27,10 @@ MIN_CONTAINED = 0.8
 #: Hash functions of a signature. An item of which MIN_CONTAINED is present shares a fifth or
 #: more of its window's shingles, so one in a million is missed.
 HASHES = 64
+#: Of up to so many shingles, MIN_CONTAINED means all.
+FEW = 4
+#: Characters of scripts that are written without spaces: Thai, Lao, Khmer, Burmese, kana and Chinese characters.
+UNSPACED = "[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
 #: Shingles of the smallest windows' halves; each further partition doubles them.
 SMALLEST = 8
 #: Text of the items that are searched for in one pass over the documents.
@@ -62,6 +68,11 @@ class SizePartition:
         return np.repeat(place, number), self.owners[at]
 
 
+def word_texts(text: Column) -> Column:
+    """Lower-case text in which each character of an unspaced script is a word of its own."""
+    return F.regexp_replace(F.lower(text), f"({UNSPACED})", " $1 ")
+
+
 class ItemIndex:
     """Test items, partitioned by size."""
 
@@ -69,22 +80,44 @@ class ItemIndex:
         found, first = shingles(split_words(pa.array(texts, pa.string()), ALPHANUMERIC), SHINGLE)
         self.sets = [np.unique(found[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         by_size: dict[int, list[int]] = defaultdict(list)
+        few = [i for i, own in enumerate(self.sets) if 0 < len(own) <= FEW]
+        rarest = np.array([self.sets[i][0] for i in few], np.uint64)
+        order = np.argsort(rarest, kind="stable")
+        self.few, self.few_values = np.array(few, np.int64)[order], rarest[order]
         for i, n in enumerate(np.diff(first).tolist()):
-            if n:
+            if len(self.sets[i]) > FEW:
                 by_size[max(SMALLEST, 1 << (n - 1).bit_length())].append(i)
         self.partitions = [SizePartition.of(size, items, self.sets) for size, items in sorted(by_size.items())]
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """(text, item, share of the item found, first word of the window), best window first."""
         found, first = shingles(split_words(texts, ALPHANUMERIC), SHINGLE)
-        if not len(found) or not self.partitions:
-            return
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        if len(found):
+            self._search_few(found, first, best)
+        if len(found) and self.partitions:
+            self._search_windows(found, first, best)
+        for (t, i), (share, at) in sorted(best.items()):
+            yield t, i, share, at
+
+    def _search_few(self, found: np.ndarray, first: np.ndarray, best: dict[tuple[int, int], tuple[float, int]]) -> None:
+        """Items of a few shingles, wherever one of these stands."""
+        low, high = (np.searchsorted(self.few_values, found, side) for side in ("left", "right"))
+        for at in np.flatnonzero(low < high).tolist():
+            t = int(np.searchsorted(first, at, "right")) - 1
+            begin = max(at - 2 * FEW, int(first[t]))
+            for i in self.few[low[at] : high[at]].tolist():
+                if (t, i) not in best and np.isin(self.sets[i], found[begin : min(at + 2 * FEW, int(first[t + 1]))]).all():
+                    best[t, i] = 1.0, begin - int(first[t])
+
+    def _search_windows(self, found: np.ndarray, first: np.ndarray, best: dict[tuple[int, int], tuple[float, int]]) -> None:
+        """Larger items, by the MinHash values of windows of their size."""
         # Blocks run on from one text into the next; only the check keeps to one text.
         # A column holds a block, so that minima are taken over whole rows at a time.
         columns = -(-len(found) // self.partitions[-1].size) * self.partitions[-1].size // SMALLEST
         blocks = np.resize(found, columns * SMALLEST).reshape(columns, SMALLEST).T.copy()
         minima = np.stack([(blocks * m).min(0) for m in MULTIPLIERS])
-        size, best = SMALLEST, {}
+        size = SMALLEST
         for part in self.partitions:
             while size < part.size:
                 minima, size = np.minimum(minima[:, ::2], minima[:, 1::2]), 2 * size
@@ -100,8 +133,6 @@ class ItemIndex:
                     if share > best.get((t, i), (0.0, 0))[0]:
                         best[t, i] = float(share), max(at - int(first[t]), 0)
                     t += 1
-        for (t, i), (share, at) in sorted(best.items()):
-            yield t, i, share, at
 
 
 def find_contained_items(
@@ -112,19 +143,21 @@ def find_contained_items(
 
     An item is found where ``min_contained`` or more of its distinct five-word shingles stand
     within one stretch of a document, letter case and punctuation aside; ``contained`` is that
-    share and ``near_word`` the word at which the stretch's window begins. Items of fewer than five
-    words are too short to tell and are never found, nor is anything in NULL or short texts. Pairs come once,
+    share and ``near_word`` the word at which the stretch's window begins. Characters of scripts without spaces count as
+    words. Items of fewer than five words are too short to tell and are never found (:func:`too_short` lists them), nor is
+    anything in NULL or short texts. Pairs come once,
     with the largest share, also for repeated rows. NULL keys stay, further columns are ignored and empty
     tables give no rows.
 
-    Many items are searched for in several passes, each with a set of items of bounded size.
+    Many items are searched for in several passes, each with a set of items of bounded size. What a pass finds is stored
+    before the next one begins, so only one set is held at a time.
     """
     spark = docs.sparkSession
     kind, item_kind = docs.schema[key].dataType.simpleString(), items.schema[item_key].dataType
-    wanted = items.select(items[item_key].alias("item"), F.lower(items[item_text]).alias("text")).dropna(subset=["text"]).distinct()
+    wanted = items.select(items[item_key].alias("item"), word_texts(items[item_text]).alias("text")).dropna(subset=["text"]).distinct()
     size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
-    rows = docs.select(docs[key].alias("key"), F.lower(docs[text]).alias("text"))
+    rows = docs.select(docs[key].alias("key"), word_texts(docs[text]).alias("text"))
 
     def search_for(own: list) -> DataFrame:
         index = spark.sparkContext.broadcast(ItemIndex([r["text"] for r in own]))
@@ -138,7 +171,12 @@ def find_contained_items(
                     item = pa.array([names.value[i] for i in found])
                     yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(texts)), item, pa.array(shares), pa.array(words, pa.int64())], ["key", "item", "contained", "near_word"])
 
-        return rows.mapInArrow(search, f"key {kind}, item {item_kind.simpleString()}, contained double, near_word bigint")
+        matches = rows.mapInArrow(search, f"key {kind}, item {item_kind.simpleString()}, contained double, near_word bigint")
+        if passes > 1:
+            matches = stored(matches, "benchmark-matches")
+            index.unpersist()
+            names.unpersist()
+        return matches
 
     part_of = F.pmod(F.xxhash64("item", "text"), F.lit(passes))
     found = search_for(wanted.where(part_of == 0).collect())
@@ -149,6 +187,12 @@ def find_contained_items(
     return grouped.select(F.col("key").alias(key), F.col("item").alias(item_key), "best.contained", (-F.col("best.col2")).alias("near_word"))
 
 
+def too_short(items: DataFrame, item_text: str = "text") -> DataFrame:
+    """The items that are never searched for, as they have fewer words than a shingle."""
+    words = F.regexp_count(word_texts(items[item_text]), F.lit("[0-9a-z\\x{80}-\\x{10FFFF}]+"))
+    return items.where(F.coalesce(words, F.lit(0)) < SHINGLE)
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item found in a document."""
     docs, items = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "benchmark"))

@@ -245,11 +245,11 @@ def in_open_homes(homes: DataFrame) -> DataFrame:
 def edits_at_home(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``members`` (node, outside, centre) with how they differ from their centre: n, centre_n and edits.
 
-    Outside the group only nodes that have more in common with the centre than not matter. ``edits`` has the
-    shingles that just one of the node and the centre has.
+    Outside the group, nodes with more edits than half their shingles are left out: their edits are rare and fill their
+    prefixes, so these don't meet the group. ``edits`` has the shingles that just one of the node and the centre has.
     """
     found = edits_from(members, sets)
-    return stored(found.where(~F.col("outside") | (F.size("edits") <= F.col("n"))), "edits")
+    return stored(found.where(~F.col("outside") | (2 * F.size("edits") <= F.col("n"))), "edits")
 
 
 def edits_from(members: DataFrame, sets: DataFrame) -> DataFrame:

@@ -118,6 +118,11 @@ class Codec:
             MARKER in p.piece.lstrip(MARKER) for p in model.pieces if p.type in (NORMAL, USER_DEFINED)
         )
         self.known: dict[str, tuple[int, ...]] = {}
+        # Unigram models of the tokenizers library also match the names of special pieces where a text spells them out.
+        self.names = self.library = None
+        if model.trainer_spec.model_type == UNIGRAM:
+            special = [re.escape(p.piece) for p in model.pieces if p.type not in (NORMAL, USER_DEFINED)]
+            self.names, self.library = re.compile("|".join(special)), SentencePieceProcessor(model_proto=data)
         # Byte pieces below 0x80 are whole characters; longer ones need the library.
         self.shown: dict[int, str] = {}
         for i, p in enumerate(model.pieces):
@@ -133,6 +138,8 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Piece ids of each text, without begin and end pieces."""
+        if self.names and any(map(self.names.search, texts)):
+            return [self.library.encode(t) if self.names.search(t) else self.encode([t])[0] for t in texts]
         if not self.by_word:
             return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         cut = [WORD.findall(self.normalise(text)) for text in texts]

@@ -126,6 +126,19 @@ def test_benchmark_items_are_found_in_long_documents(spark, docs):
     assert decontamination.find_contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark, monkeypatch):
+    chinese, thai = "今天天气很好我们去公园散步吧", "วันนี้อากาศดีมาก"
+    texts = ["A quick, brown fox jumps over", "quick brown fox jumps", f"x {chinese} y", f"x {chinese[:9]} {chinese[10:]}", f"({thai})", LONG]
+    items = ["quick brown fox jumps over", "brown fox jumps", chinese, thai, " ".join(LONG.split()[500:506]), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {r.item_id for r in decontamination.too_short(items).collect()} == {1, 5}
+    for size in (decontamination.PASS_BYTES, 40):
+        monkeypatch.setattr(decontamination, "PASS_BYTES", size)
+        found = decontamination.find_contained_items(docs, items).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (2, 2), (4, 3), (5, 4)}
+
+
 def test_licences(docs):
     found = by_id(license_scan.scan_licenses(docs))
     assert (found[16].base_labels, found[16].labels, found[16].n_base, found[16].first_word, found[16].score) == ("mit", "mit", 1, 1, 1.0)
@@ -163,6 +176,34 @@ def test_sentencepiece_round_trip_and_parity(docs):
         assert found[i].lossless
 
 
+def test_sentencepiece_agrees_on_whole_documents(spark, sf0001):
+    """Every document of the smallest table, piece by piece."""
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        texts = [r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
+        sentencepiece_codec.check_parity(file.read(), texts)
+
+
+def test_unigram_models(spark, scratch):
+    """A small model written out for this test: bytes, letters and a few words with scores."""
+    model = sentencepiece_codec.sentencepiece_model_pb2.ModelProto()
+    scored = {"▁the": -2.0, "▁cat": -3.5, "▁c": -4.0, "at": -3.0, "th": -3.2, "e": -4.5, "s": -4.6, "▁": -3.9, "er": -4.1}
+    scored |= {letter: -6.0 - i / 10 for i, letter in enumerate("abcdfghiklmnoprtuvwy")}
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256)), *((p, s, 1) for p, s in scored.items())]
+    for piece, score, kind in pieces:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.trainer_spec.model_type = sentencepiece_codec.UNIGRAM
+    model.trainer_spec.byte_fallback = True
+    model.normalizer_spec.name = "identity"
+    model.normalizer_spec.remove_extra_whitespaces = False
+    with open(f"{scratch}/unigram.model", "wb") as file:
+        file.write(model.SerializeToString())
+    texts = ["the cats chatter", "other weather", "über the 猫", "", " the  cat "]
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{scratch}/unigram.model")
+    found = by_id(sentencepiece_codec.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), f"{scratch}/unigram.model"))
+    assert [found[i].piece_ids for i in range(len(texts))] == library.encode(texts)
+    assert all(r.lossless for r in found.values())
+
+
 def test_languages_of_unseen_texts(spark, docs):
     made = {"xx": "aeiou", "yy": "bcdfg"}
     rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(letters, k=4)) for k in range(40)), lang) for lang, letters in made.items() for i in range(40)]
