@@ -28,3 +28,18 @@ def linked_groups(links: DataFrame) -> DataFrame:
             step = smallest.toDF("component", "name")
             names = stored(names.join(step, "component", "left").select("id", F.coalesce("name", "component").alias("component")), "names")
     return names
+
+
+def with_components(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``texts`` (key, node, ...) with ``component_id``: the smallest key of the texts that links lead to.
+
+    ``groups`` (id, component) has the linked nodes. A text without a node has its own key. What is known of each
+    component and node is stored before it is joined, so that Spark can split those with many rows.
+    """
+    keys = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("own"))
+    nodes = keys.join(groups.toDF("node", "component"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = stored(nodes, "keyed-nodes")
+    smallest = stored(nodes.groupBy("component").agg(F.min("own").alias("smallest")), "smallest-keys")
+    names = stored(nodes.join(smallest, "component").select("node", "smallest"), "component-keys")
+    component = F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("smallest"))
+    return texts.join(names, "node", "left").withColumn("component_id", component).drop("smallest")

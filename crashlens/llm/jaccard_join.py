@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.components import linked_groups
+from crashlens.llm.components import linked_groups, with_components
 from crashlens.llm.tables import dropped, stored
 from crashlens.llm.words import SPACED, distinct, mix, shingles, split_words, text_slices
 
@@ -356,14 +356,8 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "
     seen[counted["counter"].to_numpy()] = counted["seen"].to_numpy()
     postings = stored(prefixes(rows, size, percent, seen), "prefix-shingles")
     texts = known.where("counter IS NULL").select("key", "n_shingles", "node")
-    groups = similar_groups(postings, texts, rows, size, percent).withColumnRenamed("id", "node")
-    nodes = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"))
-    nodes = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = nodes.groupBy("component").agg(F.min("key").alias("smallest"))
-    named = nodes.join(smallest, "component").select("node", "smallest")
-    return texts.join(named, "node", "left").select(
-        F.col("key").alias(key), "n_shingles", F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("smallest")).alias("component_id")
-    )
+    found = with_components(texts, similar_groups(postings, texts, rows, size, percent))
+    return found.select(F.col("key").alias(key), "n_shingles", "component_id")
 
 
 def near_identical_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm.components import linked_groups
+from crashlens.llm.components import linked_groups, with_components
 from crashlens.llm.jaccard_join import edits_from, nodes_in, pairs_at_home, sets_of, text_sets, verified
 from crashlens.llm.tables import stored
 from crashlens.llm.words import mix, text_slices
@@ -161,13 +161,8 @@ def link_near_copies(docs: DataFrame, size: int = 5, percent: int = 85, key: str
     homes = differing_groups(crowded, linked_groups(links))
     groups = linked_groups(links.union(pairs_at_home(stored(edits_from(homes, sets), "edits"), percent)))
 
-    texts = known.select("key", "n_shingles", "node")
-    named = texts.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key")).join(groups.toDF("node", "component"), "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("key").alias("smallest"))
-    found = texts.join(named.join(smallest, "component").select("node", "smallest"), "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("smallest"))
-    return found.select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("key")).alias("kept"))
+    found = with_components(known.select("key", "n_shingles", "node"), groups)
+    return found.select(F.col("key").alias(key), "n_shingles", "component_id", F.col("component_id").eqNullSafe(F.col("key")).alias("kept"))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
