@@ -1,62 +1,36 @@
 """A current crash table kept by merging report batches, latest report wins.
 
-Layout below ``target``::
-
-    deltas/batch-<n>/attempt-<id>/     each merged batch's own latest reports
-    compacted/batch-<n>/attempt-<id>/  the whole table as of batch n
-
-Merging a batch writes only that batch (its latest report per crash), so a
-merge costs the batch, not the table; every ``compact_every`` batches the
-deltas are folded into a compacted table keyed by CRASH_ID. Reading takes
-the newest compaction plus the later deltas and applies the same
-latest-wins aggregate. That aggregate is associative, commutative and
-idempotent, so the result is the same for any split of the reports into
-batches, in any order, and re-applying a batch changes nothing.
-
-Batches are numbered by writer. A named writer, such as a stream, keeps its
-own deltas and compactions below ``target/writers/<name>``, so equal batch
-numbers of two writers are never taken for the same batch.
+Merging a batch appends its latest report per crash to an ordinary Parquet
+table; reading keeps the latest report of each crash over all batches. That
+aggregate is associative, commutative and idempotent, so the result is the
+same for any split of the reports into batches, in any order, and merging a
+batch again, whole or in part, changes nothing. A merge therefore costs the
+batch and not the table, and needs no record of what was merged before.
+
+The table is partitioned by writer, because Spark jobs that append to one
+folder at the same time disturb each other. Jobs that never run at the same
+time may share a writer's name.
+
+Every merge adds files. To start afresh with one report per crash, merge
+``current_crash_table`` of the old folder into a new one.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.operators.dedup import current_reports
-from crashlens.sources import sinks
-from crashlens.sources.batches import batch_id_of, committed_paths, folded, publish_and_compact
+from crashlens.sources.sinks import append_rows, appended_rows
 from crashlens.sources.tables import ddl
 
 
-def writer_folder(target: str, writer: str | None) -> str:
-    target = target.rstrip("/")
-    return f"{target}/writers/{writer}" if writer else target
+def merge_report_batch(target: str, batch: DataFrame, writer: str = "batches") -> None:
+    """Merge a batch of crash reports into the table at ``target``."""
+    append_rows(current_reports(batch), f"{target.rstrip('/')}/writer={quote(writer, safe='')}")
 
 
 def current_crash_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current crash table, from the batches of all writers."""
-    reports = folded(spark, target, ddl("crashes"), lambda rows: rows)
-    for writer in sinks.list_children(spark, writer_folder(target, None) + "/writers"):
-        reports = reports.unionByName(folded(spark, writer_folder(target, writer), ddl("crashes"), lambda rows: rows))
-    return current_reports(reports)
-
-
-def merge_delta(
-    spark: SparkSession, target: str, batch: DataFrame, batch_id: int, compact_every: int = 10, writer: str | None = None
-) -> None:
-    """Merge ``batch`` as number ``batch_id`` of ``writer`` (idempotent per writer and number)."""
-    publish_and_compact(current_reports(batch), writer_folder(target, writer), batch_id, ddl("crashes"), current_reports, compact_every)
-
-
-def merge_report_batch(
-    spark: SparkSession, target: str, batch: DataFrame, compact_every: int = 10, writer: str | None = None
-) -> int:
-    """Merge a batch of crash reports into the table at ``target``.
-
-    The batch gets the writer's next free batch number, which is returned.
-    Jobs that may merge at the same time need different ``writer`` names.
-    """
-    done = committed_paths(spark, f"{writer_folder(target, writer)}/deltas")
-    batch_id = batch_id_of(done[-1]) + 1 if done else 0
-    merge_delta(spark, target, batch, batch_id, compact_every, writer)
-    return batch_id
+    """The current report of every crash merged so far; empty before the first merge."""
+    return current_reports(appended_rows(spark, target, ddl("crashes")))

@@ -67,6 +67,23 @@ def write_table(
     return path
 
 
+def append_rows(frame: DataFrame, folder: str) -> None:
+    """Add the rows of ``frame`` to the Parquet table at ``folder``, which need not exist yet.
+
+    A stopped append may leave some of its rows, so append only what may be repeated: readers
+    must take the latest or largest row of each key.
+    """
+    frame.write.mode("append").parquet(folder)
+
+
+def appended_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of every row below ``folder``; no rows if it does not exist."""
+    empty = spark.createDataFrame([], schema)
+    if not exists(spark, folder):
+        return empty
+    return spark.read.schema(schema).parquet(folder).select(*empty.columns)
+
+
 def saved(frame: DataFrame, name: str, out: str | None = None) -> DataFrame:
     """Write ``frame`` as a new table at ``out`` and return it, read back.
 
@@ -107,9 +124,9 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The first complete ``attempt-*`` folder below ``folder``, or None."""
+    """The first complete ``attempt-*`` or ``attempt=*`` folder below ``folder``, or None."""
     for name in list_children(spark, folder):
-        if name.startswith("attempt-") and is_complete(spark, f"{folder}/{name}"):
+        if name.startswith(("attempt-", "attempt=")) and is_complete(spark, f"{folder}/{name}"):
             return f"{folder}/{name}"
     return None
 

@@ -1,10 +1,11 @@
 """Structured Streaming jobs over the crash feed.
 
 Every job reads extract files as they land in a folder, keeps its progress
-in a checkpoint folder, and can be stopped and started again at any point:
-the file source records which files each micro-batch took, and outputs are
-written once per batch id (see :mod:`crashlens.sources.batches`), so a
-micro-batch replayed after a stop is never published twice.
+in a checkpoint folder, and can be stopped and started again at any point.
+Running counts live in Spark's streaming state. Spark may replay the last
+micro-batch after a stop, so outputs are either written by Spark's own file
+sink, which publishes each micro-batch once, or hold rows that may be
+repeated: latest reports, and counts that only grow.
 
 Jobs start with an ``availableNow`` trigger by default (process what has
 arrived, then stop), which suits scheduled runs; pass ``trigger`` to run
@@ -19,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import labels as L
 from crashlens.plans.crash_views import utc_date
-from crashlens.plans.upsert import merge_delta
-from crashlens.sources.batches import committed_paths, folded, publish_and_compact, write_batch_once
+from crashlens.plans.upsert import merge_report_batch
+from crashlens.sources.sinks import append_rows, appended_rows
 from crashlens.sources.tables import ddl
 
 LATE_AFTER_SECONDS = 30 * 86_400
@@ -51,23 +52,18 @@ def start_crash_upsert(
     target: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    compact_every: int = 10,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge streaming crash reports into the current crash table at ``target``.
 
-    Each micro-batch is merged under the query's id and its own batch id with
-    :func:`crashlens.plans.upsert.merge_delta`, so a micro-batch replayed
-    after a stop is published once, a query with a new checkpoint never
-    collides with an earlier one, and the latest-wins merge makes any
-    batch order give the same table. Read it with
-    :func:`crashlens.plans.upsert.current_crash_table`.
+    Each query writes under its own id, so several may feed one table at the
+    same time. Read it with :func:`crashlens.plans.upsert.current_crash_table`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Spark keeps this id in the checkpoint, so it outlives restarts.
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        merge_delta(spark, target, batch, batch_id, compact_every, writer=query)
+        merge_report_batch(target, batch, writer=query)
 
     stream = read_stream(spark, source, "crashes", files_per_batch)
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, trigger)
@@ -88,8 +84,7 @@ def start_daily_crash_counts(
 
     Each (day, crash) is kept once in the streaming de-duplication state, so
     repeats and corrections count once and a report counts however late it
-    arrives; the per-day counts (one row per day) are republished after
-    every micro-batch.
+    arrives. Every micro-batch appends the new counts of the days that it changed.
     """
     counts = (
         read_stream(spark, source, "crashes", files_per_batch)
@@ -101,18 +96,15 @@ def start_daily_crash_counts(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out, batch_id)
+        append_rows(batch.repartition(1), out)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
 
 def daily_crash_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The per-day counts as of the last committed micro-batch."""
-    paths = committed_paths(spark, out)
-    if not paths:
-        return spark.createDataFrame([], "crash_date date, crash_count bigint")
-    return spark.read.parquet(paths[-1])
+    """The latest count of every day, which is its largest."""
+    counts = appended_rows(spark, out, "crash_date date, crash_count bigint")
+    return counts.groupBy("crash_date").agg(F.max("crash_count").alias("crash_count"))
 
 
 # ------------------------------------------------------------ late reports
@@ -127,44 +119,31 @@ def is_late(crash_ts: str = "CRASH_TS", report_ts: str = "RPT_TS") -> F.Column:
 def start_late_report_routing(
     spark: SparkSession,
     source: str,
-    main_out: str,
-    quarantine_out: str,
+    out: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Stream on-time reports to ``main_out`` and late ones to ``quarantine_out``.
+    """Route late reports to the quarantine ``out/late=true`` and all others to ``out/late=false``.
 
-    One query reads each report once: its micro-batch is cached, split by
-    :func:`is_late` and written to both outputs, each published once per
-    batch id, so every input row lands in exactly one output even when a
-    batch is replayed. Read the outputs with :func:`routed_rows`.
+    One query reads each report once and Spark's file sink records every
+    micro-batch it has published below ``out``, so every input row lands in
+    exactly one of the two, once. Read them with :func:`routed_rows`.
     """
-    late = is_late()
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch_once(batch.where(late), quarantine_out, batch_id)
-            write_batch_once(batch.where(~late), main_out, batch_id)
-        finally:
-            batch.unpersist()
+    routed = read_stream(spark, source, "crashes", files_per_batch).withColumn("late", is_late())
+    return _start(routed.writeStream.format("parquet").partitionBy("late").option("path", out), checkpoint, trigger)
 
-    stream = read_stream(spark, source, "crashes", files_per_batch)
-    return _start(stream.writeStream.foreachBatch(route), checkpoint, trigger)
 
-
-def routed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row routed to ``folder`` so far (one copy of each batch)."""
-    paths = committed_paths(spark, folder)
-    frame = spark.createDataFrame([], ddl("crashes"))
-    for path in paths:
-        frame = frame.unionByName(spark.read.schema(ddl("crashes")).parquet(path))
-    return frame
+def routed_rows(spark: SparkSession, out: str, late: bool) -> DataFrame:
+    """The reports routed so far: the quarantine, or the on-time rest."""
+    rows = appended_rows(spark, out, f"{ddl('crashes')}, late boolean")
+    return rows.where(F.col("late") == late).drop("late")
 
 
 # ------------------------------------------------------------ speeding makes
 
+SPEEDING_SCHEMA = "CRASH_ID bigint, kind string, VEH_MAKE_ID string, n bigint"
+
 
 def start_speeding_make_counts(
     spark: SparkSession,
@@ -173,15 +152,14 @@ def start_speeding_make_counts(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger: dict | None = None,
-    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep per-crash counts of licensed persons, speeding charges and units
     per make while all three tables stream in.
 
-    The three streams are unioned into one narrow stream; each micro-batch
-    publishes its per-crash count deltas. Counts are additive, so the
-    current per-make triple counts follow from the summed deltas at any time
-    (see :func:`speeding_make_running_counts`).
+    The three streams are unioned into one narrow stream, whose counts per
+    crash Spark keeps in its streaming state. Every micro-batch appends the
+    new counts of the crashes that it changed; the per-make triple counts
+    follow from them at any time (see :func:`speeding_make_running_counts`).
     """
     persons = read_stream(spark, sources["primary_person"], "primary_person", files_per_batch)
     charges = read_stream(spark, sources["charges"], "charges", files_per_batch)
@@ -197,28 +175,22 @@ def start_speeding_make_counts(
         )
         .unionByName(units.select("CRASH_ID", F.lit("unit").alias("kind"), "VEH_MAKE_ID"))
     )
+    counts = narrow.groupBy("CRASH_ID", "kind", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("CRASH_ID", "kind", "VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("n"))
-        publish_and_compact(delta, out, batch_id, SPEEDING_DELTA_SCHEMA, _sum_counts, compact_every)
-
-    return _start(narrow.writeStream.foreachBatch(publish), checkpoint, trigger)
-
-
-SPEEDING_DELTA_SCHEMA = "CRASH_ID bigint, kind string, VEH_MAKE_ID string, n bigint"
-
+        append_rows(batch, out)
 
-def _sum_counts(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("CRASH_ID", "kind", "VEH_MAKE_ID").agg(F.sum("n").cast("bigint").alias("n"))
+    return _start(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 
 
 def speeding_make_running_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Per-make triple counts from the per-crash counts committed so far."""
-    state = folded(spark, out, SPEEDING_DELTA_SCHEMA, _sum_counts)
+    """Per-make triple counts from the latest, that is largest, per-crash counts."""
+    counts = appended_rows(spark, out, SPEEDING_SCHEMA)
+    state = counts.groupBy("CRASH_ID", "kind", "VEH_MAKE_ID").agg(F.max("n").alias("n"))
     kind = F.col("kind")
-    persons = state.where(kind == "person").groupBy("CRASH_ID").agg(F.sum("n").alias("_p"))
-    charges = state.where(kind == "charge").groupBy("CRASH_ID").agg(F.sum("n").alias("_c"))
-    units = state.where(kind == "unit").groupBy("CRASH_ID", "VEH_MAKE_ID").agg(F.sum("n").alias("_u"))
+    persons = state.where(kind == "person").select("CRASH_ID", F.col("n").alias("_p"))
+    charges = state.where(kind == "charge").select("CRASH_ID", F.col("n").alias("_c"))
+    units = state.where(kind == "unit").select("CRASH_ID", "VEH_MAKE_ID", F.col("n").alias("_u"))
     return (
         persons.join(charges, "CRASH_ID")
         .join(units, "CRASH_ID")

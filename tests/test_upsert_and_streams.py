@@ -17,7 +17,7 @@ def test_batches_in_any_order_and_repeated(spark, sf0001, scratch):
     crashes = spark.read.parquet(f"{sf0001}/crashes.parquet")
     part = F.pmod(F.xxhash64(*crashes.columns), F.lit(3))
     for k in [2, 0, 0, 1, 2]:
-        merge_report_batch(spark, f"{scratch}/target", crashes.where(part == k), compact_every=2)
+        merge_report_batch(f"{scratch}/target", crashes.where(part == k))
     assert_same(current_crash_table(spark, f"{scratch}/target"), duck(sf0001), CRASH_LATEST_REPORTS_SQL)
 
 
@@ -53,7 +53,7 @@ def test_streams_resume_after_stop(spark, sf0001, scratch):
         S.await_all(S.start_daily_crash_counts(spark, src, f"{scratch}/daily", f"{scratch}/ck2", files_per_batch=1))
         S.await_all(
             S.start_late_report_routing(
-                spark, src, f"{scratch}/main", f"{scratch}/late", f"{scratch}/ck3", files_per_batch=1
+                spark, src, f"{scratch}/routed", f"{scratch}/ck3", files_per_batch=1
             )
         )
     assert_same(current_crash_table(spark, f"{scratch}/target"), con, CRASH_LATEST_REPORTS_SQL)
@@ -63,9 +63,10 @@ def test_streams_resume_after_stop(spark, sf0001, scratch):
         "SELECT CAST(timezone('UTC', CRASH_TS) AS DATE) AS crash_date, count(DISTINCT CRASH_ID) AS crash_count "
         "FROM crashes WHERE CRASH_TS IS NOT NULL GROUP BY 1",
     )
-    late = S.routed_rows(spark, f"{scratch}/late")
-    main = S.routed_rows(spark, f"{scratch}/main")
+    late = S.routed_rows(spark, f"{scratch}/routed", late=True)
+    main = S.routed_rows(spark, f"{scratch}/routed", late=False)
     assert late.count() + main.count() == crashes.count()
+    assert rows_of_spark(late) == rows_of_spark(crashes.where(S.is_late()))
     assert rows_of_spark(late.unionByName(main)) == rows_of_spark(crashes)
 
 
@@ -77,7 +78,7 @@ GROUP BY 1
 """
 
 
-def test_speeding_counts_stream_with_compaction(spark, sf0001, scratch):
+def test_speeding_counts_stream_resumes_after_stop(spark, sf0001, scratch):
     names = ["primary_person", "charges", "units"]
     sources = {t: f"{scratch}/in/{t}" for t in names}
     for k in (0, 1):
@@ -85,38 +86,59 @@ def test_speeding_counts_stream_with_compaction(spark, sf0001, scratch):
             _deliver(spark, spark.read.parquet(f"{sf0001}/{t}.parquet"), sources[t], k)
         S.await_all(
             S.start_speeding_make_counts(
-                spark, sources, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1, compact_every=2
+                spark, sources, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1
             )
         )
     assert_same(S.speeding_make_running_counts(spark, f"{scratch}/out"), duck(sf0001), SPEEDING_TRIPLES_SQL)
 
 
-def test_replayed_batch_is_published_once(spark, sf0001, scratch):
-    from crashlens.plans.upsert import merge_delta
-    from crashlens.sources.batches import committed_paths
+def _forget_last_commit(checkpoint):
+    """Put a stream back to where it stood before it recorded its last micro-batch as done."""
+    last = max((int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()))
+    os.remove(f"{checkpoint}/commits/{last}")
+    checksum = f"{checkpoint}/commits/.{last}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
 
-    crashes = spark.read.parquet(f"{sf0001}/crashes.parquet")
-    part = F.pmod(F.xxhash64(*crashes.columns), F.lit(2))
-    target = f"{scratch}/target"
-    merge_delta(spark, target, crashes.where(part == 0), 0, compact_every=2)
-    merge_delta(spark, target, crashes.where(part == 1), 1, compact_every=2)
-    before = rows_of_spark(current_crash_table(spark, target))
-    # A crash after publishing batch 1 but before its commit replays it.
-    merge_delta(spark, target, crashes.where(part == 1), 1, compact_every=2)
-    assert len(committed_paths(spark, f"{target}/deltas")) == 2
-    assert len(committed_paths(spark, f"{target}/compacted")) == 1
-    assert rows_of_spark(current_crash_table(spark, target)) == before
-    assert_same(current_crash_table(spark, target), duck(sf0001), CRASH_LATEST_REPORTS_SQL)
+
+def test_replayed_micro_batches_change_nothing(spark, sf0001, scratch):
+    names = ["crashes", "primary_person", "charges", "units"]
+    sources = {t: f"{scratch}/in/{t}" for t in names}
+    for t in names:
+        for k in (0, 1):
+            _deliver(spark, spark.read.parquet(f"{sf0001}/{t}.parquet"), sources[t], k)
+    jobs = {
+        "upsert": (S.start_crash_upsert, current_crash_table),
+        "daily": (S.start_daily_crash_counts, S.daily_crash_counts),
+        "late": (S.start_late_report_routing, lambda s, out: S.routed_rows(s, out, late=True)),
+        "speeding": (S.start_speeding_make_counts, S.speeding_make_running_counts),
+    }
+    for name, (start, read) in jobs.items():
+        source = sources if name == "speeding" else sources["crashes"]
+        out, checkpoint = f"{scratch}/{name}", f"{scratch}/checkpoint-{name}"
+        S.await_all(start(spark, source, out, checkpoint, files_per_batch=2))
+        before = rows_of_spark(read(spark, out))
+        _forget_last_commit(checkpoint)
+        S.await_all(start(spark, source, out, checkpoint, files_per_batch=2))
+        assert before and rows_of_spark(read(spark, out)) == before, name
+
+
+def test_outputs_are_empty_before_the_first_batch(spark, scratch):
+    nowhere = f"{scratch}/nowhere"
+    assert current_crash_table(spark, nowhere).isEmpty()
+    assert S.daily_crash_counts(spark, nowhere).isEmpty()
+    assert S.routed_rows(spark, nowhere, late=True).isEmpty()
+    assert S.speeding_make_running_counts(spark, nowhere).isEmpty()
 
 
 def test_batches_of_several_writers_are_all_kept(spark, sf0001, scratch):
     crashes = spark.read.parquet(f"{sf0001}/crashes.parquet")
     part = F.pmod(F.xxhash64(*crashes.columns), F.lit(3))
     target = f"{scratch}/target"
-    merge_report_batch(spark, target, crashes.where(part == 0))
+    merge_report_batch(target, crashes.where(part == 0))
     for k in (1, 2):
         # Each delivery has a folder and a stream with a new checkpoint of its own.
         crashes.where(part == k).write.parquet(f"{scratch}/in-{k}")
         S.await_all(S.start_crash_upsert(spark, f"{scratch}/in-{k}", target, f"{scratch}/ck-{k}"))
-    assert len(os.listdir(f"{target}/writers")) == 2
+    assert len([n for n in os.listdir(target) if n.startswith("writer=")]) == 3
     assert_same(current_crash_table(spark, target), duck(sf0001), CRASH_LATEST_REPORTS_SQL)
