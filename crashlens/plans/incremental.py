@@ -18,13 +18,15 @@ raw history. Analysis 8 depends on the ten
 most frequent colours of *all* units, which a set can change, so it is
 re-derived from its per-crash states on every set.
 
-States live below ``state/states/<name>/``: deltas per set number and, every
-``compact_every`` sets, a compaction (see :mod:`crashlens.sources.batches`),
-all written once per set number so a stopped refresh resumes cleanly.
+Each state is an ordinary Parquet table below ``state/tables/<name>``,
+partitioned by set and, where it is looked up by crash, by crash-id range.
+A set's part is written once, so a stopped refresh resumes cleanly, and
+however many sets there are, a state is read by one scan.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +39,10 @@ from crashlens.operators.skew import skew_join
 from crashlens.plans import analyses as A
 from crashlens.plans.report import REPORT_INPUTS, answers, stored_table
 from crashlens.sources import sinks
-from crashlens.sources.batches import batch_folder, folded, publish_and_compact
 from crashlens.sources.csv_ingest import read_raw, typed_and_quarantine
-from crashlens.sources.sinks import complete_attempt, write_attempt
+from crashlens.sources.sinks import complete_attempt, write_attempt, write_table
 from crashlens.sources.tables import COLUMN_TYPES, ddl
 
-COMPACT_EVERY = 16
-NEVER = 1 << 62
 # Crash ids per range of the per-crash states' partitions. Ids grow with
 # the data, so a set's crashes fall in few ranges and its lookups of the
 # earlier state read only those ranges' folders.
@@ -75,8 +74,8 @@ def _zip_weight() -> F.Column:
 
 _UNIT_COLUMNS = ", ".join(f"{n} {k}" for n, k in COLUMN_TYPES["units"][1:])
 
-# name -> (schema, fold). Row states fold as a plain union and are never
-# compacted (they only grow); count states are summed and compacted.
+# name -> (schema, fold). Row states are the union of all sets' rows; count
+# states are summed.
 STATES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "male_persons": (ddl("primary_person"), _rows),
     "two_wheelers": (ddl("units"), _rows),
@@ -137,41 +136,43 @@ class States:
 
     def __init__(self, spark: SparkSession, state: str, current: int, ranges: list[int] | None = None):
         self.spark = spark
-        self.root = f"{state.rstrip('/')}/states"
+        self.root = f"{state.rstrip('/')}/tables"
         self.current = current
         self.ranges = ranges
 
-    def _read(self, name: str, upto: int, only_touched: bool) -> DataFrame:
-        schema, fold = STATES[name]
-        where = None
-        if name in RANGED and only_touched and self.ranges is not None:
-            where = F.col("crash_range").isin(*self.ranges) if self.ranges else F.lit(False)
-        frame = folded(self.spark, f"{self.root}/{name}", schema, fold, upto=upto, where=where)
-        return frame.drop("crash_range")
+    def _stored(self, name: str, first: int, last: int) -> DataFrame:
+        """The rows that sets ``first`` to ``last`` added to the state."""
+        schema, _ = STATES[name]
+        folder = f"{self.root}/{name}"
+        sets = [(int(part.removeprefix("set=")), part) for part in sinks.list_children(self.spark, folder) if part.startswith("set=")]
+        paths = [complete_attempt(self.spark, f"{folder}/{part}") for number, part in sets if first <= number <= last]
+        paths = [path for path in paths if path is not None]
+        empty = self.spark.createDataFrame([], schema)
+        if not paths:
+            return empty
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*empty.columns)
 
     def before(self, name: str) -> DataFrame:
         """The state summed over earlier sets (only the touched crash ranges)."""
-        return self._read(name, self.current - 1, only_touched=True)
+        rows_before = self._stored(name, 0, self.current - 1)
+        if name in RANGED and self.ranges is not None:
+            rows_before = rows_before.where(F.col("crash_range").isin(*self.ranges) if self.ranges else F.lit(False))
+        return STATES[name][1](rows_before).drop("crash_range")
 
     def now(self, name: str) -> DataFrame:
         """The whole state, this set included."""
-        return self._read(name, self.current, only_touched=False)
+        return STATES[name][1](self._stored(name, 0, self.current)).drop("crash_range")
 
     def add(self, name: str, delta: DataFrame) -> DataFrame:
-        schema, fold = STATES[name]
-        every = NEVER if fold is _rows else COMPACT_EVERY
-        partition_by = None
-        if name in RANGED:
-            delta = delta.withColumn("crash_range", crash_range(F.col("CRASH_ID")))
-            partition_by = ["crash_range"]
-        publish_and_compact(delta, f"{self.root}/{name}", self.current, schema, fold, every, partition_by)
-        return self.delta(name)
-
-    def delta(self, name: str) -> DataFrame:
-        """This set's own delta, as published."""
-        schema, _ = STATES[name]
-        folder = batch_folder(f"{self.root}/{name}/deltas", self.current)
-        return self.spark.read.schema(schema).parquet(complete_attempt(self.spark, folder)).drop("crash_range")
+        """Add this set's rows to the state, unless already done, and return them as stored."""
+        folder = f"{self.root}/{name}/set={self.current}"
+        if complete_attempt(self.spark, folder) is None:
+            partition_by = None
+            if name in RANGED:
+                delta = delta.withColumn("crash_range", crash_range(F.col("CRASH_ID")))
+                partition_by = ["crash_range"]
+            write_table(delta, f"{folder}/attempt={uuid.uuid4().hex}", partition_by=partition_by)
+        return self._stored(name, self.current, self.current).drop("crash_range")
 
 
 def _pair_delta(

@@ -11,10 +11,8 @@ from crashlens.sources.tables import CrashTables
 from tests.oracle import rows_of_spark
 
 
-def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch, monkeypatch):
-    # Compacting every second set exercises both compacted and delta reads.
+def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch):
     sets = 3
-    monkeypatch.setattr(I, "COMPACT_EVERY", 2)
     tables = CrashTables(spark, sf0001)
     sources = {t: f"{scratch}/arrivals/{t}" for t in R.REPORT_INPUTS}
     state = f"{scratch}/state"
@@ -36,6 +34,8 @@ def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch, monkeypatch
             assert rows_of_spark(I.refreshed_table(spark, state, name)) == rows_of_spark(
                 R.stored_table(spark, batch_out, name)
             ), (k, name)
+    before = I.States(spark, state, sets).before("ethnicity_per_crash")
+    assert before._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
     again = I.incremental_report_refresh(spark, sources, state)
     assert rows_of_spark(again) == rows_of_spark(got)
     assert I.completed_sets(spark, state, "plans") == list(range(1, sets + 1))
