@@ -27,7 +27,8 @@ however many sets there are, a state is read by one scan.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,16 @@ from crashlens.sources.tables import COLUMN_TYPES, ddl
 # the data, so a set's crashes fall in few ranges and its lookups of the
 # earlier state read only those ranges' folders.
 CRASH_RANGE = 1 << 20
+# Tables written at the same time. A set is small next to the cluster, so
+# its many short Spark jobs would otherwise leave most cores idle.
+WRITES_AT_ONCE = 6
+
+
+def _at_once(write: Callable[..., object], calls: Iterable[tuple]) -> None:
+    """Call ``write`` with each of ``calls``, several at a time; the first failure is raised."""
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        for done in [pool.submit(write, *call) for call in calls]:
+            done.result()
 
 
 def _summed(keys: list[str], *measures: str) -> Callable[[DataFrame], DataFrame]:
@@ -163,8 +174,11 @@ class States:
         """The whole state, this set included."""
         return STATES[name][1](self._stored(name, 0, self.current)).drop("crash_range")
 
-    def add(self, name: str, delta: DataFrame) -> DataFrame:
-        """Add this set's rows to the state, unless already done, and return them as stored."""
+    def add(self, deltas: dict[str, DataFrame]) -> None:
+        """Add this set's rows to each state, unless already done."""
+        _at_once(self._add, deltas.items())
+
+    def _add(self, name: str, delta: DataFrame) -> None:
         folder = f"{self.root}/{name}/set={self.current}"
         if complete_attempt(self.spark, folder) is None:
             partition_by = None
@@ -172,6 +186,9 @@ class States:
                 delta = delta.withColumn("crash_range", crash_range(F.col("CRASH_ID")))
                 partition_by = ["crash_range"]
             write_table(delta, f"{folder}/attempt={uuid.uuid4().hex}", partition_by=partition_by)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows this set added, as stored."""
         return self._stored(name, self.current, self.current).drop("crash_range")
 
 
@@ -192,6 +209,10 @@ def _pair_delta(
     return total.groupBy(*out).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def _counted(frame: DataFrame, *keys: str) -> DataFrame:
+    return frame.groupBy(*keys).agg(rows().alias("n"))
+
+
 def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFrame]) -> None:
     """Add the rows of set ``current`` (``new``: the four input tables' new rows)."""
     persons, units, charges, damages = (new[t] for t in ("primary_person", "units", "charges", "damages"))
@@ -200,64 +221,37 @@ def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFr
     touched = [r[0] for r in ids.select(crash_range(F.col("CRASH_ID")).alias("r")).distinct().collect()]
     s = States(spark, state, current, touched)
 
-    s.add("male_persons", A.male_persons.plan(persons))
-    s.add("two_wheelers", A.two_wheelers.plan(units))
-    s.add(
-        "female_states",
-        persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").groupBy("DRVR_LIC_STATE_ID").agg(rows().alias("n")),
-    )
     casualty = F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
-    s.add(
-        "make_casualties",
-        units.where(F.col("VEH_MAKE_ID") != "NA")
+    alcohol = L.has_alcohol_factor(F.col("CONTRIB_FACTR_1_ID"), F.col("CONTRIB_FACTR_2_ID"))
+    positive = L.is_true(F.col("PRSN_ALC_RSLT_ID") == "Positive")
+    known_ethnicity = ~F.col("PRSN_ETHNICITY_ID").isin(*L.EXCLUDED_ETHNICITIES)
+    known_style = ~F.col("VEH_BODY_STYL_ID").isin(*L.EXCLUDED_BODY_STYLES)
+    s.add({
+        "male_persons": A.male_persons.plan(persons),
+        "two_wheelers": A.two_wheelers.plan(units),
+        "female_states": _counted(persons.where(F.col("PRSN_GNDR_ID") == "FEMALE"), "DRVR_LIC_STATE_ID"),
+        "make_casualties": units.where(F.col("VEH_MAKE_ID") != "NA")
         .groupBy("VEH_MAKE_ID")
         .agg(F.sum(F.coalesce(casualty, F.lit(0))).cast("bigint").alias("s"), F.count(casualty).alias("n")),
-    )
-
-    # Analysis 5: person-unit pairs per (body style, ethnicity).
-    new_eth = s.add(
-        "ethnicity_per_crash",
-        persons.where(~F.col("PRSN_ETHNICITY_ID").isin(*L.EXCLUDED_ETHNICITIES))
-        .groupBy("CRASH_ID", "PRSN_ETHNICITY_ID").agg(rows().alias("n")),
-    )
-    new_style = s.add(
-        "style_per_crash",
-        units.where(~F.col("VEH_BODY_STYL_ID").isin(*L.EXCLUDED_BODY_STYLES))
-        .groupBy("CRASH_ID", "VEH_BODY_STYL_ID").agg(rows().alias("n")),
-    )
-    s.add(
-        "style_ethnicity_pairs",
-        _pair_delta(
-            _renamed(new_eth, "_p"),
-            _renamed(s.before("ethnicity_per_crash"), "_p"),
-            _renamed(new_style, "_u"),
-            _renamed(s.before("style_per_crash"), "_u"),
-            _pair_weight,
-            ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+        "ethnicity_per_crash": _counted(persons.where(known_ethnicity), "CRASH_ID", "PRSN_ETHNICITY_ID"),
+        "style_per_crash": _counted(units.where(known_style), "CRASH_ID", "VEH_BODY_STYL_ID"),
+        "units_per_crash": units.groupBy("CRASH_ID").agg(rows().alias("u"), count_if(alcohol).alias("a")),
+        "zip_persons": _counted(
+            persons.where(F.col("DRVR_ZIP").isNotNull()).withColumn("pos", positive), "CRASH_ID", "DRVR_ZIP", "pos"
         ),
-    )
-
-    # Analysis 6: kept unit-person pairs per ZIP.
-    alcohol = L.has_alcohol_factor(F.col("CONTRIB_FACTR_1_ID"), F.col("CONTRIB_FACTR_2_ID"))
-    new_units = s.add(
-        "units_per_crash", units.groupBy("CRASH_ID").agg(rows().alias("u"), count_if(alcohol).alias("a"))
-    )
-    new_zip = s.add(
-        "zip_persons",
-        persons.where(F.col("DRVR_ZIP").isNotNull())
-        .groupBy("CRASH_ID", "DRVR_ZIP", L.is_true(F.col("PRSN_ALC_RSLT_ID") == "Positive").alias("pos"))
-        .agg(rows().alias("n")),
-    )
-    s.add(
-        "zip_pairs",
-        _pair_delta(
-            new_zip, s.before("zip_persons"), new_units, s.before("units_per_crash"), _zip_weight, ["DRVR_ZIP"]
+        "heavy_insured_units": A.insured_heavy_units(units),
+        "no_damage_notes": A.no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY"),
+        # Analysis 8: per-crash counts; the colour test is applied on read.
+        "colour_counts": _counted(units, "VEH_COLOR_ID"),
+        "licensed_per_crash": _counted(A.licensed_drivers.plan(persons), "CRASH_ID"),
+        "speeding_per_crash": _counted(A.speeding_charges.plan(charges), "CRASH_ID"),
+        "valid_units_per_crash": _counted(
+            units.where(L.is_valid_plate_state(F.col("VEH_LIC_STATE_ID"))), "CRASH_ID", "VEH_MAKE_ID", "VEH_COLOR_ID"
         ),
-    )
+    })
 
     # Analysis 7: the pairs themselves.
-    new_heavy = s.add("heavy_insured_units", A.insured_heavy_units(units))
-    new_notes = s.add("no_damage_notes", A.no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY"))
+    new_heavy, new_notes = s.added("heavy_insured_units"), s.added("no_damage_notes")
     unit_cols = [c for c in new_heavy.columns if c != "CRASH_ID"]
     pairs = None
     for heavy, notes in (
@@ -267,17 +261,27 @@ def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFr
     ):
         part = skew_join(heavy, notes, "CRASH_ID").select("CRASH_ID", "DAMAGED_PROPERTY", *unit_cols)
         pairs = part if pairs is None else pairs.unionByName(part)
-    s.add("insured_severe_damage", pairs)
-
-    # Analysis 8: per-crash counts; the colour test is applied on read.
-    s.add("colour_counts", units.groupBy("VEH_COLOR_ID").agg(rows().alias("n")))
-    s.add("licensed_per_crash", A.licensed_drivers.plan(persons).groupBy("CRASH_ID").agg(rows().alias("n")))
-    s.add("speeding_per_crash", A.speeding_charges.plan(charges).groupBy("CRASH_ID").agg(rows().alias("n")))
-    s.add(
-        "valid_units_per_crash",
-        units.where(L.is_valid_plate_state(F.col("VEH_LIC_STATE_ID")))
-        .groupBy("CRASH_ID", "VEH_MAKE_ID", "VEH_COLOR_ID").agg(rows().alias("n")),
-    )
+    s.add({
+        # Analysis 5: person-unit pairs per (body style, ethnicity).
+        "style_ethnicity_pairs": _pair_delta(
+            _renamed(s.added("ethnicity_per_crash"), "_p"),
+            _renamed(s.before("ethnicity_per_crash"), "_p"),
+            _renamed(s.added("style_per_crash"), "_u"),
+            _renamed(s.before("style_per_crash"), "_u"),
+            _pair_weight,
+            ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+        ),
+        # Analysis 6: kept unit-person pairs per ZIP.
+        "zip_pairs": _pair_delta(
+            s.added("zip_persons"),
+            s.before("zip_persons"),
+            s.added("units_per_crash"),
+            s.before("units_per_crash"),
+            _zip_weight,
+            ["DRVR_ZIP"],
+        ),
+        "insured_severe_damage": pairs,
+    })
 
 
 def stored_tables(spark: SparkSession, state: str, current: int) -> dict[str, DataFrame]:
@@ -376,7 +380,8 @@ def refresh_report(
     files = {table: [] for table in REPORT_INPUTS}
     for row in plan.collect():
         files[row.table_name].append(row.path)
-    for table, paths in files.items():
+
+    def copy_files(table: str, paths: list[str]) -> None:
         folder = f"{state}/inputs/{table}/{_set_name(current)}"
         if complete_attempt(spark, folder) is None:
             if not paths:
@@ -387,6 +392,8 @@ def refresh_report(
             else:
                 frame = spark.read.format(file_format).load(paths)
             write_attempt(frame, folder)
+
+    _at_once(copy_files, files.items())
     new_rows = {
         table: spark.read.schema(ddl(table)).parquet(
             complete_attempt(spark, f"{state}/inputs/{table}/{_set_name(current)}")
@@ -396,9 +403,12 @@ def refresh_report(
     add_set(spark, state, current, new_rows)
     tables = stored_tables(spark, state, current)
     stored_folder = f"{state}/stored/{_set_name(current)}"
-    for name, frame in tables.items():
-        if name not in ROW_TABLES and complete_attempt(spark, f"{stored_folder}/{name}") is None:
+
+    def store(name: str, frame: DataFrame) -> None:
+        if complete_attempt(spark, f"{stored_folder}/{name}") is None:
             write_attempt(frame, f"{stored_folder}/{name}", single_file=True)
+
+    _at_once(store, [(name, frame) for name, frame in tables.items() if name not in ROW_TABLES])
     report_folder = f"{state}/reports/{_set_name(current)}/report"
     if complete_attempt(spark, report_folder) is None:
         report = answers(lambda name: refreshed_table(spark, state, name, current))
