@@ -129,6 +129,8 @@ def start_late_report_routing(
     One query reads each report once and Spark's file sink records every
     micro-batch it has published below ``out``, so every input row lands in
     exactly one of the two, once. Read them with :func:`routed_rows`.
+    Use a new ``out`` with a new checkpoint: the sink skips micro-batches whose
+    numbers it has recorded.
     """
     routed = read_stream(spark, source, "crashes", files_per_batch).withColumn("late", is_late())
     return _start(routed.writeStream.format("parquet").partitionBy("late").option("path", out), checkpoint, trigger)
