@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.counting import count_if
 from crashlens.operators.dedup import current_reports, distinct_rows
+from crashlens.operators.skew import heavy_keys
 from crashlens.session import scratch_path
-from crashlens.sources.sinks import write_table
+from crashlens.sources.sinks import saved
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
 #: Tables whose rows belong to a unit.
@@ -22,27 +24,47 @@ UNIT_TABLES = ("primary_person", "charges", "endorsements", "restrictions")
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 
 
-def without_parent(tables: CrashTables, name: str) -> dict[str, DataFrame]:
-    """Rows of a child table by what they lack: no_crash, and no_unit where rows belong to a unit."""
-    reported = tables["crashes"].select("CRASH_ID")
-    lacking = {"no_crash": tables[name].join(reported, "CRASH_ID", "left_anti")}
-    if name in UNIT_TABLES:
-        known = tables[name].join(reported, "CRASH_ID", "left_semi")
-        lacking["no_unit"] = known.join(tables["units"].select(*UNIT_KEY), UNIT_KEY, "left_anti")
-    return lacking
+def unmatched_keys(rows: DataFrame, parents: DataFrame, key: list[str]) -> DataFrame:
+    """Keys of ``rows`` that no parent has, each once. A key with a NULL has no parent.
+
+    One aggregate over both sides, which neither sorts nor joins them.
+    """
+    known = parents.select(*key).dropna().withColumn("_parent", F.lit(True))
+    keys = rows.select(*key).withColumn("_parent", F.lit(False)).unionByName(known)
+    return keys.groupBy(*key).agg(F.max("_parent").alias("_parent")).where(~F.col("_parent")).drop("_parent")
+
+
+def lacking_keys(tables: CrashTables, name: str) -> DataFrame:
+    """Keys of a child table whose rows can't stay, each once, with the ``reason``.
+
+    That is no_crash, or no_unit where rows belong to a unit.
+    """
+    no_crash = unmatched_keys(tables[name], tables["crashes"], ["CRASH_ID"])
+    if name not in UNIT_TABLES:
+        return no_crash.withColumn("reason", F.lit("no_crash"))
+    keys = tables[name].select(*UNIT_KEY).distinct().join(no_crash, "CRASH_ID", "left_semi")
+    no_unit = unmatched_keys(tables[name], tables["units"], UNIT_KEY).join(no_crash, "CRASH_ID", "left_anti")
+    return keys.withColumn("reason", F.lit("no_crash")).unionByName(no_unit.withColumn("reason", F.lit("no_unit")))
 
 
-def clean_rows(tables: CrashTables, name: str) -> DataFrame:
-    """The rows that stay: current reports, and distinct child rows whose crash and unit exist.
+def judged_rows(tables: CrashTables, name: str) -> DataFrame:
+    """Every distinct row of a child table once, with the ``reason`` why it can't stay, or NULL.
 
-    Parents are joined as they are, repeats included, so that Spark can split a crash id with many rows.
+    A catch-all crash can hold a tenth of all rows. Repeats are found among rows dealt out by all
+    their columns, and the rows of such a crash are dealt to several tasks to meet their reason.
     """
-    if name == "crashes":
-        return current_reports(tables["crashes"]).select(*tables["crashes"].columns)
-    rows = tables[name].join(tables["crashes"].select("CRASH_ID"), "CRASH_ID", "left_semi")
-    if name in UNIT_TABLES:
-        rows = rows.join(tables["units"].select(*UNIT_KEY), UNIT_KEY, "left_semi")
-    return distinct_rows(rows.select(*tables[name].columns))
+    rows, lacking = tables[name], lacking_keys(tables, name)
+    key = [c for c in lacking.columns if c != "reason"]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = F.broadcast(heavy_keys(rows, "CRASH_ID"))
+    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
+    distinct = distinct_rows(rows.repartition(partitions, *rows.columns)).join(heavy, "CRASH_ID", "left")
+    distinct = distinct.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), buckets).cast("int").alias("_salt"))
+    copied = lacking.join(heavy, "CRASH_ID", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+    copied = copied.select(*[F.col(c).alias(f"_{c}") for c in key], F.col("_salt").alias("_bucket"), "reason")
+    # Keys may be NULL, and such rows have a reason as well.
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], F.col("_salt") == F.col("_bucket"))
+    return distinct.join(copied.hint("merge"), same, "left").select(*rows.columns, "reason")
 
 
 def load_feed(spark: SparkSession, tables: CrashTables, out: str) -> DataFrame:
@@ -60,14 +82,17 @@ def load_feed(spark: SparkSession, tables: CrashTables, out: str) -> DataFrame:
     for name in CRASH_TABLES:
         columns = tables[name].columns
         tally(tables[name], name, "rows_in")
-        tally(spark.read.parquet(write_table(clean_rows(tables, name), f"{out}/clean/{name}")), name, "rows_out")
         if name == "crashes":
             tally(distinct_rows(tables[name]), name, "distinct")
+            clean = current_reports(tables[name]).select(*columns)
+            tally(saved(clean, name, f"{out}/clean/{name}"), name, "rows_out")
             continue
-        lacking = [distinct_rows(rows.select(*columns)).withColumn("reason", F.lit(reason)) for reason, rows in without_parent(tables, name).items()]
-        path = write_table(reduce(DataFrame.unionByName, lacking), f"{out}/quarantine/{name}")
-        quarantined = spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.col("reason").alias("outcome"))
-        tallies.append(quarantined)
+        judged = judged_rows(tables, name).persist(StorageLevel.DISK_ONLY)
+        clean = judged.where(F.col("reason").isNull()).select(*columns)
+        tally(saved(clean, name, f"{out}/clean/{name}"), name, "rows_out")
+        quarantined = saved(judged.where(F.col("reason").isNotNull()), name, f"{out}/quarantine/{name}")
+        tallies.append(quarantined.select(F.lit(name).alias("table_name"), F.col("reason").alias("outcome")))
+        judged.unpersist()
 
     outcomes = ["rows_in", "distinct", "no_crash", "no_unit", "rows_out"]
     counts = reduce(DataFrame.unionByName, tallies).groupBy("table_name")

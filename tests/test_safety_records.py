@@ -7,9 +7,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.plans import analyses, feed_load, nearby, records, road_safety
-from crashlens.sources.tables import CRASH_TABLES, CrashTables
+from crashlens.sources.tables import CRASH_TABLES, CrashTables, ddl
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -43,6 +44,20 @@ def test_loading_clean_tables_again_sets_nothing_aside(spark, sf001, scratch):
             assert (reasons.count("no_crash"), reasons.count("no_unit")) == (r.no_crash, r.no_unit)
 
 
+def test_rows_of_a_catch_all_crash_are_loaded_by_several_tasks(spark, scratch):
+    frames = {t: spark.createDataFrame([], ddl(t)) for t in CRASH_TABLES}
+    frames["crashes"] = spark.createDataFrame([(9, *[None] * 9)], ddl("crashes"))
+    units = spark.range(4000).selectExpr("9L AS CRASH_ID", "CAST(id AS int) AS UNIT_NBR", "'CAR' AS UNIT_DESC_ID")
+    frames["units"] = frames["units"].unionByName(units, allowMissingColumns=True)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        feed_load.load_feed(spark, CrashTables(spark, frames=frames), scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    written = spark.read.parquet(f"{scratch}/clean/units").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 4000 and max(r["count"] for r in written) < 3000
+
+
 def frequent_sets(baskets: list[set], least: int) -> dict[tuple, int]:
     """All sets that ``least`` baskets have, by extending the frequent ones by one item at a time."""
     items, found = sorted({i for b in baskets for i in b}), {}
