@@ -179,18 +179,19 @@ def sentinel_value_report_sql(tables: Mapping[str, list[str]]) -> str:
 
 @reads(*CRASH_TABLES)
 def orphan_child_rows(*frames: DataFrame) -> DataFrame:
-    """Child rows per (table, crash id) whose crash id has no crash report."""
+    """Child rows per (table, crash id) whose crash id has no crash report.
+
+    Reports and child rows are counted per crash by one aggregate: a task holds a few
+    counts for each of its crashes and neither sorts nor joins tables.
+    """
     tables = _bundle(frames)
-    reported = tables["crashes"].select("CRASH_ID").distinct()
-    parts = []
-    for table in CHILD_TABLES:
-        per_crash = tables[table].groupBy("CRASH_ID").agg(rows().alias("orphan_rows"))
-        parts.append(
-            per_crash.join(reported, "CRASH_ID", "left_anti").select(
-                F.lit(table).alias("table_name"), "CRASH_ID", "orphan_rows"
-            )
-        )
-    return _union_all(parts)
+    # A NULL crash id belongs to no report.
+    tables["crashes"] = tables["crashes"].where(F.col("CRASH_ID").isNotNull())
+    ids = _union_all([tables[t].select("CRASH_ID", F.lit(t).alias("table_name")) for t in CRASH_TABLES])
+    counts = ids.groupBy("CRASH_ID").agg(*[count_if(F.col("table_name") == t).alias(t) for t in CRASH_TABLES])
+    per_table = [F.struct(F.lit(t).alias("table_name"), F.col(t).alias("orphan_rows")) for t in CHILD_TABLES]
+    orphans = counts.where(F.col("crashes") == 0).select("CRASH_ID", F.inline(F.array(*per_table)))
+    return orphans.where(F.col("orphan_rows") > 0).select("table_name", "CRASH_ID", "orphan_rows")
 
 
 ORPHAN_CHILD_ROWS_SQL = " UNION ALL ".join(

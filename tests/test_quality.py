@@ -92,3 +92,8 @@ def test_distinct_times_are_exact_where_clocks_go_back(spark):
         assert Q.column_profile({"crashes": times}).first().distinct_count == 6
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_orphans_are_found_by_one_aggregate(spark, sf001):
+    plan = Q.orphan_child_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
