@@ -5,8 +5,8 @@ tokenizer: the normaliser's character map, the marker that stands for spaces,
 unigram scores or BPE merges, and the byte pieces for unknown characters.
 
 Where no piece goes on past a space, words are encoded on their own. Each task
-then encodes every distinct word once, in multithreaded batches, and looks the
-words of its texts up. Before a job starts, the rebuilt tokenizer is compared
+then encodes every distinct word once, in batches, and looks the words of its
+texts up. Before a job starts, the rebuilt tokenizer is compared
 with the SentencePiece library on texts that cover its special cases.
 """
 
@@ -30,8 +30,8 @@ from crashlens.llm.words import text_slices
 MARKER = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
-#: Distinct words remembered by a worker before it starts afresh.
-REMEMBERED = 100_000
+#: Distinct words remembered by a worker before it forgets those that its latest texts lack.
+REMEMBERED = 500_000
 #: A word with the spaces before it, once spaces are written as markers.
 WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 #: Texts on which the rebuilt tokenizer must agree with the SentencePiece library.
@@ -118,6 +118,8 @@ class Codec:
             MARKER in p.piece.lstrip(MARKER) for p in model.pieces if p.type in (NORMAL, USER_DEFINED)
         )
         self.known: dict[str, tuple[int, ...]] = {}
+        # Remembered words share these numbers to save memory.
+        self.numbers = list(range(len(model.pieces)))
         # Unigram models of the tokenizers library also match the names of special pieces where a text spells them out.
         self.names = self.library = None
         if model.trainer_spec.model_type == UNIGRAM:
@@ -143,13 +145,12 @@ class Codec:
         if not self.by_word:
             return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         cut = [WORD.findall(self.normalise(text)) for text in texts]
-        new = set(chain.from_iterable(cut)).difference(self.known)
+        present = set(chain.from_iterable(cut))
+        new = list(present.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(chain.from_iterable(cut))
-        new = list(new)
+            self.known = {word: self.known[word] for word in present.intersection(self.known)}
         for word, e in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = tuple(e.ids)
+            self.known[word] = tuple(map(self.numbers.__getitem__, e.ids))
         return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in cut]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
@@ -194,6 +195,8 @@ def encode_texts(docs: DataFrame, model_path: str, key: str = "doc_id", text: st
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task on every core already; threads of the library would compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         codec = codec_of(model.value)
         for part in text_slices(batches):
             texts = [t or "" for t in part.column("text").to_pylist()]

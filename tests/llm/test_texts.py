@@ -176,6 +176,17 @@ def test_sentencepiece_round_trip_and_parity(docs):
         assert found[i].lossless
 
 
+def test_sentencepiece_keeps_words_in_use_when_its_memory_is_full(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = sentencepiece_codec.Codec(file.read())
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED", 3)
+    codec.encode(["roads and rivers"])
+    kept = codec.known["▁roads"]
+    ids = codec.encode(["roads without bridges"])
+    assert codec.known["▁roads"] is kept and "▁rivers" not in codec.known
+    assert ids == [codec.tokenizer.encode("roads without bridges", add_special_tokens=False).ids]
+
+
 def test_sentencepiece_agrees_on_whole_documents(spark, sf0001):
     """Every document of the smallest table, piece by piece."""
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
