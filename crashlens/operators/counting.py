@@ -16,11 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Column of tables that hold equal rows once: how many rows each one stands for.
+COPIES = "_copies"
+
+
 def rows() -> Column:
     """count(*) as an aggregate expression."""
     return F.count(F.lit(1))
 
 
+def repeated(frame: DataFrame) -> DataFrame:
+    """Every row as often as its column ``COPIES`` says (once if that is NULL), without that column."""
+    copies = F.coalesce(F.col(COPIES), F.lit(1).cast("bigint"))
+    return frame.withColumn(COPIES, F.explode(F.sequence(F.lit(1).cast("bigint"), copies))).drop(COPIES)
+
+
 def value_counts(
     frame: DataFrame,
     columns: Sequence[str],

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import labels as L
-from crashlens.operators.counting import rows, count_if, pair_count, weighted_pair_counts
+from crashlens.operators.counting import COPIES, rows, count_if, pair_count, repeated, weighted_pair_counts
 from crashlens.operators.ranking import (
     by_count_then_label,
     first_per_group,
@@ -259,14 +259,27 @@ def no_damage_notes(damages: DataFrame) -> DataFrame:
     return damages.where(L.says_no_damage(F.col("DAMAGED_PROPERTY")))
 
 
+def units_with_notes(units: DataFrame, notes: DataFrame, **skew) -> DataFrame:
+    """Each unit with each wording of its crash's notes, and the number of notes so worded in ``COPIES``.
+
+    The catch-all crash gathers both units and notes, so its pairs grow with the square of the data.
+    Its notes have few wordings, so these rows don't; :func:`repeated` makes the pairs of them.
+    """
+    wordings = notes.groupBy("CRASH_ID", "DAMAGED_PROPERTY").agg(rows().alias(COPIES))
+    unit_cols = [c for c in units.columns if c != "CRASH_ID"]
+    return skew_join(units, wordings, "CRASH_ID", **skew).select("CRASH_ID", "DAMAGED_PROPERTY", *unit_cols, COPIES)
+
+
+def insured_severe_damage_wordings(damages: DataFrame, units: DataFrame, **skew) -> DataFrame:
+    """The rows of :func:`insured_severe_damage`, those of equally worded notes as one with their number."""
+    return units_with_notes(insured_heavy_units(units), no_damage_notes(damages), **skew)
+
+
 @reads("damages", "units")
 def insured_severe_damage(damages: DataFrame, units: DataFrame, **skew) -> DataFrame:
     """Damage-unit pairs: heavily damaged, liability-insured units in crashes
     whose property note says no damage. CRASH_ID, the note, then units columns."""
-    notes = no_damage_notes(damages).select("CRASH_ID", "DAMAGED_PROPERTY")
-    pairs = skew_join(insured_heavy_units(units), notes, "CRASH_ID", **skew)
-    unit_cols = [c for c in units.columns if c != "CRASH_ID"]
-    return pairs.select("CRASH_ID", "DAMAGED_PROPERTY", *unit_cols)
+    return repeated(insured_severe_damage_wordings(damages, units, **skew))
 
 
 @reads("damages", "units")

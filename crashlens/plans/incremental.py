@@ -4,7 +4,8 @@ Each new set of input rows adds a delta to a few states instead of
 re-running the analyses over everything received:
 
 * row states (male persons, two-wheelers, heavy insured units, no-damage
-  notes, analysis-7 pairs) take the set's new rows;
+  notes, analysis-7 pairs) take the set's new rows; pairs with equally worded
+  notes are one row with their number;
 * count states keyed by a label or by crash (female states, make totals,
   persons per crash and ethnicity, units per crash and body style, ...)
   take the set's counts and are summed on read.
@@ -34,9 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import labels as L
-from crashlens.operators.counting import count_if, rows
+from crashlens.operators.counting import COPIES, count_if, repeated, rows
 from crashlens.operators.ranking import by_count_then_label, first_per_group, ranked, top_k
-from crashlens.operators.skew import skew_join
 from crashlens.plans import analyses as A
 from crashlens.plans.report import REPORT_INPUTS, answers, stored_table
 from crashlens.sources import sinks
@@ -92,7 +92,7 @@ STATES: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "two_wheelers": (ddl("units"), _rows),
     "heavy_insured_units": (f"{ddl('units')}, crash_range bigint", _rows),
     "no_damage_notes": ("CRASH_ID bigint, DAMAGED_PROPERTY string, crash_range bigint", _rows),
-    "insured_severe_damage": (f"CRASH_ID bigint, DAMAGED_PROPERTY string, {_UNIT_COLUMNS}", _rows),
+    "insured_severe_damage": (f"CRASH_ID bigint, DAMAGED_PROPERTY string, {_UNIT_COLUMNS}, {COPIES} bigint", repeated),
     "female_states": ("DRVR_LIC_STATE_ID string, n bigint", _summed(["DRVR_LIC_STATE_ID"], "n")),
     "make_casualties": ("VEH_MAKE_ID string, s bigint, n bigint", _summed(["VEH_MAKE_ID"], "s", "n")),
     "ethnicity_per_crash": (
@@ -252,14 +252,13 @@ def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFr
 
     # Analysis 7: the pairs themselves.
     new_heavy, new_notes = s.added("heavy_insured_units"), s.added("no_damage_notes")
-    unit_cols = [c for c in new_heavy.columns if c != "CRASH_ID"]
     pairs = None
     for heavy, notes in (
         (s.before("heavy_insured_units"), new_notes),
         (new_heavy, s.before("no_damage_notes")),
         (new_heavy, new_notes),
     ):
-        part = skew_join(heavy, notes, "CRASH_ID").select("CRASH_ID", "DAMAGED_PROPERTY", *unit_cols)
+        part = A.units_with_notes(heavy, notes)
         pairs = part if pairs is None else pairs.unionByName(part)
     s.add({
         # Analysis 5: person-unit pairs per (body style, ethnicity).

@@ -15,7 +15,8 @@ complete attempt; earlier and incomplete ones are never read and never
 deleted by the job.
 
 The answers are derived from the stored tables as read back, not by
-running the analyses again.
+running the analyses again. Read tables with :func:`stored_table`: analysis 7's
+is stored with equally worded notes as one row and their number in ``_copies``.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.counting import rows
+from crashlens.operators.counting import COPIES, repeated, rows
 from crashlens.operators.ranking import ranked
 from crashlens.plans import analyses as A
 from crashlens.sources.sinks import complete_attempt, input_version, latest_attempt, write_current
@@ -43,7 +44,7 @@ STORED_TABLES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "make_casualties_top15": (A.make_casualties_top15.plan, ("units",)),
     "top_ethnicity_by_body_style": (A.top_ethnicity_by_body_style.plan, ("primary_person", "units")),
     "alcohol_top_zips": (A.alcohol_top_zips.plan, ("primary_person", "units")),
-    "insured_severe_damage": (A.insured_severe_damage.plan, ("damages", "units")),
+    "insured_severe_damage": (A.insured_severe_damage_wordings, ("damages", "units")),
     "speeding_make_counts": (A.speeding_make_counts.plan, ("primary_person", "charges", "units")),
 }
 
@@ -52,7 +53,8 @@ def stored_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     path = latest_attempt(spark, f"{out.rstrip('/')}/{name}")
     if path is None:
         raise FileNotFoundError(f"no complete copy of {name} below {out}")
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    return repeated(table) if COPIES in table.columns else table
 
 
 def _answer(frame: DataFrame, analysis: str, rank, label, value) -> DataFrame:

@@ -6,9 +6,11 @@ import os
 
 import pytest
 
+from crashlens.plans import analyses as A
+from crashlens.plans import incremental as I
 from crashlens.plans import report as R
 from crashlens.sources import sinks
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, ddl
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -92,3 +94,22 @@ def test_changed_input_replaces_the_report_and_unchanged_input_keeps_it(spark, s
     assert doubled == 2 * first
     assert later["two_wheelers"] == attempts["two_wheelers"]
     assert len(later["report"]) == 2
+
+
+def test_equally_worded_notes_are_stored_once_and_read_back_as_pairs(spark, scratch):
+    # Made-up rows: one crash with five damaged units and 41 notes of two wordings.
+    insured = {"FIN_RESP_TYPE_ID": "LIABILITY INSURANCE POLICY", "VEH_DMAG_SCL_1_ID": "DAMAGED 6"}
+    units = spark.createDataFrame([{"CRASH_ID": 9999999, "UNIT_NBR": n, **insured} for n in range(5)], ddl("units"))
+    damages = spark.createDataFrame([(9999999, "NONE")] * 40 + [(9999999, "NO DAMAGE TO FENCE")], ddl("damages"))
+    pairs = rows_of_spark(A.insured_severe_damage.plan(damages, units))
+    assert pairs.total() == 5 * 41
+
+    plan, _ = R.STORED_TABLES["insured_severe_damage"]
+    path = sinks.write_attempt(plan(damages, units), f"{scratch}/insured_severe_damage")
+    assert spark.read.parquet(path).count() == 5 * 2
+    assert rows_of_spark(R.stored_table(spark, scratch, "insured_severe_damage")) == pairs
+
+    others = {name: spark.createDataFrame([], ddl(name)) for name in ("primary_person", "charges")}
+    I.add_set(spark, f"{scratch}/state", 1, {"units": units, "damages": damages, **others})
+    assert spark.read.parquet(f"{scratch}/state/tables/insured_severe_damage/set=1/*").count() == 5 * 2
+    assert rows_of_spark(I.refreshed_table(spark, f"{scratch}/state", "insured_severe_damage", 1)) == pairs
