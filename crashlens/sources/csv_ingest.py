@@ -10,8 +10,9 @@ columns. Unknown columns pass through as text.
 
 Quoted fields may hold commas, doubled quotes and line breaks, so by
 default files are parsed whole (``multiLine``) and parallelism comes from
-the number of files; extracts known to have no line breaks inside fields
-can be split across tasks instead (``multi_line=False``). An empty field is
+the number of files. Large files are looked through first, and split across
+tasks if each of their lines holds a whole record; extracts known to be like
+that can skip the look (``multi_line=False``). An empty field is
 NULL, a quoted empty one an empty text; in columns of other types both are NULL.
 Records with too many or too few fields keep what fits and are quarantined.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crashlens.sources.sinks import file_size
 from crashlens.sources.tables import COLUMN_TYPES
 
 #: Column with the text of records that have too many or too few fields.
@@ -35,6 +37,12 @@ MALFORMED = "_malformed_record"
 QUOTED_EMPTY = "\x00"
 #: Files whose header lines are read at the same time.
 HEADERS_AT_ONCE = 8
+#: Files of more bytes are split across tasks if each of their lines holds a whole record.
+SPLIT_ABOVE_BYTES = 128 << 20
+
+_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+#: A line of complete fields. Lines of blanks are left out, as Spark skips them only in files that it splits.
+RECORD_LINE = rf"\A(?![\x00-\x20]+\z){_FIELD}(?:,{_FIELD})*+\r?\z"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -63,6 +71,14 @@ def files_by_header(spark: SparkSession, path: str | list[str], options: dict[st
     return groups
 
 
+def has_record_per_line(spark: SparkSession, file: str) -> bool:
+    """Whether each line of the file holds a whole record, so that its rows are the same if Spark splits it."""
+    lines = spark.read.option("lineSep", "\n").text(file)
+    returned = F.col("value").endswith("\r")
+    one_line_end = F.bool_and(returned) == F.bool_or(returned)
+    return bool(lines.agg(F.bool_and(F.col("value").rlike(RECORD_LINE)) & one_line_end).first()[0])
+
+
 def read_raw(
     spark: SparkSession,
     path: str | list[str],
@@ -76,9 +92,9 @@ def read_raw(
     ``infer_types`` lets Spark guess column types instead (an extra pass
     over the data, without ``MALFORMED``); only for extracts whose columns are not
     declared, since guessing drops leading zeros and types a column by its first values.
-    ``multi_line=False`` lets Spark split each file across many tasks, which
-    matters when one extract file is very large; use it only for extracts
-    whose quoted fields never hold a line break.
+    ``multi_line=False`` lets Spark split every file across many tasks without
+    looking through the large ones first; use it only for extracts whose quoted
+    fields never hold a line break.
     """
     options = dict(CSV_OPTIONS, multiLine="true" if multi_line else "false")
     groups = files_by_header(spark, path, options)
@@ -89,9 +105,14 @@ def read_raw(
         parts = []
         for header, files in groups.items():
             schema = StructType([StructField(name, StringType()) for name in [*header, MALFORMED]])
-            rows = spark.read.options(**options).schema(schema).csv(files)
-            texts = [F.when(rows[f"`{c}`"] == QUOTED_EMPTY, "").otherwise(rows[f"`{c}`"]).alias(c) for c in header]
-            parts.append(rows.select(*texts, MALFORMED))
+            large = [file for file in files if multi_line and file_size(spark, file) > SPLIT_ABOVE_BYTES]
+            split = [file for file in large if has_record_per_line(spark, file)]
+            others = sorted(set(files) - set(split))
+            for some, own in ((others, options), (split, options | {"multiLine": "false"})):
+                if some:
+                    rows = spark.read.options(**own).schema(schema).csv(some)
+                    texts = [F.when(rows[f"`{c}`"] == QUOTED_EMPTY, "").otherwise(rows[f"`{c}`"]).alias(c) for c in header]
+                    parts.append(rows.select(*texts, MALFORMED))
     if not parts:
         return spark.createDataFrame([], StructType([StructField(MALFORMED, StringType())]))
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

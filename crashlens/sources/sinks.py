@@ -123,6 +123,12 @@ def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in the file at ``path``."""
+    fs, file = _fs_path(spark, path)
+    return fs.getFileStatus(file).getLen()
+
+
 def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first complete ``attempt-*`` or ``attempt=*`` folder below ``folder``, or None."""
     for name in list_children(spark, folder):
