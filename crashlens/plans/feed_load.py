Feed load: compare child tables with their parents once, before reading rows

Symptom: crash_feed_load read each child table up to six times, and units and crashes again for every child table.
Evidence: Over 0.09 GB it read 44.1 million rows, shuffled 924 MB in 52 exchanges and used 99 CPU seconds. Whole rows were shuffled twice and sorted to meet the few keys without a parent.
Fix: Tables with the same parents are compared with the clean parents in one pass. The keys found are stored, so Spark knows their size and broadcasts them if they are few. Rows read are counted once per table.
Effect: at 1 GB of input CPU 2240 -> 1622 s, shuffle 9.51 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 8352 -> 6451 s, shuffle 56.92 -> 31.32 GB, spill 0.00 -> 0.00 GB, read 26.51 -> 23.94 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 2403 -> 1906 s, shuffle 9.38 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.95 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 338 -> 201 MB.

@@ -7,6 +7,7 @@ replaces, rows whose crash has no report, and rows whose unit doesn't exist. Eve
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from crashlens.session import scratch_path
 from crashlens.sources.sinks import saved
 from crashlens.sources.tables import CRASH_TABLES, CrashTables
 
+#: Tables whose rows belong to a crash only.
+CRASH_CHILDREN = ("units", "damages")
 #: Tables whose rows belong to a unit.
 UNIT_TABLES = ("primary_person", "charges", "endorsements", "restrictions")
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
@@ -34,37 +37,35 @@ def unmatched_keys(rows: DataFrame, parents: DataFrame, key: list[str]) -> DataF
     return keys.groupBy(*key).agg(F.max("_parent").alias("_parent")).where(~F.col("_parent")).drop("_parent")
 
 
-def lacking_keys(tables: CrashTables, name: str) -> DataFrame:
-    """Keys of a child table whose rows can't stay, each once, with the ``reason``.
+def lacking_keys(rows: DataFrame, clean: dict[str, DataFrame], key: list[str]) -> DataFrame:
+    """Keys of ``rows`` that can't stay, each once, with the ``reason``.
 
-    That is no_crash, or no_unit where rows belong to a unit.
+    That is no_crash, or no_unit where ``key`` names a unit. ``clean`` has the clean parent tables. Clean units
+    all have a crash, so only keys without such a unit are looked up among the crashes.
     """
-    no_crash = unmatched_keys(tables[name], tables["crashes"], ["CRASH_ID"])
-    if name not in UNIT_TABLES:
-        return no_crash.withColumn("reason", F.lit("no_crash"))
-    keys = tables[name].select(*UNIT_KEY).distinct().join(no_crash, "CRASH_ID", "left_semi")
-    no_unit = unmatched_keys(tables[name], tables["units"], UNIT_KEY).join(no_crash, "CRASH_ID", "left_anti")
-    return keys.withColumn("reason", F.lit("no_crash")).unionByName(no_unit.withColumn("reason", F.lit("no_unit")))
+    if key != UNIT_KEY:
+        return unmatched_keys(rows, clean["crashes"], key).withColumn("reason", F.lit("no_crash"))
+    known = clean["crashes"].select("CRASH_ID").withColumn("_crash", F.lit(True))
+    keys = unmatched_keys(rows, clean["units"], key).join(known, "CRASH_ID", "left")
+    no_crash = F.col("_crash").isNull() & F.col("CRASH_ID").isNotNull()
+    return keys.select(*key, F.when(no_crash, F.lit("no_crash")).otherwise(F.lit("no_unit")).alias("reason"))
 
 
-def judged_rows(tables: CrashTables, name: str) -> DataFrame:
+def judged_rows(rows: DataFrame, lacking: DataFrame, heavy: DataFrame, key: list[str]) -> DataFrame:
     """Every distinct row of a child table once, with the ``reason`` why it can't stay, or NULL.
 
     A catch-all crash can hold a tenth of all rows. Repeats are found among rows dealt out by all
     their columns, and the rows of such a crash are dealt to several tasks to meet their reason.
+    ``lacking`` has each key once for every ``_bucket`` of its crash.
     """
-    rows, lacking = tables[name], lacking_keys(tables, name)
-    key = [c for c in lacking.columns if c != "reason"]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = F.broadcast(heavy_keys(rows, "CRASH_ID"))
-    buckets = F.coalesce(F.col("_buckets"), F.lit(1))
-    distinct = distinct_rows(rows.repartition(partitions, *rows.columns)).join(heavy, "CRASH_ID", "left")
-    distinct = distinct.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), buckets).cast("int").alias("_salt"))
-    copied = lacking.join(heavy, "CRASH_ID", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
-    copied = copied.select(*[F.col(c).alias(f"_{c}") for c in key], F.col("_salt").alias("_bucket"), "reason")
+    distinct = distinct_rows(rows.repartition(partitions, *rows.columns)).join(F.broadcast(heavy), "CRASH_ID", "left")
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce(F.col("_buckets"), F.lit(1))).cast("int")
+    distinct = distinct.select(*rows.columns, salt.alias("_salt"))
+    reasons = lacking.select(*[F.col(c).alias(f"_{c}") for c in key], "_bucket", "reason")
     # Keys may be NULL, and such rows have a reason as well.
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], F.col("_salt") == F.col("_bucket"))
-    return distinct.join(copied.hint("merge"), same, "left").select(*rows.columns, "reason")
+    return distinct.join(reasons, same, "left").select(*rows.columns, "reason")
 
 
 def load_feed(spark: SparkSession, tables: CrashTables, out: str) -> DataFrame:
@@ -74,34 +75,43 @@ def load_feed(spark: SparkSession, tables: CrashTables, out: str) -> DataFrame:
     reason and those that stay. Loading the clean tables again sets nothing aside.
     """
     out = out.rstrip("/")
+    rows_in = {name: tables[name].count() for name in CRASH_TABLES}
     tallies = []
 
-    def tally(rows: DataFrame, table: str, outcome: str) -> None:
-        tallies.append(rows.select(F.lit(table).alias("table_name"), F.lit(outcome).alias("outcome")))
-
-    for name in CRASH_TABLES:
-        columns = tables[name].columns
-        tally(tables[name], name, "rows_in")
-        if name == "crashes":
-            tally(distinct_rows(tables[name]), name, "distinct")
-            clean = current_reports(tables[name]).select(*columns)
-            tally(saved(clean, name, f"{out}/clean/{name}"), name, "rows_out")
-            continue
-        judged = judged_rows(tables, name).persist(StorageLevel.DISK_ONLY)
-        clean = judged.where(F.col("reason").isNull()).select(*columns)
-        tally(saved(clean, name, f"{out}/clean/{name}"), name, "rows_out")
-        quarantined = saved(judged.where(F.col("reason").isNotNull()), name, f"{out}/quarantine/{name}")
-        tallies.append(quarantined.select(F.lit(name).alias("table_name"), F.col("reason").alias("outcome")))
-        judged.unpersist()
-
-    outcomes = ["rows_in", "distinct", "no_crash", "no_unit", "rows_out"]
+    def tally(rows: DataFrame, table: str, outcome: Column) -> None:
+        tallies.append(rows.select(F.lit(table).alias("table_name"), outcome.alias("outcome")))
+
+    crashes = tables["crashes"]
+    tally(distinct_rows(crashes), "crashes", F.lit("distinct"))
+    clean = {"crashes": saved(current_reports(crashes).select(*crashes.columns), "crashes", f"{out}/clean/crashes")}
+    tally(clean["crashes"], "crashes", F.lit("rows_out"))
+
+    # Tables with the same parents are compared with them together, and before their rows are read: Spark then
+    # knows how few keys lack a parent and sends these to the rows, which needn't be dealt out and sorted for that.
+    for names, key in ((CRASH_CHILDREN, ["CRASH_ID"]), (UNIT_TABLES, UNIT_KEY)):
+        keys = reduce(DataFrame.unionByName, [tables[name].select(*key) for name in names])
+        share = ceil(sum(rows_in[name] for name in names) / int(spark.conf.get("spark.sql.shuffle.partitions")))
+        heavy = saved(heavy_keys(keys, "CRASH_ID", share), "heavy_crashes")
+        lacking = lacking_keys(keys, clean, key).join(F.broadcast(heavy), "CRASH_ID", "left")
+        buckets = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
+        lacking = saved(lacking.select(*key, "reason", F.explode(buckets).alias("_bucket")), "lacking_keys")
+        for name in names:
+            judged = judged_rows(tables[name], lacking, heavy, key).persist(StorageLevel.DISK_ONLY)
+            stays = judged.where(F.col("reason").isNull()).select(*tables[name].columns)
+            clean[name] = saved(stays, name, f"{out}/clean/{name}")
+            tally(clean[name], name, F.lit("rows_out"))
+            quarantined = saved(judged.where(F.col("reason").isNotNull()), name, f"{out}/quarantine/{name}")
+            tally(quarantined, name, F.col("reason"))
+            judged.unpersist()
+
+    outcomes = ["distinct", "no_crash", "no_unit", "rows_out"]
     counts = reduce(DataFrame.unionByName, tallies).groupBy("table_name")
     counts = counts.agg(*[count_if(F.col("outcome") == o).alias(o) for o in outcomes])
     replaced = F.when(F.col("table_name") == "crashes", F.col("distinct") - F.col("rows_out")).otherwise(F.lit(0))
     counts = counts.withColumn("superseded", replaced)
     repeats = F.col("rows_in") - F.col("superseded") - F.col("no_crash") - F.col("no_unit") - F.col("rows_out")
-    every = spark.createDataFrame([(name,) for name in CRASH_TABLES], "table_name string")
-    found = every.join(counts, "table_name", "left").withColumn("repeats", repeats).fillna(0)
+    every = spark.createDataFrame(list(rows_in.items()), "table_name string, rows_in bigint")
+    found = every.join(counts, "table_name", "left").fillna(0).withColumn("repeats", repeats)
     return found.select("table_name", "rows_in", "repeats", "superseded", "no_crash", "no_unit", "rows_out")
 
 

@@ -9,7 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from crashlens.operators.skew import heavy_keys
 from crashlens.plans import analyses, feed_load, nearby, records, road_safety
+from crashlens.sources.sinks import saved
 from crashlens.sources.tables import CRASH_TABLES, CrashTables, ddl
 from tests.oracle import assert_same, duck
 
@@ -58,6 +60,38 @@ def test_rows_of_a_catch_all_crash_are_loaded_by_several_tasks(spark, scratch):
     assert sum(r["count"] for r in written) == 4000 and max(r["count"] for r in written) < 3000
 
 
+def test_rows_with_null_keys_and_repeats_are_set_aside(spark, scratch):
+    frames = {t: spark.createDataFrame([], ddl(t)) for t in CRASH_TABLES}
+
+    def fill(table: str, columns: str, rows: list[tuple]) -> None:
+        frames[table] = frames[table].unionByName(spark.createDataFrame(rows, columns), allowMissingColumns=True)
+
+    fill("crashes", "CRASH_ID bigint, CRASH_SEV_ID string", [(1, "A"), (1, "A"), (1, "B"), (None, "A")])
+    fill("units", "CRASH_ID bigint, UNIT_NBR int", [(1, 1), (1, 1), (1, None), (2, 1), (None, 1)])
+    fill("damages", "CRASH_ID bigint, DAMAGED_PROPERTY string", [(1, "FENCE"), (2, "FENCE"), (None, "FENCE"), (None, "FENCE")])
+    charged = [(1, 1), (1, 1), (1, 2), (1, None), (2, 1), (2, None), (None, 1), (None, None)]
+    fill("charges", "CRASH_ID bigint, UNIT_NBR int", charged)
+    account = {r.table_name: tuple(r)[1:] for r in feed_load.load_feed(spark, CrashTables(spark, frames=frames), scratch).collect()}
+    assert account == {
+        "crashes": (4, 1, 1, 0, 0, 2),
+        "units": (5, 1, 0, 2, 0, 2),
+        "damages": (4, 1, 0, 2, 0, 1),
+        "charges": (8, 1, 0, 2, 4, 1),
+        "primary_person": (0,) * 6,
+        "endorsements": (0,) * 6,
+        "restrictions": (0,) * 6,
+    }
+
+
+def test_rows_are_dealt_out_once_if_few_keys_lack_a_parent(spark, sf0001, scratch):
+    units = spark.read.parquet(f"{sf0001}/units.parquet")
+    heavy = saved(heavy_keys(units, "CRASH_ID"), "heavy", f"{scratch}/heavy")
+    few = spark.createDataFrame([(1, "no_crash", 0)], "CRASH_ID bigint, reason string, _bucket int")
+    judged = feed_load.judged_rows(units, saved(few, "few", f"{scratch}/few"), heavy, ["CRASH_ID"])
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def frequent_sets(baskets: list[set], least: int) -> dict[tuple, int]:
     """All sets that ``least`` baskets have, by extending the frequent ones by one item at a time."""
     items, found = sorted({i for b in baskets for i in b}), {}
