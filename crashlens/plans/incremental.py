@@ -11,11 +11,11 @@ re-running the analyses over everything received:
   take the set's counts and are summed on read.
 
 Pair counts over the crash-id join grow, for a new set, by
-``new x before + before x new + new x new`` per crash, where *before* is
-the state summed over earlier sets. The per-crash states are partitioned
-by crash-id range and *before* is read only for the ranges the set's own
-crashes fall in, so a set costs its own rows plus those ranges, never the
-raw history. Analysis 8 depends on the ten
+``new x (before + new) + before x new`` per crash, where *before* has the rows
+of earlier sets; products can be summed row by row, so these aren't summed first.
+The per-crash states are partitioned by crash-id range and *before* is read only
+for the ranges the set's own crashes fall in, so a set costs its own rows plus
+those ranges, never the raw history. Analysis 8 depends on the ten
 most frequent colours of *all* units, which a set can change, so it is
 re-derived from its per-crash states on every set.
 
@@ -71,18 +71,6 @@ def _rows(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def _renamed(frame: DataFrame, name: str) -> DataFrame:
-    return frame.withColumnRenamed("n", name)
-
-
-def _pair_weight() -> F.Column:
-    return F.col("_p") * F.col("_u")
-
-
-def _zip_weight() -> F.Column:
-    return F.col("n") * F.when(F.col("pos"), F.col("u")).otherwise(F.col("a"))
-
-
 _UNIT_COLUMNS = ", ".join(f"{n} {k}" for n, k in COLUMN_TYPES["units"][1:])
 
 # name -> (schema, fold). Row states are the union of all sets' rows; count
@@ -163,12 +151,21 @@ class States:
             return empty
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*empty.columns)
 
-    def before(self, name: str) -> DataFrame:
-        """The state summed over earlier sets (only the touched crash ranges)."""
-        rows_before = self._stored(name, 0, self.current - 1)
+    def before(self, name: str, and_added: bool = False) -> DataFrame:
+        """The rows of earlier sets, and this set's with ``and_added`` (only the touched crash ranges)."""
+        found = self._stored(name, 0, self.current if and_added else self.current - 1)
         if name in RANGED and self.ranges is not None:
-            rows_before = rows_before.where(F.col("crash_range").isin(*self.ranges) if self.ranges else F.lit(False))
-        return STATES[name][1](rows_before).drop("crash_range")
+            found = found.where(F.col("crash_range").isin(*self.ranges) if self.ranges else F.lit(False))
+        return found.drop("crash_range")
+
+    def added_ranges(self) -> list[int]:
+        """The crash ranges of the rows this set added, by the names of their folders."""
+        parts = set()
+        for name in RANGED:
+            parts.update(sinks.list_children(self.spark, complete_attempt(self.spark, f"{self.root}/{name}/set={self.current}")))
+        ranges = [part.removeprefix("crash_range=") for part in parts if part.startswith("crash_range=")]
+        # Rows without a crash id have a folder that isn't named by a number, and match no others.
+        return sorted(int(number) for number in ranges if number.removeprefix("-").isdigit())
 
     def now(self, name: str) -> DataFrame:
         """The whole state, this set included."""
@@ -192,21 +189,16 @@ class States:
         return self._stored(name, self.current, self.current).drop("crash_range")
 
 
-def _pair_delta(
-    new_left: DataFrame,
-    old_left: DataFrame,
-    new_right: DataFrame,
-    old_right: DataFrame,
-    weight: Callable[[], F.Column],
-    out: list[str],
-) -> DataFrame:
-    """Sum of weight over (new x old) + (old x new) + (new x new) crash pairs."""
-    parts = []
-    for left, right in ((new_left, old_right), (old_left, new_right), (new_left, new_right)):
-        joined = left.join(right, "CRASH_ID")
-        parts.append(joined.groupBy(*out).agg(F.sum(weight()).cast("bigint").alias("n")))
-    total = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return total.groupBy(*out).agg(F.sum("n").cast("bigint").alias("n"))
+def _pair_delta(s: States, left: str, right: str, weight: F.Column, out: list[str]) -> DataFrame:
+    """Sum of ``weight`` (of rows ``l`` and ``r``) over the pairs of a crash that this set adds."""
+    pairs = [
+        one.alias("l").join(other.alias("r"), "CRASH_ID").select(*out, weight.alias("n"))
+        for one, other in (
+            (s.added(left), s.before(right, and_added=True)),
+            (s.before(left), s.added(right)),
+        )
+    ]
+    return pairs[0].unionByName(pairs[1]).groupBy(*out).agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def _counted(frame: DataFrame, *keys: str) -> DataFrame:
@@ -216,10 +208,7 @@ def _counted(frame: DataFrame, *keys: str) -> DataFrame:
 def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFrame]) -> None:
     """Add the rows of set ``current`` (``new``: the four input tables' new rows)."""
     persons, units, charges, damages = (new[t] for t in ("primary_person", "units", "charges", "damages"))
-    ids = persons.select("CRASH_ID").unionByName(units.select("CRASH_ID")).unionByName(damages.select("CRASH_ID"))
-    # At most one row per crash range: a bounded summary, not the rows.
-    touched = [r[0] for r in ids.select(crash_range(F.col("CRASH_ID")).alias("r")).distinct().collect()]
-    s = States(spark, state, current, touched)
+    s = States(spark, state, current)
 
     casualty = F.col("TOT_INJRY_CNT").cast("bigint") + F.col("DEATH_CNT").cast("bigint")
     alcohol = L.has_alcohol_factor(F.col("CONTRIB_FACTR_1_ID"), F.col("CONTRIB_FACTR_2_ID"))
@@ -250,36 +239,19 @@ def add_set(spark: SparkSession, state: str, current: int, new: dict[str, DataFr
         ),
     })
 
-    # Analysis 7: the pairs themselves.
-    new_heavy, new_notes = s.added("heavy_insured_units"), s.added("no_damage_notes")
-    pairs = None
-    for heavy, notes in (
-        (s.before("heavy_insured_units"), new_notes),
-        (new_heavy, s.before("no_damage_notes")),
-        (new_heavy, new_notes),
-    ):
-        part = A.units_with_notes(heavy, notes)
-        pairs = part if pairs is None else pairs.unionByName(part)
+    s.ranges = s.added_ranges()
+    alcohol_units = F.when(F.col("l.pos"), F.col("r.u")).otherwise(F.col("r.a"))
     s.add({
         # Analysis 5: person-unit pairs per (body style, ethnicity).
         "style_ethnicity_pairs": _pair_delta(
-            _renamed(s.added("ethnicity_per_crash"), "_p"),
-            _renamed(s.before("ethnicity_per_crash"), "_p"),
-            _renamed(s.added("style_per_crash"), "_u"),
-            _renamed(s.before("style_per_crash"), "_u"),
-            _pair_weight,
-            ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"],
+            s, "ethnicity_per_crash", "style_per_crash", F.col("l.n") * F.col("r.n"), ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"]
         ),
         # Analysis 6: kept unit-person pairs per ZIP.
-        "zip_pairs": _pair_delta(
-            s.added("zip_persons"),
-            s.before("zip_persons"),
-            s.added("units_per_crash"),
-            s.before("units_per_crash"),
-            _zip_weight,
-            ["DRVR_ZIP"],
-        ),
-        "insured_severe_damage": pairs,
+        "zip_pairs": _pair_delta(s, "zip_persons", "units_per_crash", F.col("l.n") * alcohol_units, ["DRVR_ZIP"]),
+        # Analysis 7: the pairs themselves.
+        "insured_severe_damage": A.units_with_notes(
+            s.added("heavy_insured_units"), s.before("no_damage_notes", and_added=True)
+        ).unionByName(A.units_with_notes(s.before("heavy_insured_units"), s.added("no_damage_notes"))),
     })
 
 
@@ -298,7 +270,7 @@ def stored_tables(spark: SparkSession, state: str, current: int) -> dict[str, Da
         by_count_then_label("count", "VEH_COLOR_ID"),
     ).select("VEH_COLOR_ID")
     per_make = (
-        s.now("valid_units_per_crash")
+        s.before("valid_units_per_crash", and_added=True)
         .join(F.broadcast(colours), "VEH_COLOR_ID", "left_semi")
         .groupBy("CRASH_ID", "VEH_MAKE_ID")
         .agg(F.sum("n").alias("_u"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import incremental as I
 from crashlens.plans import report as R
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import CrashTables, ddl
 from tests.oracle import rows_of_spark
 
 
@@ -41,6 +41,33 @@ def test_refresh_after_each_set_equals_batch(spark, sf0001, scratch):
     assert I.completed_sets(spark, state, "plans") == list(range(1, sets + 1))
 
 
+def test_sets_that_share_crashes_are_paired_without_summing_earlier_sets(spark, scratch):
+    # The same rows come in both sets. Crash ids are repeated, NULL, negative and far apart.
+    ids = [1, 1, None, -5, 1 << 40]
+    made = {
+        "primary_person": ("PRSN_ETHNICITY_ID string, DRVR_ZIP string, PRSN_ALC_RSLT_ID string", ("WHITE", "78701", "Positive")),
+        "units": (
+            "VEH_BODY_STYL_ID string, VEH_DMAG_SCL_1_ID string, FIN_RESP_TYPE_ID string",
+            ("VAN", "DAMAGED 6", "LIABILITY INSURANCE POLICY"),
+        ),
+        "charges": ("CHARGE string", ("SPEEDING",)),
+        "damages": ("DAMAGED_PROPERTY string", ("NONE",)),
+    }
+    sources, frames = {t: f"{scratch}/arrivals/{t}" for t in R.REPORT_INPUTS}, {}
+    for t, (columns, values) in made.items():
+        rows = spark.createDataFrame([(i, *values) for i in ids], f"CRASH_ID bigint, {columns}")
+        frames[t] = spark.createDataFrame([], ddl(t)).unionByName(rows, allowMissingColumns=True)
+    for k in range(2):
+        for t, frame in frames.items():
+            frame.write.parquet(f"{sources[t]}/delivery-{k}")
+        got = I.incremental_report_refresh(spark, sources, f"{scratch}/state")
+    twice = CrashTables(spark, frames={t: frame.unionByName(frame) for t, frame in frames.items()})
+    assert rows_of_spark(got) == rows_of_spark(R.run_report(spark, twice, f"{scratch}/batch"))
+    assert {r.analysis: r.value for r in got.collect()}["insured_severe_damage_count"] == "24"
+    lookup = I.States(spark, f"{scratch}/state", 2).before("style_per_crash")
+    assert "Exchange" not in lookup._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refresh_from_csv_equals_the_batch_report(spark, sf0001, scratch):
     tables = CrashTables(spark, sf0001)
     sources = {t: f"{scratch}/arrivals/{t}" for t in R.REPORT_INPUTS}
