@@ -326,6 +326,7 @@ def refresh_report(
     set's rows to the additive states (:func:`add_set`), writes the stored
     tables and the report for the set (``state/stored``,
     ``state/reports``) and marks the set done.
+    The copy of a CSV file marks its rejected records, which are then written to ``state/quarantine``.
     Every step is an attempt with a completion marker, so a stopped refresh
     resumes its set with the same files; no file is read twice and none is
     skipped. Returns the latest report, or None before the first set.
@@ -354,15 +355,19 @@ def refresh_report(
 
     def copy_files(table: str, paths: list[str]) -> None:
         folder = f"{state}/inputs/{table}/{_set_name(current)}"
-        if complete_attempt(spark, folder) is None:
-            if not paths:
-                frame = _empty_like(spark, table)
-            elif file_format == "csv":
-                frame, rejected = typed_and_quarantine(read_raw(spark, paths), table)
-                write_attempt(rejected, f"{state}/quarantine/{table}/{_set_name(current)}")
-            else:
-                frame = spark.read.format(file_format).load(paths)
-            write_attempt(frame, folder)
+        quarantine = f"{state}/quarantine/{table}/{_set_name(current)}"
+
+        def copied(frame: DataFrame) -> DataFrame:
+            if complete_attempt(spark, folder) is None:
+                write_attempt(frame, folder)
+            return spark.read.parquet(complete_attempt(spark, folder))
+
+        if paths and file_format == "csv":
+            if complete_attempt(spark, folder) is None or complete_attempt(spark, quarantine) is None:
+                _, rejected = typed_and_quarantine(read_raw(spark, paths), table, store=copied)
+                write_attempt(rejected, quarantine)
+        elif complete_attempt(spark, folder) is None:
+            write_attempt(spark.read.format(file_format).load(paths) if paths else _empty_like(spark, table), folder)
 
     _at_once(copy_files, files.items())
     new_rows = {

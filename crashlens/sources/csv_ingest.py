@@ -19,7 +19,7 @@ Records with too many or too few fields keep what fits and are quarantined.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
@@ -33,6 +33,8 @@ from crashlens.sources.tables import COLUMN_TYPES
 
 #: Column with the text of records that have too many or too few fields.
 MALFORMED = "_malformed_record"
+#: Columns of stored rows: whether the row is quarantined, and its raw record if so.
+REJECTED, REJECTED_RECORD = "_rejected", "_rejected_record"
 #: Stands for a quoted empty field while Spark reads, which would make it NULL otherwise.
 QUOTED_EMPTY = "\x00"
 #: Files whose header lines are read at the same time.
@@ -118,10 +120,14 @@ def read_raw(
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
-def typed_and_quarantine(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+def typed_and_quarantine(
+    raw: DataFrame, table: str, store: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(typed table, quarantined raw rows with a ``failed_columns`` array).
 
     Records with a wrong number of fields are quarantined too, whole in ``MALFORMED``.
+    ``store`` writes the rows it is given and returns them read back. Both results then come from
+    what it stored, so the extract is parsed once.
     """
     declared = COLUMN_TYPES[table]
     known = {name for name, _ in declared}
@@ -143,6 +149,10 @@ def typed_and_quarantine(raw: DataFrame, table: str) -> tuple[DataFrame, DataFra
     broken = F.size("failed_columns") > 0
     if MALFORMED in raw.columns:
         broken |= F.col(MALFORMED).isNotNull()
+    if store is not None:
+        record = F.when(broken, F.struct("*"))
+        stored = store(tagged.select(*typed_cols, *extras, broken.alias(REJECTED), record.alias(REJECTED_RECORD)))
+        return stored.drop(REJECTED, REJECTED_RECORD), stored.where(F.col(REJECTED)).select(f"{REJECTED_RECORD}.*")
     quarantine = tagged.where(broken)
     return typed, quarantine
 

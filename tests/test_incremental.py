@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crashlens.plans import incremental as I
 from crashlens.plans import report as R
+from crashlens.sources.csv_ingest import read_raw, typed_and_quarantine
+from crashlens.sources.sinks import saved
 from crashlens.sources.tables import CrashTables, ddl
 from tests.oracle import rows_of_spark
 
@@ -76,3 +78,19 @@ def test_refresh_from_csv_equals_the_batch_report(spark, sf0001, scratch):
         tables[t].write.options(**options).csv(folder)
     got = I.incremental_report_refresh(spark, sources, f"{scratch}/state", "csv")
     assert rows_of_spark(got) == rows_of_spark(R.run_report(spark, tables, f"{scratch}/batch", parallelism=4))
+
+
+def test_rejected_values_come_from_the_stored_copy_of_an_extract(spark, scratch):
+    # Made up for the test: two values that fail their type, a record with too many fields and one without a crash id.
+    lines = ["CRASH_ID,UNIT_NBR,NOTE,CHARGE", "1,1,a,SPEEDING", "x,2,b,SPEEDING", "3,y,c,", "4,1,d,DWI,more", ",1,e,DWI"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{scratch}/extract")
+    raw, stored = read_raw(spark, f"{scratch}/extract"), []
+
+    def store(rows):
+        stored.append(saved(rows, "charges", f"{scratch}/stored-{len(stored)}"))
+        return stored[-1]
+
+    for apart, once in zip(typed_and_quarantine(raw, "charges"), typed_and_quarantine(raw, "charges", store), strict=True):
+        assert once.columns == apart.columns and rows_of_spark(once) == rows_of_spark(apart)
+        assert "FileScan csv" not in once._jdf.queryExecution().executedPlan().toString()
+    assert len(stored) == 1 and once.count() == 3
